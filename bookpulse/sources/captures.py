@@ -144,16 +144,9 @@ def book_headers(captures: DataFrame) -> DataFrame:
         spread, price = _header_values(lines)
         return F.struct(spread.alias("spread_pct"), price.alias("display_price"))
 
-    headers = let(_lines(F.col("book_text")), pick)
-    spread_pct, display_price = headers["spread_pct"], headers["display_price"]
     return (
         captures.filter(F.col("book_text").isNotNull())
-        .select(
-            "symbol",
-            "check_ts",
-            "attempt",
-            spread_pct.alias("spread_pct"),
-            display_price.alias("display_price"),
-        )
+        .select("symbol", "check_ts", "attempt", let(_lines(F.col("book_text")), pick).alias("_h"))
+        .select("symbol", "check_ts", "attempt", "_h.spread_pct", "_h.display_price")
         .dropDuplicates(["symbol", "check_ts", "attempt"])
     )
