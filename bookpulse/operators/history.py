@@ -47,8 +47,8 @@ def with_history(df: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
         ("_strike_base", F.lit(1).cast("long")),
         ("_streak_from", F.col("captured_at")),
     ):
-        if name not in df.columns:
-            df = df.withColumn(name, default)
+        # Seed rows carry these; other rows (null after a union) take the default.
+        df = df.withColumn(name, F.coalesce(F.col(name), default) if name in df.columns else default)
     w = Window.partitionBy("symbol").orderBy("check_ts")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = df.withColumn("_rn", F.row_number().over(w).cast("long")).withColumn("_top", top_struct())

@@ -181,3 +181,38 @@ def skip_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     recov = seq.filter("ok").select("symbol", (F.col("_oks") - 1).alias("_oks"), F.col("check_ts").alias("recovered_ts"))
     return islands.join(recov, ["symbol", "_oks"], "left").select("symbol", "first_ts", "last_ts", "skips", "recovered_ts")
+
+
+def roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets added, removed or retargeted between consecutive parsed versions of each roster file.
+
+    Each parsed version is paired with the previous parsed version of its
+    file (malformed versions are skipped); the two versions' first entries
+    per symbol are then compared with a full outer join on the version pair.
+    """
+    rows = ro.market_roster(Tables(spark, data_dir).roster_files)
+    first = Window.partitionBy("path", "saved_at", "symbol").orderBy("roster_pos")
+    entries = rows.withColumn("_n", F.row_number().over(first)).filter("_n = 1").select(
+        "path", "saved_at", "symbol", "target_spread"
+    )
+    versions = rows.select("path", "saved_at").distinct()
+    w = Window.partitionBy("path").orderBy("saved_at")
+    pairs = versions.withColumn("prev_at", F.lag("saved_at").over(w)).filter(F.col("prev_at").isNotNull())
+    new = pairs.join(entries, ["path", "saved_at"]).select(
+        "path", "saved_at", "symbol", F.col("target_spread").alias("new_target")
+    )
+    old = pairs.join(entries.withColumnRenamed("saved_at", "prev_at"), ["path", "prev_at"]).select(
+        "path", "saved_at", "symbol", F.col("target_spread").alias("old_target")
+    )
+    j = new.join(old, ["path", "saved_at", "symbol"], "full")
+    change = (
+        F.when(F.col("_in_old").isNull(), F.lit("added"))
+        .when(F.col("_in_new").isNull(), F.lit("removed"))
+        .when(~F.col("old_target").eqNullSafe(F.col("new_target")), F.lit("target_changed"))
+    )
+    j = new.withColumn("_in_new", F.lit(True)).join(
+        old.withColumn("_in_old", F.lit(True)), ["path", "saved_at", "symbol"], "full"
+    )
+    return j.withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        "path", "saved_at", "symbol", "change", "old_target", "new_target"
+    )
