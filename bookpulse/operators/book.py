@@ -18,7 +18,7 @@ from bookpulse.config import DEFAULT, HealthConfig
 from bookpulse.functions.arrays import let
 from bookpulse.functions.numbers import round_half_binary
 
-_ZERO = F.lit(0.0)
+
 
 
 def _cmp(a: Column, b: Column) -> Column:
@@ -52,7 +52,7 @@ def ranked_sides(levels: Column) -> tuple[Column, Column]:
 def _notional_sum(side: Column, keep) -> Column:
     return F.aggregate(
         F.filter(side, lambda v: v["price"].isNotNull() & keep(v["price"])),
-        _ZERO,
+        F.lit(0.0),
         lambda acc, v: acc + v["price"] * v["amount"],
     )
 
@@ -91,17 +91,17 @@ def book_metrics(levels: Column, spread_pct: Column, cfg: HealthConfig = DEFAULT
             lower = mid * (1.0 - (s * k) / 100.0)
             bid_d = _notional_sum(b, lambda p: p >= lower)
             ask_d = _notional_sum(a, lambda p: p <= upper)
-            return F.when(both, bid_d).otherwise(_ZERO), F.when(both, ask_d).otherwise(_ZERO)
+            return F.when(both, bid_d).otherwise(F.lit(0.0)), F.when(both, ask_d).otherwise(F.lit(0.0))
 
         bid_n, ask_n = band(cfg.band_narrow)
         bid_w, ask_w = band(cfg.band_wide)
         n = cfg.dws_levels
         top_a, top_b = F.slice(a, 1, n), F.slice(b, 1, n)
         num = F.aggregate(
-            top_a, _ZERO, lambda acc, v: acc + F.coalesce(F.abs(v["amount"] * (v["price"] - mid)), _ZERO)
-        ) + F.aggregate(top_b, _ZERO, lambda acc, v: acc + F.coalesce(F.abs(v["amount"] * (mid - v["price"])), _ZERO))
-        den = F.aggregate(top_a, _ZERO, lambda acc, v: acc + v["amount"]) + F.aggregate(
-            top_b, _ZERO, lambda acc, v: acc + v["amount"]
+            top_a, F.lit(0.0), lambda acc, v: acc + F.coalesce(F.abs(v["amount"] * (v["price"] - mid)), F.lit(0.0))
+        ) + F.aggregate(top_b, F.lit(0.0), lambda acc, v: acc + F.coalesce(F.abs(v["amount"] * (mid - v["price"])), F.lit(0.0)))
+        den = F.aggregate(top_a, F.lit(0.0), lambda acc, v: acc + v["amount"]) + F.aggregate(
+            top_b, F.lit(0.0), lambda acc, v: acc + v["amount"]
         )
         return let(
             F.struct(
@@ -126,7 +126,7 @@ def book_metrics(levels: Column, spread_pct: Column, cfg: HealthConfig = DEFAULT
     def finish(o: Column) -> Column:
         both, mid = o["both"], o["mid"]
         bd, ad = o["bid_depth_125"], o["ask_depth_125"]
-        dws = F.when(both & (o["den"] > 0), (o["num"] / o["den"]) / mid * 100.0).otherwise(_ZERO)
+        dws = F.when(both & (o["den"] > 0), (o["num"] / o["den"]) / mid * 100.0).otherwise(F.lit(0.0))
         ratio = (
             F.when(~both, F.lit(None).cast("double"))
             .when((bd == 0) & (ad == 0), F.lit(1.0))

@@ -216,3 +216,46 @@ def roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.withColumn("change", change).filter(F.col("change").isNotNull()).select(
         "path", "saved_at", "symbol", "change", "old_target", "new_target"
     )
+
+
+# DuckDB statements of what the roster jobs return; the tests compare each job
+# with its statement.
+PARSED_ROSTER_VERSIONS_SQL = """
+    WITH v AS (SELECT DISTINCT path, saved_at, body FROM roster_files
+               WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'ARRAY'),
+         e AS (SELECT path, saved_at, CAST(body AS JSON) AS j,
+                      unnest(range(CAST(json_array_length(CAST(body AS JSON)) AS BIGINT))) AS i FROM v),
+         x AS (SELECT path, saved_at, i, json_extract(j, '$[' || i || ']') AS el FROM e),
+         bad AS (SELECT DISTINCT path, saved_at FROM x
+                 WHERE json_type(el) <> 'ARRAY' OR json_array_length(el) <> 2
+                    OR json_type(el, '$[0]') <> 'VARCHAR'
+                    OR json_type(el, '$[1]') NOT IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT'))
+    SELECT path, saved_at FROM v WHERE (path, saved_at) NOT IN (SELECT (path, saved_at) FROM bad)
+"""
+
+MARKET_ROSTER_SQL = f"""
+WITH ok AS ({PARSED_ROSTER_VERSIONS_SQL}),
+     e AS (SELECT r.path, r.saved_at, CAST(r.body AS JSON) AS j,
+                  unnest(range(CAST(json_array_length(CAST(r.body AS JSON)) AS BIGINT))) AS i
+           FROM (SELECT DISTINCT path, saved_at, body FROM roster_files) r
+           JOIN ok ON r.path = ok.path AND r.saved_at = ok.saved_at)
+SELECT path, saved_at, CAST(i AS INTEGER) AS roster_pos,
+       json_extract_string(j, '$[' || i || '][0]') AS symbol,
+       CAST(json_extract_string(j, '$[' || i || '][1]') AS DOUBLE) AS target_spread,
+       json_extract_string(j, '$[' || i || '][1]') IS NULL AS monitor_only
+FROM e
+"""
+
+ROSTER_AT_CHECKS_SQL = f"""
+WITH ok AS ({PARSED_ROSTER_VERSIONS_SQL}),
+     r AS ({MARKET_ROSTER_SQL}),
+     eff AS (SELECT c.check_ts, ok.path, max(ok.saved_at) AS saved_at
+             FROM checks c JOIN ok ON ok.saved_at <= c.check_ts GROUP BY 1, 2),
+     ent AS (SELECT eff.check_ts, r.symbol, r.path, r.roster_pos, r.target_spread,
+                    row_number() OVER (PARTITION BY eff.check_ts, r.symbol ORDER BY r.path, r.roster_pos) AS k
+             FROM eff JOIN r ON r.path = eff.path AND r.saved_at = eff.saved_at)
+SELECT check_ts, symbol, path,
+       CAST(row_number() OVER (PARTITION BY check_ts ORDER BY path, roster_pos, symbol) AS INTEGER) AS ord,
+       target_spread, target_spread IS NULL AS monitor_only
+FROM ent WHERE k = 1
+"""
