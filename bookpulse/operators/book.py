@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookpulse.config import DEFAULT, HealthConfig
-from bookpulse.functions.arrays import let
+from bookpulse.functions.arrays import built_once, let
 from bookpulse.functions.numbers import round_half_binary
 
 
@@ -194,7 +194,8 @@ def with_book_metrics(df: DataFrame, cfg: HealthConfig = DEFAULT, levels_col: st
     per side, in percent of mid. Rules downstream must use these unrounded
     values.
     """
-    d = df.withColumn("_m", book_metrics(F.col(levels_col), F.col("spread_pct"), cfg))
+    m = built_once(("book_metrics", levels_col, cfg), lambda: book_metrics(F.col(levels_col), F.col("spread_pct"), cfg))
+    d = df.withColumn("_m", m)
     return d.select(*[c for c in df.columns if c not in BOOK_METRICS], *[F.col("_m")[c].alias(c) for c in BOOK_METRICS])
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from bookpulse.config import DEFAULT, HealthConfig
 from bookpulse.functions.arrays import let
 from bookpulse.functions.clock import local_date, local_time_text
-from bookpulse.operators.joins import broadcast_if_small
 
 LOG_COLUMNS = ["log_date", "symbol", "check_no", "status", "check_time", "issues", "depth"]
 
@@ -114,37 +113,48 @@ def build_daily_log(
     is listed at, or succeeds at, one of its runs; it then gets a row for
     every run of that date, blank (null status) before its first appearance
     and ``SKIPPED`` afterwards when it has no result.
+
+    Both inputs are read once: their rows are grouped per (date, market)
+    with the day's results collected (at most one per run of the day), and
+    each row of the date's run grid looks its check up in that short list.
     """
     runs = numbered_checks.select("check_ts", "log_date", "check_no")
-    ok = health.select(
-        "symbol",
-        "check_ts",
-        F.upper("status").alias("_status"),
-        "issues",
-        F.concat_ws(" / ", "depth_125_text", "depth_150_text").alias("_depth"),
+    result = F.struct(
+        F.upper("status").alias("status"),
+        local_time_text(F.col("check_ts"), cfg.offset_seconds).alias("check_time"),
+        F.col("issues").alias("issues"),
+        F.concat_ws(" / ", "depth_125_text", "depth_150_text").alias("depth"),
     )
-    present = (
-        listed.select("symbol", "check_ts")
-        .unionByName(ok.select("symbol", "check_ts"))
-        .join(runs, "check_ts")
-        .groupBy("log_date", "symbol")
-        .agg(F.min("check_no").alias("_first"))
+    events = listed.select("symbol", "check_ts", F.lit(None).alias("_r")).unionByName(
+        health.select("symbol", "check_ts", result.alias("_r"))
     )
-    grid = present.join(broadcast_if_small(runs), "log_date")
-    j = grid.join(ok, ["symbol", "check_ts"], "left")
-    status = (
-        F.when(F.col("_status").isNotNull(), F.col("_status"))
-        .when(F.col("check_no") >= F.col("_first"), F.lit("SKIPPED"))
+    per_day = (
+        events.join(runs, "check_ts")
+        .groupBy("log_date", "symbol")
+        .agg(
+            F.min("check_no").alias("_first"),
+            F.collect_list(F.when(F.col("_r").isNotNull(), F.struct(F.col("check_no").alias("n"), F.col("_r").alias("r")))).alias(
+                "_ok"
+            ),
+        )
     )
-    w = Window.partitionBy("log_date", "symbol").orderBy("check_no").rowsBetween(Window.unboundedPreceding, 0)
-    return j.select(
+    grid = per_day.join(runs.drop("check_ts"), "log_date")
+    here = F.get(F.filter("_ok", lambda x: x["n"] == F.col("check_no")), 0)["r"]
+    so_far = F.array_max(
+        F.transform(
+            F.filter("_ok", lambda x: x["n"] <= F.col("check_no")), lambda x: F.struct(x["n"].alias("n"), x["r"]["depth"].alias("d"))
+        )
+    )["d"]
+    g = grid.withColumn("_here", here)
+    status = F.coalesce(F.col("_here.status"), F.when(F.col("check_no") >= F.col("_first"), F.lit("SKIPPED")))
+    return g.select(
         "log_date",
         "symbol",
         "check_no",
         status.alias("status"),
-        F.when(F.col("_status").isNotNull(), local_time_text(F.col("check_ts"), cfg.offset_seconds)).alias("check_time"),
-        F.when(F.col("_status").isNotNull(), F.col("issues")).alias("issues"),
-        F.last("_depth", ignorenulls=True).over(w).alias("depth"),
+        F.col("_here.check_time").alias("check_time"),
+        F.col("_here.issues").alias("issues"),
+        so_far.alias("depth"),
     )
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookpulse.config import DEFAULT, HealthConfig
+from bookpulse.functions.arrays import built_once
 from bookpulse.operators.book import usable_book, with_book_metrics
-from bookpulse.operators.joins import broadcast_if_small, spread_coarse_input
+from bookpulse.operators.joins import spread_coarse_input
 from bookpulse.sources.captures import parse_book
 from bookpulse.sources.roster import roster_intervals
 
@@ -42,7 +43,7 @@ METRIC_COLUMNS = [
 
 def attempt_books(captures: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Every capture row with its parsed book, metrics and usability."""
-    p = spread_coarse_input(captures).withColumn("_b", parse_book(F.col("book_text")))
+    p = spread_coarse_input(captures).withColumn("_b", built_once("parse_book", lambda: parse_book(F.col("book_text"))))
     p = (
         p.withColumn("spread_pct", F.col("_b.spread_pct"))
         .withColumn("display_price", F.col("_b.display_price"))
@@ -112,11 +113,13 @@ def snapshots(captures: DataFrame, cfg: HealthConfig = DEFAULT, extra: tuple[str
 def with_targets(df: DataFrame, roster_files: DataFrame, ts_col: str = "check_ts") -> DataFrame:
     """Attach target_spread, monitor_only, roster path and position at ``ts_col``.
 
-    The roster is a small dimension; it is broadcast behind a row-count
-    check. A market listed by several files takes its first entry in roster
-    order; a market not listed is monitor-only with null target.
+    The roster is a small dimension joined on symbol: Spark's planner
+    broadcasts it when its estimated or (with adaptive execution) measured
+    size is under the broadcast threshold, and shuffles otherwise. A market
+    listed by several files takes its first entry in roster order; a market
+    not listed is monitor-only with null target.
     """
-    iv = broadcast_if_small(roster_intervals(roster_files)).alias("_r")
+    iv = roster_intervals(roster_files).alias("_r")
     left = df.alias("_l")
     cond = (
         (F.col(f"_l.symbol") == F.col("_r.symbol"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookpulse.config import DEFAULT, HealthConfig
-from bookpulse.functions.arrays import let
+from bookpulse.functions.arrays import built_once, let
 from bookpulse.functions.clock import local_day_start_utc, local_seconds_of_day
 from bookpulse.functions.numbers import round_to_decimal
 from bookpulse.sources.captures import parse_tape
@@ -42,7 +42,7 @@ def with_tape(df: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
         )
 
     d = df.filter(F.col("tape_text").isNotNull())
-    d = d.withColumn("_t", let(parse_tape(F.col("tape_text")), cut_point))
+    d = d.withColumn("_t", built_once(("tape", cfg), lambda: let(parse_tape(F.col("tape_text")), cut_point)))
     return d.select(
         "*",
         F.col("_t.tape").alias("tape"),

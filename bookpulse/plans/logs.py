@@ -136,7 +136,7 @@ def wide_csv_text(pivoted: DataFrame, newest_first: bool = False) -> DataFrame:
     and nulls as empty cells.
     """
     n = pivoted.groupBy("log_date").agg(F.max(F.size("checks")).alias("_n"))
-    p = pivoted.join(F.broadcast(n), "log_date")
+    p = pivoted.join(n, "log_date")
     order = (lambda a: F.reverse(a)) if newest_first else (lambda a: a)
     nums = order(F.sequence(F.lit(1), F.col("_n")))
     header = F.concat_ws(

@@ -45,7 +45,7 @@ def rosters_at(runs: DataFrame, roster_files: DataFrame, ts_col: str = "check_ts
         (F.col("v.saved_at") <= F.col("r._ts")) & (F.col("v.valid_to").isNull() | (F.col("r._ts") < F.col("v.valid_to"))),
     ).select("_ts", "path", "saved_at")
     entries = ro.market_roster(roster_files).select("path", "saved_at", "roster_pos", "symbol", "target_spread")
-    j = matched.join(broadcast_if_small(entries), ["path", "saved_at"])
+    j = matched.join(entries, ["path", "saved_at"])
     first = Window.partitionBy("_ts", "symbol").orderBy("path", "roster_pos")
     j = j.withColumn("_n", F.row_number().over(first)).filter("_n = 1").drop("_n")
     order = Window.partitionBy("_ts").orderBy("path", "roster_pos", "symbol")

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from bookpulse.config import DEFAULT, HealthConfig
 from bookpulse.functions.clock import local_date, local_day_start_utc, local_time_text
-from bookpulse.operators.joins import broadcast_if_small
 from bookpulse.operators.markets import currency_sign
 from bookpulse.operators.snapshots import snapshots, valid_captures as choose_valid
 from bookpulse.plans.health import HEALTH_COLUMNS, health_rows
+from bookpulse.operators.logs import check_numbers
 from bookpulse.plans.logs import history, issue_rows_of, with_worst
 from bookpulse.plans.markets import rosters_at
 from bookpulse.plans.trades import captured_tapes, tape_spikes
@@ -27,35 +27,35 @@ KEY = ["symbol", "check_ts"]
 RANK_STATUSES = ["WARNING", "CHECKED", "SKIPPED"]
 
 
+def _with_last(h: DataFrame) -> DataFrame:
+    """Adds ``_last``, the date's highest check number (a date's log rows are one task's worth)."""
+    return h.withColumn("_last", F.max("check_no").over(Window.partitionBy("log_date")))
+
+
 def _latest_rows(h: DataFrame) -> DataFrame:
     """Rows of each date's highest check number."""
-    last = h.groupBy("log_date").agg(F.max("check_no").alias("_last"))
-    return h.join(broadcast_if_small(last), "log_date").filter(F.col("check_no") == F.col("_last")).drop("_last")
+    return _with_last(h).filter(F.col("check_no") == F.col("_last")).drop("_last")
 
 
 def _day_markets_with_last_status(h: DataFrame) -> DataFrame:
     """One row per (log_date, symbol) with the status at the date's highest check."""
-    markets = h.select("log_date", "symbol").distinct()
-    last = _latest_rows(h).select("log_date", "symbol", F.col("status").alias("last_status"))
-    return markets.join(last, ["log_date", "symbol"], "left")
+    at_last = F.when(F.col("check_no") == F.col("_last"), F.struct(F.col("status").alias("s")))
+    return _with_last(h).groupBy("log_date", "symbol").agg(F.max(at_last)["s"].alias("last_status"))
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: markets, checks run, and the latest check's time and status and severity counts."""
-    h = with_worst(history(Tables(spark, data_dir)))
-    per_day = h.groupBy("log_date").agg(
-        F.countDistinct("symbol").alias("markets"), F.max("check_no").alias("checks_run")
-    )
-    at_last = _latest_rows(h).groupBy("log_date").agg(
-        F.max("check_time").alias("last_check_time"),
-        F.count_if(F.col("status") == "CHECKED").alias("checked"),
-        F.count_if(F.col("status") == "WARNING").alias("warning"),
-        F.count_if(F.col("status") == "SKIPPED").alias("skipped"),
-        F.count_if(F.col("worst") == "CRITICAL").alias("critical"),
-        F.count_if(F.col("worst") == "HIGH").alias("high"),
-    )
-    return per_day.join(at_last, "log_date").select(
-        "log_date", "markets", "checks_run", "last_check_time", "checked", "warning", "skipped", "critical", "high"
+    h = _with_last(with_worst(history(Tables(spark, data_dir))))
+    last = F.col("check_no") == F.col("_last")
+    return h.groupBy("log_date").agg(
+        F.countDistinct("symbol").alias("markets"),
+        F.max("check_no").alias("checks_run"),
+        F.max(F.when(last, F.col("check_time"))).alias("last_check_time"),
+        F.count_if(last & (F.col("status") == "CHECKED")).alias("checked"),
+        F.count_if(last & (F.col("status") == "WARNING")).alias("warning"),
+        F.count_if(last & (F.col("status") == "SKIPPED")).alias("skipped"),
+        F.count_if(last & (F.col("worst") == "CRITICAL")).alias("critical"),
+        F.count_if(last & (F.col("worst") == "HIGH")).alias("high"),
     )
 
 
@@ -95,14 +95,15 @@ def market_ranking(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAU
     h = history(t, cfg)
     day = _day_markets_with_last_status(h)
     # The roster in effect at the end of each local date (its next local midnight).
-    ends = h.select("log_date").distinct().select(
+    dates = t.log_files.select("log_date").unionByName(check_numbers(t.checks, cfg).select("log_date"))
+    ends = dates.distinct().select(
         "log_date",
         F.timestamp_micros(
             F.unix_micros(F.to_timestamp(F.col("log_date"))) + F.lit((86_400 - cfg.offset_seconds) * 1_000_000)
         ).alias("_end"),
     )
     places = rosters_at(ends, t.roster_files, "_end").select("_end", "symbol", "path", "roster_pos")
-    places = broadcast_if_small(ends).join(places, "_end").drop("_end")
+    places = ends.join(places, "_end").drop("_end")
     j = day.join(places, ["log_date", "symbol"], "left")
     w = Window.partitionBy("log_date").orderBy(
         _status_rank(F.col("last_status")),
@@ -176,15 +177,19 @@ def spread_quantiles_approx(spark: SparkSession, data_dir: str, cfg: HealthConfi
 def run_summary(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Per run: configured and checked markets, warnings, skips, duration and spiking markets."""
     t = Tables(spark, data_dir)
-    h = health(t, cfg).select("symbol", "check_ts", "status")
-    listed = rosters_at(t.checks, t.roster_files).select("symbol", "check_ts")
-    configured = (
-        listed.join(h.select(*KEY, F.lit(True).alias("_ok")), KEY, "left")
-        .groupBy("check_ts")
-        .agg(F.count("*").alias("configured"), F.count_if(F.col("_ok").isNull()).alias("skipped"))
-    )
-    checked = h.groupBy("check_ts").agg(
-        F.count("*").alias("checked"), F.count_if(F.col("status") == "Warning").alias("warnings")
+    h = health(t, cfg).select(*KEY, F.lit(True).alias("_ok"), (F.col("status") == "Warning").alias("_warn"))
+    listed = rosters_at(t.checks, t.roster_files).select(*KEY, F.lit(True).alias("_listed"))
+    per_market = (
+        h.withColumn("_listed", F.lit(None).cast("boolean"))
+        .unionByName(listed.withColumn("_ok", F.lit(None).cast("boolean")).withColumn("_warn", F.lit(None).cast("boolean")))
+        .groupBy(*KEY)
+        .agg(F.max("_ok").alias("_ok"), F.max("_warn").alias("_warn"), F.max("_listed").alias("_listed"))
+    )
+    counts = per_market.groupBy("check_ts").agg(
+        F.count_if(F.col("_listed")).alias("configured"),
+        F.count_if(F.col("_listed") & F.col("_ok").isNull()).alias("skipped"),
+        F.count_if(F.col("_ok")).alias("checked"),
+        F.count_if(F.col("_warn")).alias("warnings"),
     )
     spikes = (
         tape_spikes(captured_tapes(t.captures, cfg), cfg)
@@ -192,7 +197,7 @@ def run_summary(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT)
         .agg(F.countDistinct("symbol").alias("spike_markets"))
     )
     zero = F.lit(0).cast("long")
-    out = t.checks.join(configured, "check_ts", "left").join(checked, "check_ts", "left").join(spikes, "check_ts", "left")
+    out = t.checks.join(counts, "check_ts", "left").join(spikes, "check_ts", "left")
     return out.select(
         "check_ts",
         "started_at",
@@ -405,7 +410,7 @@ def market_cards(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT
         "heavier_side",
         "stale_ob_count",
     )
-    return day.join(broadcast_if_small(snap), "symbol", "left").select(
+    return day.join(snap, "symbol", "left").select(
         "log_date",
         "symbol",
         "last_status",

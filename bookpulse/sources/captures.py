@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookpulse.config import DEFAULT, HealthConfig
-from bookpulse.functions.arrays import let
+from bookpulse.functions.arrays import built_once, let
 from bookpulse.functions.numbers import WHITESPACE, book_numbers, plain_number, tape_amount, tape_price
 
 # Attempts are read at most this many times per market and run.
@@ -146,7 +146,7 @@ def book_headers(captures: DataFrame) -> DataFrame:
 
     return (
         captures.filter(F.col("book_text").isNotNull())
-        .select("symbol", "check_ts", "attempt", let(_lines(F.col("book_text")), pick).alias("_h"))
+        .select("symbol", "check_ts", "attempt", built_once("headers", lambda: let(_lines(F.col("book_text")), pick)).alias("_h"))
         .select("symbol", "check_ts", "attempt", "_h.spread_pct", "_h.display_price")
         .dropDuplicates(["symbol", "check_ts", "attempt"])
     )
