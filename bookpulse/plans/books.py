@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bookpulse.config import DEFAULT, HealthConfig
 from bookpulse.operators.book import ranked_sides
 from bookpulse.operators.history import with_history
-from bookpulse.operators.snapshots import snapshots, valid_captures as choose_valid
+from bookpulse.operators.snapshots import quarantined_captures, snapshots, valid_captures as choose_valid
 from bookpulse.plans.health import evaluate, health_check_history as health_table
 from bookpulse.sources import captures as cap
 from bookpulse.sources.tables import Tables
@@ -39,6 +39,11 @@ def valid_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return choose_valid(Tables(spark, data_dir).captures)
 
 
+def rejected_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(symbol, check_ts) pairs with no usable attempt, with the attempt count and the reason."""
+    return quarantined_captures(Tables(spark, data_dir).captures)
+
+
 def book_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ask and bid levels of the chosen book of each successful check."""
     s = measured(spark, data_dir, extra=("levels",))

@@ -156,3 +156,19 @@ def test_stream_spikes_equal_batch(spark, data_root, scratch_dir):
     got = st.read_spikes(spark, table)
     exp = batch_spikes(trades).drop("currency")
     assert rows_of(got) == rows_of(exp.select(*got.columns))
+
+
+def test_health_job_outputs_and_rerun(spark, data_root, scratch_dir):
+    from bookpulse.plans.jobs import run_health_job
+
+    d = f"{data_root}/sf0.001"
+    out = f"{scratch_dir}/out"
+    first = run_health_job(spark, d, out)
+    n = first.count()
+    again = run_health_job(spark, d, out)
+    assert again.count() == n == books.health_check_history(spark, d).count()
+    assert spark.read.parquet(f"{out}/daily_log").count() == logs.daily_log_build(spark, d).count()
+    st_rows = state.read_state_file(spark, f"{out}/state", "2100-01-01 00:00:00")
+    assert st_rows.count() == state.market_state_export(spark, d).count()
+    snap = reports.read_snapshot_csv(spark, f"{out}/latest_snapshot")
+    assert snap.count() == reports.latest_snapshot(spark, d).count()
