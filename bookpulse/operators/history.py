@@ -41,51 +41,54 @@ def with_history(df: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     Adds prev_price, change_pct (when a move fires), stale_ob_count,
     stale_fired, strikes and streak_start.
     """
-    for name, default in (
-        ("_seed", F.lit(False)),
-        ("_stale_base", F.lit(0).cast("long")),
-        ("_strike_base", F.lit(1).cast("long")),
-        ("_streak_from", F.col("captured_at")),
-    ):
-        # Seed rows carry these; other rows (null after a union) take the default.
-        df = df.withColumn(name, F.coalesce(F.col(name), default) if name in df.columns else default)
+    defaults = {
+        "_seed": F.lit(False),
+        "_stale_base": F.lit(0).cast("long"),
+        "_strike_base": F.lit(1).cast("long"),
+        "_streak_from": F.col("captured_at"),
+    }
+    # Seed rows carry these; other rows (null after a union) take the default.
+    df = df.withColumns(
+        {name: F.coalesce(F.col(name), v) if name in df.columns else v for name, v in defaults.items()}
+    )
     w = Window.partitionBy("symbol").orderBy("check_ts")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = df.withColumn("_rn", F.row_number().over(w).cast("long")).withColumn("_top", top_struct())
+    d = df.withColumns({"_rn": F.row_number().over(w).cast("long"), "_top": top_struct()})
 
     prev_top = F.lag("_top").over(w)
     new_run = F.col("_top").isNull() | prev_top.isNull() | (F.col("_top") != prev_top)
     stale_base = F.when(F.col("_top").isNotNull(), F.col("_stale_base")).otherwise(F.lit(0).cast("long"))
     prev_bad = F.lag("bad").over(w)
     bad_start = F.col("bad") & (prev_bad.isNull() | ~prev_bad)
-    d = d.withColumn("prev_price", F.lag("display_price").over(w)).withColumn(
-        "_run", F.max(F.when(new_run, F.struct(F.col("_rn").alias("rn"), stale_base.alias("base")))).over(upto)
-    ).withColumn(
-        "_streak",
-        F.max(
-            F.when(
-                bad_start,
-                F.struct(
-                    F.col("_rn").alias("rn"),
-                    F.col("_strike_base").alias("base"),
-                    F.col("_streak_from").alias("start"),
-                ),
-            )
-        ).over(upto),
+    d = d.withColumns(
+        {
+            "prev_price": F.lag("display_price").over(w),
+            "_run": F.max(F.when(new_run, F.struct(F.col("_rn").alias("rn"), stale_base.alias("base")))).over(upto),
+            "_streak": F.max(
+                F.when(
+                    bad_start,
+                    F.struct(
+                        F.col("_rn").alias("rn"),
+                        F.col("_strike_base").alias("base"),
+                        F.col("_streak_from").alias("start"),
+                    ),
+                )
+            ).over(upto),
+        }
     )
     r = F.col("_rn") - F.col("_run.rn") + F.col("_run.base")
     cyc = F.lit(cfg.stale_cycles)
     price, prev = F.col("display_price"), F.col("prev_price")
     change = (price - prev) / prev * 100.0
     move = price.isNotNull() & prev.isNotNull() & (prev != 0) & (F.abs(change) >= cfg.price_move_pct)
-    return (
-        d.withColumn("stale_ob_count", F.pmod(r, cyc).cast("long"))
-        .withColumn("stale_fired", (r > 0) & (F.pmod(r, cyc) == 0))
-        .withColumn(
-            "strikes",
-            F.when(F.col("bad"), F.col("_rn") - F.col("_streak.rn") + F.col("_streak.base")).otherwise(F.lit(0)).cast("long"),
-        )
-        .withColumn("streak_start", F.when(F.col("bad"), F.col("_streak.start")))
-        .withColumn("change_pct", F.when(move, change))
-        .drop("_rn", "_top", "_run", "_streak", "_stale_base", "_strike_base", "_streak_from")
-    )
+    return d.withColumns(
+        {
+            "stale_ob_count": F.pmod(r, cyc).cast("long"),
+            "stale_fired": (r > 0) & (F.pmod(r, cyc) == 0),
+            "strikes": F.when(F.col("bad"), F.col("_rn") - F.col("_streak.rn") + F.col("_streak.base"))
+            .otherwise(F.lit(0))
+            .cast("long"),
+            "streak_start": F.when(F.col("bad"), F.col("_streak.start")),
+            "change_pct": F.when(move, change),
+        }
+    ).drop("_rn", "_top", "_run", "_streak", "_stale_base", "_strike_base", "_streak_from")

@@ -39,22 +39,28 @@ def with_spread_deviation(df: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFra
     """diff, anomaly and confirmed from spread_pct, target_spread and dws."""
     t, s = F.col("target_spread"), F.col("spread_pct")
     diff = F.when(t.isNotNull() & (t != 0), ((s - t) / t) * 100.0)
-    d = df.withColumn("diff", diff)
-    anomaly = F.coalesce((F.col("diff") > cfg.spread_diff_high) | (F.col("diff") < cfg.spread_diff_low), F.lit(False))
-    return d.withColumn("anomaly", anomaly).withColumn("confirmed", F.col("anomaly") & (F.col("dws") > cfg.dws_poor_threshold))
+    anomaly = F.coalesce((diff > cfg.spread_diff_high) | (diff < cfg.spread_diff_low), F.lit(False))
+    return df.withColumns(
+        {"diff": diff, "anomaly": anomaly, "confirmed": anomaly & (F.col("dws") > cfg.dws_poor_threshold)}
+    )
 
 
 def with_rule_flags(df: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """crossed, one_sided (with missing_side), shallow, thin and bad."""
-    d = df.withColumn("crossed", both_sides() & F.coalesce(F.col("best_bid") >= F.col("best_ask"), F.lit(False)))
-    d = d.withColumn(
-        "missing_side",
-        F.when(F.col("ask_layers") == 0, F.lit("asks")).when(F.col("bid_layers") == 0, F.lit("bids")),
+    crossed = both_sides() & F.coalesce(F.col("best_bid") >= F.col("best_ask"), F.lit(False))
+    missing = F.when(F.col("ask_layers") == 0, F.lit("asks")).when(F.col("bid_layers") == 0, F.lit("bids"))
+    shallow = F.least("ask_layers", "bid_layers") < cfg.min_layers
+    thin = (F.col("depth_125") > 0) & (F.col("depth_125") < cfg.thin_depth)
+    return df.withColumns(
+        {
+            "crossed": crossed,
+            "missing_side": missing,
+            "one_sided": missing.isNotNull(),
+            "shallow": shallow,
+            "thin": thin,
+            "bad": crossed | missing.isNotNull() | shallow | F.col("confirmed"),
+        }
     )
-    d = d.withColumn("one_sided", F.col("missing_side").isNotNull())
-    d = d.withColumn("shallow", F.least("ask_layers", "bid_layers") < cfg.min_layers)
-    d = d.withColumn("thin", (F.col("depth_125") > 0) & (F.col("depth_125") < cfg.thin_depth))
-    return d.withColumn("bad", F.col("crossed") | F.col("one_sided") | F.col("shallow") | F.col("confirmed"))
 
 
 def _issue(cond: Column, code: str, rule: str, severity: str, actionable: Column, detail: Column) -> Column:
@@ -103,10 +109,12 @@ def with_issues(df: DataFrame) -> DataFrame:
     def tokens(a: Column) -> Column:
         return F.array_join(F.transform(a, lambda i: F.concat(i["code"], F.lit(":"), i["severity"])), "|")
 
-    return (
-        d.withColumn("issues", tokens(lst))
-        .withColumn("actionable", tokens(act))
-        .withColumn("status", F.when(F.size(act) > 0, F.lit("Warning")).otherwise(F.lit("Checked")))
+    return d.withColumns(
+        {
+            "issues": tokens(lst),
+            "actionable": tokens(act),
+            "status": F.when(F.size(act) > 0, F.lit("Warning")).otherwise(F.lit("Checked")),
+        }
     )
 
 

@@ -43,12 +43,10 @@ METRIC_COLUMNS = [
 
 def attempt_books(captures: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Every capture row with its parsed book, metrics and usability."""
-    p = spread_coarse_input(captures).withColumn("_b", built_once("parse_book", lambda: parse_book(F.col("book_text"))))
-    p = (
-        p.withColumn("spread_pct", F.col("_b.spread_pct"))
-        .withColumn("display_price", F.col("_b.display_price"))
-        .withColumn("levels", F.col("_b.levels"))
-        .drop("_b")
+    parsed = built_once("parse_book", lambda: parse_book(F.col("book_text")))
+    p = spread_coarse_input(captures).select("*", parsed.alias("_b"))
+    p = p.select(
+        *[c for c in captures.columns], F.col("_b.spread_pct"), F.col("_b.display_price"), F.col("_b.levels")
     )
     p = with_book_metrics(p, cfg)
     return p.withColumn("usable", F.coalesce(usable_book(p), F.lit(False)))

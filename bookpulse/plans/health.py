@@ -64,14 +64,16 @@ def evaluate(snaps: DataFrame, roster_files: DataFrame, cfg: HealthConfig = DEFA
 
 def present(d: DataFrame) -> DataFrame:
     """Round and format working columns into the published health columns."""
-    return (
-        d.withColumn("current_spread", F.col("spread_pct"))
-        .withColumn("dws_raw", F.col("dws"))
-        .withColumn("percent_diff", round_half_binary(F.col("diff"), 2))
-        .withColumn("dws", round_half_binary(F.col("dws"), 4))
-        .withColumn("imbalance_ratio", round_half_binary(F.col("imbalance_ratio"), 2))
-        .withColumn("depth_125_text", depth_text(F.col("depth_125")))
-        .withColumn("depth_150_text", depth_text(F.col("depth_150")))
+    return d.withColumns(
+        {
+            "current_spread": F.col("spread_pct"),
+            "dws_raw": F.col("dws"),
+            "percent_diff": round_half_binary(F.col("diff"), 2),
+            "dws": round_half_binary(F.col("dws"), 4),
+            "imbalance_ratio": round_half_binary(F.col("imbalance_ratio"), 2),
+            "depth_125_text": depth_text(F.col("depth_125")),
+            "depth_150_text": depth_text(F.col("depth_150")),
+        }
     )
 
 

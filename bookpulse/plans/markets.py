@@ -259,3 +259,21 @@ SELECT check_ts, symbol, path,
        target_spread, target_spread IS NULL AS monitor_only
 FROM ent WHERE k = 1
 """
+
+MARKET_PROFILE_SQL = f"""
+WITH r AS ({MARKET_ROSTER_SQL}),
+     s AS (SELECT symbol FROM r UNION SELECT symbol FROM captures UNION SELECT symbol FROM trades)
+SELECT symbol,
+       split_part(symbol, '_', 1) AS base,
+       regexp_extract(symbol, '([^_]*)$', 1) AS quote,
+       upper(split_part(symbol, '_', 1)) IN ('BTC', 'ETH', 'SOL', 'USDC') AS major,
+       CASE WHEN symbol = 'USDT_NGN' THEN 50000000.0
+            WHEN suffix(symbol, '_NGN') THEN
+                 CASE WHEN upper(split_part(symbol, '_', 1)) IN ('BTC', 'ETH', 'SOL', 'USDC') THEN 50000000.0 ELSE 5000000.0 END
+            WHEN suffix(symbol, '_GHS') THEN 60000.0
+            WHEN symbol = 'CNGN_USDT' THEN NULL
+            WHEN upper(split_part(symbol, '_', 1)) IN ('BTC', 'ETH', 'SOL', 'USDC') THEN 100000.0
+            ELSE 5000.0 END AS spike_threshold,
+       CASE upper(regexp_extract(symbol, '([^_]*)$', 1)) WHEN 'NGN' THEN '₦' WHEN 'GHS' THEN '₵' ELSE '$' END AS currency
+FROM s
+"""
