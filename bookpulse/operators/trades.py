@@ -22,14 +22,20 @@ TRADE_FIELDS = ["symbol", "ts", "price", "amount", "side"]
 QUANTILE_ACCURACY = 10_000
 
 
-def dedupe_trades(trades: DataFrame) -> DataFrame:
-    """One row per trade_id: the fields of its earliest received copy, with value."""
+def dedupe_trades(trades: DataFrame, fields: list[str] = TRADE_FIELDS) -> DataFrame:
+    """One row per trade_id: the fields of its earliest received copy, with value.
+
+    Only ``fields`` (plus price and amount for the value) are carried, so a
+    job that needs fewer columns reads fewer from storage. The shuffle is by
+    trade id, which spreads evenly however skewed the markets are.
+    """
+    carry = list(dict.fromkeys([*fields, "price", "amount"]))
     first = trades.groupBy("trade_id").agg(
-        F.min_by(F.struct(*TRADE_FIELDS, "received_at"), F.col("received_at")).alias("t")
+        F.min_by(F.struct(*carry, "received_at"), F.col("received_at")).alias("t")
     )
     return first.select(
         "trade_id",
-        *[F.col(f"t.{c}").alias(c) for c in TRADE_FIELDS],
+        *[F.col(f"t.{c}").alias(c) for c in carry],
         trade_value(F.col("t.price"), F.col("t.amount")).alias("value"),
         F.col("t.received_at").alias("received_at"),
     )
@@ -37,7 +43,7 @@ def dedupe_trades(trades: DataFrame) -> DataFrame:
 
 def hourly_volume(trades: DataFrame) -> DataFrame:
     """Trade count and exact traded value per market and clock hour."""
-    d = dedupe_trades(trades)
+    d = dedupe_trades(trades, ["symbol", "ts"])
     return d.groupBy("symbol", F.date_trunc("hour", "ts").alias("hour_start")).agg(
         F.count("*").alias("trade_count"),
         F.sum("value").cast("decimal(38,2)").alias("total_value"),
@@ -62,7 +68,7 @@ def trade_spikes(trades: DataFrame) -> DataFrame:
 
 def market_volume_daily(trades: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Daily (local date) traded value per market, split by side."""
-    d = dedupe_trades(trades)
+    d = dedupe_trades(trades, ["symbol", "ts", "side"])
     zero = F.lit(0).cast("decimal(38,2)")
     return d.groupBy("symbol", local_date(F.col("ts"), cfg.offset_seconds).alias("trade_date")).agg(
         F.count("*").alias("trade_count"),
@@ -85,7 +91,7 @@ def spike_summary_daily(trades: DataFrame, cfg: HealthConfig = DEFAULT) -> DataF
 
 def late_trade_audit(trades: DataFrame, max_delay_seconds: float = 3600.0) -> DataFrame:
     """Deduplicated trades received more than ``max_delay_seconds`` after their time."""
-    d = dedupe_trades(trades)
+    d = dedupe_trades(trades, ["symbol", "ts"])
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / 1_000_000.0
     return d.select("trade_id", "symbol", "ts", "received_at", delay.alias("delay_seconds")).filter(
         F.col("delay_seconds") > max_delay_seconds
