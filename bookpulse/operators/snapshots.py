@@ -49,7 +49,9 @@ def attempt_books(captures: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame
         *[c for c in captures.columns], F.col("_b.spread_pct"), F.col("_b.display_price"), F.col("_b.levels")
     )
     p = with_book_metrics(p, cfg)
-    return p.withColumn("usable", F.coalesce(usable_book(p), F.lit(False)))
+    return p.withColumns(
+        {"usable": F.coalesce(usable_book(p), F.lit(False)), "has_book": F.col("book_text").isNotNull()}
+    )
 
 
 def choose_attempts(attempts: DataFrame, carry: list[str]) -> DataFrame:
@@ -64,7 +66,7 @@ def choose_attempts(attempts: DataFrame, carry: list[str]) -> DataFrame:
         F.min_by(F.struct(*[F.col(c) for c in carry]), usable_attempt).alias("_c"),
         F.min(usable_attempt).alias("attempt"),
         F.size(F.collect_set("attempt")).cast("long").alias("attempts"),
-        F.max(F.col("book_text").isNotNull()).alias("_any_book"),
+        F.max("has_book").alias("_any_book"),
         F.max(F.col("spread_pct").isNotNull()).alias("_any_spread"),
     )
     reason = (
@@ -86,14 +88,14 @@ def choose_attempts(attempts: DataFrame, carry: list[str]) -> DataFrame:
 
 def valid_captures(captures: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Per market and run, the first attempt with a usable book."""
-    attempts = attempt_books(captures, cfg).select("symbol", "check_ts", "attempt", "captured_at", "book_text", "spread_pct", "usable")
+    attempts = attempt_books(captures, cfg).select("symbol", "check_ts", "attempt", "captured_at", "has_book", "spread_pct", "usable")
     c = choose_attempts(attempts, ["captured_at"])
     return c.select("symbol", "check_ts", "attempt", "captured_at", "ok", "attempts")
 
 
 def quarantined_captures(captures: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """(symbol, check_ts) pairs with no usable attempt, and why."""
-    attempts = attempt_books(captures, cfg).select("symbol", "check_ts", "attempt", "book_text", "spread_pct", "usable")
+    attempts = attempt_books(captures, cfg).select("symbol", "check_ts", "attempt", "has_book", "spread_pct", "usable")
     return choose_attempts(attempts, []).filter(~F.col("ok")).select("symbol", "check_ts", "attempts", "reason")
 
 
@@ -103,8 +105,15 @@ def snapshots(captures: DataFrame, cfg: HealthConfig = DEFAULT, extra: tuple[str
     ``extra`` names further columns of the chosen attempt to keep
     (``levels`` for the level table, ``tape_text`` for trade jobs).
     """
-    attempts = attempt_books(captures, cfg)
     carry = ["captured_at", *METRIC_COLUMNS, *extra]
+    # One shuffle by market serves both the choice of attempt and the
+    # per-market history windows downstream; a market has at most a few
+    # attempt rows per run, so its group is bounded by the number of runs.
+    attempts = (
+        attempt_books(captures, cfg)
+        .select("symbol", "check_ts", "attempt", "has_book", "usable", *carry)
+        .repartition("symbol")
+    )
     return choose_attempts(attempts, carry).filter("ok").drop("ok", "reason")
 
 

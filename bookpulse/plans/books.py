@@ -131,7 +131,7 @@ def spread_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _moves_and_stale(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = measured(spark, data_dir).repartition("symbol").withColumn("bad", F.lit(False))
+    s = measured(spark, data_dir).withColumn("bad", F.lit(False))
     return with_history(s)
 
 

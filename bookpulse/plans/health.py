@@ -1,9 +1,10 @@
 """The health-check job: raw captures and rosters to one result per market and check.
 
-Plan: parse and measure every attempt where it is stored, choose the first
-usable attempt per (symbol, check_ts) (one shuffle of compact rows), then
-repartition by symbol once; the roster join is a broadcast and the history
-windows and the roster tie-break reuse that partitioning.
+Plan: parse and measure every attempt where it is stored, reduce each
+attempt to compact flags and metrics, and shuffle once by market; that one
+partitioning serves the choice of attempt per (symbol, check_ts), the
+history windows per market and the roster tie-break. The roster is a small
+dimension joined on symbol.
 """
 
 from __future__ import annotations
@@ -49,8 +50,7 @@ def evaluate(snaps: DataFrame, roster_files: DataFrame, cfg: HealthConfig = DEFA
     ``seeds`` optionally holds one row per market to resume from (see
     :mod:`bookpulse.plans.resume`); seed rows are dropped from the result.
     """
-    d = snaps.repartition("symbol")
-    d = with_targets(d, roster_files)
+    d = with_targets(snaps, roster_files)
     d = with_spread_deviation(d, cfg)
     d = with_rule_flags(d, cfg)
     if seeds is not None:
