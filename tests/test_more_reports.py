@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookpulse.plans import books, logs, markets, reports, trades
-from tests import reference_model as rm
+from tests import rules_model as rm
 
 FOLDER = "odd"
 
