@@ -15,11 +15,12 @@ from bookpulse.config import DEFAULT, HealthConfig
 from bookpulse.functions.clock import local_date, local_day_start_utc, local_time_text
 from bookpulse.operators.markets import currency_sign
 from bookpulse.operators.snapshots import snapshots, valid_captures as choose_valid
-from bookpulse.plans.health import HEALTH_COLUMNS, health_rows
+from bookpulse.operators.tape import with_tape
+from bookpulse.plans.health import HEALTH_COLUMNS, evaluate, health_rows, present
 from bookpulse.operators.logs import check_numbers
 from bookpulse.plans.logs import history, issue_rows_of, with_worst
 from bookpulse.plans.markets import rosters_at
-from bookpulse.plans.trades import captured_tapes, tape_spikes
+from bookpulse.plans.trades import tape_spikes
 from bookpulse.sources.tables import Tables
 
 KEY = ["symbol", "check_ts"]
@@ -145,6 +146,18 @@ def health(t: Tables, cfg: HealthConfig = DEFAULT) -> DataFrame:
     return health_rows(t.captures, t.roster_files, cfg)
 
 
+def health_and_spikes(t: Tables, cfg: HealthConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """Health rows and tape spikes from one measured-snapshot frame.
+
+    Both read the same chosen attempts, so the plan holds one parse and one
+    shuffle of the captures, reused by both branches.
+    """
+    snaps = snapshots(t.captures, cfg, extra=("tape_text",))
+    rows = present(evaluate(snaps.drop("tape_text"), t.roster_files, cfg))
+    spikes = tape_spikes(with_tape(snaps.select(*KEY, "captured_at", "tape_text"), cfg), cfg)
+    return rows, spikes
+
+
 def depth_daily_stats(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Per market and local day: spread, depth and DWS statistics over successful checks."""
     h = health(Tables(spark, data_dir), cfg)
@@ -177,7 +190,8 @@ def spread_quantiles_approx(spark: SparkSession, data_dir: str, cfg: HealthConfi
 def run_summary(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Per run: configured and checked markets, warnings, skips, duration and spiking markets."""
     t = Tables(spark, data_dir)
-    h = health(t, cfg).select(*KEY, F.lit(True).alias("_ok"), (F.col("status") == "Warning").alias("_warn"))
+    rows, tape = health_and_spikes(t, cfg)
+    h = rows.select(*KEY, F.lit(True).alias("_ok"), (F.col("status") == "Warning").alias("_warn"))
     listed = rosters_at(t.checks, t.roster_files).select(*KEY, F.lit(True).alias("_listed"))
     per_market = (
         h.withColumn("_listed", F.lit(None).cast("boolean"))
@@ -192,8 +206,7 @@ def run_summary(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT)
         F.count_if(F.col("_warn")).alias("warnings"),
     )
     spikes = (
-        tape_spikes(captured_tapes(t.captures, cfg), cfg)
-        .groupBy("check_ts")
+        tape.groupBy("check_ts")
         .agg(F.countDistinct("symbol").alias("spike_markets"))
     )
     zero = F.lit(0).cast("long")
@@ -357,8 +370,7 @@ def spike_digests(h: DataFrame, spikes: DataFrame) -> DataFrame:
 
 def spike_digest(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """One message per run with results, listing spiked tape hours by market, or an all-clear."""
-    t = Tables(spark, data_dir)
-    return spike_digests(health(t, cfg), tape_spikes(captured_tapes(t.captures, cfg), cfg))
+    return spike_digests(*health_and_spikes(Tables(spark, data_dir), cfg))
 
 
 SNAPSHOT_COLUMNS = [
