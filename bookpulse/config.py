@@ -33,6 +33,10 @@ class HealthConfig:
     price_move_pct: float = 25.0
     # An unchanged top of book fires the stale rule on every this-many repeats.
     stale_cycles: int = 3
+    # Tape numbers have their own grammar (only '{5}' is expanded, and K/M
+    # suffixes drop the trade). True reads tape prices and amounts with the
+    # book grammar instead.
+    tape_book_grammar: bool = False
 
     @property
     def offset_seconds(self) -> int:

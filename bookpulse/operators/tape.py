@@ -42,7 +42,7 @@ def with_tape(df: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
         )
 
     d = df.filter(F.col("tape_text").isNotNull())
-    d = d.withColumn("_t", built_once(("tape", cfg), lambda: let(parse_tape(F.col("tape_text")), cut_point)))
+    d = d.withColumn("_t", built_once(("tape", cfg), lambda: let(parse_tape(F.col("tape_text"), cfg.tape_book_grammar), cut_point)))
     return d.select(
         "*",
         F.col("_t.tape").alias("tape"),

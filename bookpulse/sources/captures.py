@@ -103,11 +103,12 @@ def parse_book(book_text: Column) -> Column:
     return let(_lines(book_text), from_lines)
 
 
-def parse_tape(tape_text: Column) -> Column:
+def parse_tape(tape_text: Column, book_grammar: bool = False) -> Column:
     """Array of parsed trade lines (line_no, price, amount, secs) of a tape.
 
     A trade line has three tokens, its first is not 'Price' or '--', its
-    price and amount parse under the tape grammar and its time is h:m:s.
+    price and amount parse under the tape grammar (or, with
+    ``book_grammar``, the book grammar) and its time is h:m:s.
     """
     lines = _lines(tape_text)
     cand = F.filter(
@@ -122,12 +123,18 @@ def parse_tape(tape_text: Column) -> Column:
             F.get(parts, 0).try_cast("int") * 3600 + F.get(parts, 1).try_cast("int") * 60 + F.get(parts, 2).try_cast("int"),
         )
 
+    def numbers(x: Column) -> tuple[Column, Column]:
+        if book_grammar:
+            v = book_numbers(F.slice(x["toks"], 1, 2))
+            return F.get(v, 0), F.get(v, 1)
+        return tape_price(F.get(x["toks"], 0)), tape_amount(F.get(x["toks"], 1))
+
     rows = F.transform(
         cand,
         lambda x: F.struct(
             x["line_no"].alias("line_no"),
-            tape_price(F.get(x["toks"], 0)).alias("price"),
-            tape_amount(F.get(x["toks"], 1)).alias("amount"),
+            numbers(x)[0].alias("price"),
+            numbers(x)[1].alias("amount"),
             secs(F.get(x["toks"], 2)).alias("secs"),
         ),
     )

@@ -179,3 +179,21 @@ def test_tape_jobs(spark, case):
     _assert_rows(got, kept, ["price", "amount", "value"])
     got = {(r.symbol, r.check_ts): r.asDict() for r in trades.tape_coverage(spark, folder).collect()}
     _assert_rows(got, cover, ["lines", "parsed", "kept", "ahead", "cut"])
+
+
+def test_tape_book_grammar_option(spark):
+    from pyspark.sql import functions as F
+
+    from bookpulse.config import HealthConfig
+    from bookpulse.operators.tape import tape_rows, with_tape
+
+    # Made-up tape lines for the test, newest first.
+    text = "Price Amount Time\n0.0{5}422 1.5K 10:00:02\n1,234 2 10:00:01\n5M 0.1 10:00:00"
+    df = spark.createDataFrame(
+        [("X_USDT", "2025-01-01 12:00:00", "2025-01-01 12:00:00", text)], "symbol string, check_ts string, captured_at string, tape_text string"
+    ).select("symbol", F.col("check_ts").cast("timestamp"), F.col("captured_at").cast("timestamp"), "tape_text")
+    plain = [(r.price, r.amount) for r in tape_rows(with_tape(df), todays_only=False).orderBy("line_no").collect()]
+    assert plain == [(1234.0, 2.0)]
+    cfg = HealthConfig(tape_book_grammar=True)
+    book = [(r.price, r.amount) for r in tape_rows(with_tape(df, cfg), todays_only=False, cfg=cfg).orderBy("line_no").collect()]
+    assert book == [(0.00000422, 1500.0), (1234.0, 2.0), (5_000_000.0, 0.1)]
