@@ -527,3 +527,34 @@ def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     ratio = F.when(F.col("imbalance_ratio") == "inf", F.lit(float("inf"))).otherwise(F.col("imbalance_ratio").cast("double"))
     return d.withColumn("imbalance_ratio", ratio).select(*SNAPSHOT_COLUMNS)
+
+
+def market_health_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market and week (starting Monday, local dates): checks by status and the healthy share."""
+    h = history(Tables(spark, data_dir))
+    g = h.groupBy("symbol", F.date_trunc("week", F.col("log_date")).cast("date").alias("week_start")).agg(
+        F.count("*").alias("checks"),
+        F.count_if(F.col("status") == "CHECKED").alias("checked"),
+        F.count_if(F.col("status") == "WARNING").alias("warning"),
+        F.count_if(F.col("status") == "SKIPPED").alias("skipped"),
+    )
+    return g.withColumn(
+        "healthy_share", F.try_divide(F.col("checked").cast("double"), (F.col("checked") + F.col("warning")).cast("double"))
+    )
+
+
+def spread_target_review(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) -> DataFrame:
+    """Per market and local day: how often the reported spread left its target band, and how often DWS confirmed it.
+
+    Helps retune targets: a market whose spread is often off target but
+    rarely confirmed has a target that is too tight.
+    """
+    h = health(Tables(spark, data_dir), cfg)
+    return h.groupBy("symbol", local_date(F.col("check_ts"), cfg.offset_seconds).alias("log_date")).agg(
+        F.count("*").alias("checks"),
+        F.count_if(F.col("diff").isNotNull()).alias("with_target"),
+        F.count_if("anomaly").alias("off_target"),
+        F.count_if("confirmed").alias("confirmed"),
+        F.avg("diff").alias("avg_diff"),
+        F.max(F.abs("diff")).alias("max_abs_diff"),
+    )

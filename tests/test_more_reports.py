@@ -160,3 +160,67 @@ def test_scans_are_pruned(spark, d):
     # Hourly volume needs no trade side.
     plan = trades.hourly_volume(spark, d)._jdf.queryExecution().executedPlan().toString()
     assert "side" not in plan
+
+
+def test_market_health_weekly(spark, d):
+    import datetime as dt
+
+    h = [r.asDict() for r in logs.check_history(spark, d).collect()]
+    g = defaultdict(list)
+    for r in h:
+        week = r["log_date"] - dt.timedelta(days=r["log_date"].weekday())
+        g[(r["symbol"], week)].append(r["status"])
+    got = {(r.symbol, r.week_start): r.asDict() for r in reports.market_health_weekly(spark, d).collect()}
+    assert set(got) == set(g)
+    for k, st in g.items():
+        c, w = st.count("CHECKED"), st.count("WARNING")
+        assert (got[k]["checks"], got[k]["checked"], got[k]["warning"], got[k]["skipped"]) == (len(st), c, w, st.count("SKIPPED"))
+
+
+def test_spread_target_review(spark, d):
+    rows = [r.asDict() for r in books.spread_deviation(spark, d).collect()]
+    g = defaultdict(list)
+    for r in rows:
+        g[(r["symbol"], rm.local_date(r["check_ts"]))].append(r)
+    got = {(r.symbol, r.log_date): r.asDict() for r in reports.spread_target_review(spark, d).collect()}
+    assert set(got) == set(g)
+    for k, rs in g.items():
+        diffs = [r["diff"] for r in rs if r["diff"] is not None]
+        e = got[k]
+        assert (e["checks"], e["with_target"], e["off_target"], e["confirmed"]) == (
+            len(rs), len(diffs), sum(r["anomaly"] for r in rs), sum(r["confirmed"] for r in rs))
+        if diffs:
+            assert math.isclose(e["avg_diff"], sum(diffs) / len(diffs), rel_tol=1e-9, abs_tol=1e-9)
+            assert math.isclose(e["max_abs_diff"], max(abs(x) for x in diffs))
+
+
+def test_tape_vs_feed_reconcile(spark, d):
+    import datetime as dt
+    from decimal import Decimal
+
+    caps = [r.asDict() for r in spark.read.parquet(f"{d}/captures.parquet").collect()]
+    seen = defaultdict(int)
+    for (sym, ts), v in rm.valid_captures(caps).items():
+        if not v["ok"] or v["row"]["tape_text"] is None:
+            continue
+        kept, _ = rm.todays(rm.tape_rows(v["row"]["tape_text"]), v["captured_at"])
+        local_midnight = dt.datetime.combine((v["captured_at"] + rm.OFFSET).date(), dt.time()) - rm.OFFSET
+        counts = defaultdict(int)
+        for t in kept:
+            counts[(sym, local_midnight + dt.timedelta(seconds=t["secs"]), t["price"], t["amount"])] += 1
+        for k, n in counts.items():
+            seen[k] = max(seen[k], n)
+    tape = defaultdict(lambda: [0, Decimal(0)])
+    for (sym, ts, p, a), n in seen.items():
+        e = tape[(sym, ts.replace(minute=0, second=0, microsecond=0))]
+        e[0] += n
+        e[1] += n * Decimal(format(p * a, ".2f"))
+    feed = {(r.symbol, r.hour_start): (r.trade_count, r.total_value) for r in trades.hourly_volume(spark, d).collect()}
+    got = {(r.symbol, r.hour_start): r.asDict() for r in trades.tape_vs_feed_reconcile(spark, d).collect()}
+    assert set(got) == set(tape) | set(feed)
+    for k, r in got.items():
+        t = tape.get(k)
+        f = feed.get(k)
+        assert r["tape_trades"] == (t[0] if t else 0) and r["tape_value"] == (t[1] if t else None)
+        assert r["feed_trades"] == (f[0] if f else 0) and r["feed_value"] == (f[1] if f else None)
+        assert r["trade_gap"] == r["feed_trades"] - r["tape_trades"]
