@@ -105,8 +105,10 @@ def resume(captures: DataFrame, roster_files: DataFrame, state: DataFrame, cfg:
 
     ``state`` holds the rows of one state file (see :func:`parse_state_files`).
     """
-    since = state.agg(F.max("saved_at").alias("_since"))
-    c = captures.join(F.broadcast(since), F.col("_since").isNull() | (F.col("check_ts") > F.col("_since"))).drop("_since")
+    # One scalar from the (one row per market) state: as a literal it reaches
+    # the capture scan as a pushed filter, so earlier captures are skipped.
+    since = state.agg(F.max("saved_at")).first()[0]
+    c = captures if since is None else captures.filter(F.col("check_ts") > F.lit(since))
     return present(evaluate(snapshots(c, cfg), roster_files, cfg, seeds=seeds_from_state(state)))
 
 
