@@ -119,13 +119,13 @@ def worst_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_long_log(log: DataFrame, path: str) -> None:
     """Write the long log partitioned by log_date; rewriting a date replaces only that date."""
-    spark = log.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        log.repartition("log_date").write.mode("overwrite").partitionBy("log_date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    (
+        log.repartition("log_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("log_date")
+        .parquet(path)
+    )
 
 
 def wide_csv_text(pivoted: DataFrame, newest_first: bool = False) -> DataFrame:
