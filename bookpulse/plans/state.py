@@ -8,8 +8,7 @@ streak exactly as if the earlier checks were part of the input.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +24,7 @@ STATE_FILE_SCHEMA = "path string, saved_at timestamp, body string"
 
 def state_files_or_empty(t: Tables) -> DataFrame:
     """The saved state files; a missing table means empty state."""
-    if t.exists("state_files"):
-        return t.state_files
-    return t.spark.createDataFrame([], STATE_FILE_SCHEMA)
+    return t.optional("state_files", STATE_FILE_SCHEMA)
 
 
 def market_state_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +65,11 @@ def read_state_file(spark: SparkSession, path: str, saved_at: str) -> DataFrame:
 
     A missing file means empty state.
     """
-    if not os.path.exists(path):
+    try:
+        text = spark.read.text(path, wholetext=True)
+    except AnalysisException:
         return parse_state_files(spark.createDataFrame([], STATE_FILE_SCHEMA))
-    body = spark.read.text(path, wholetext=True).select(
+    body = text.select(
         F.lit(path).alias("path"), F.lit(saved_at).cast("timestamp").alias("saved_at"), F.col("value").alias("body")
     )
     return parse_state_files(body)

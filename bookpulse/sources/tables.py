@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,5 +33,13 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
 
-    def exists(self, name: str) -> bool:
-        return os.path.exists(table_path(self.data_dir, name))
+    def optional(self, name: str, schema: str) -> DataFrame:
+        """The table, or an empty DataFrame of ``schema`` when the folder has none.
+
+        Works for any file system Spark reads (the check is Spark's own
+        path lookup, not the local disk).
+        """
+        try:
+            return self.spark.read.parquet(table_path(self.data_dir, name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)

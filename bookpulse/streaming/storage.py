@@ -45,7 +45,8 @@ def stream_source_path(path: str) -> str:
     """A path the file stream source accepts for ``path``.
 
     The source watches folders; a table stored as a single file is watched
-    through a glob that matches exactly that file.
+    through a glob that matches exactly that file (a glob of a folder still
+    names the folder, so paths on other file systems are safe too).
     """
     if os.path.isdir(path) or any(ch in path for ch in "*?[{"):
         return path
