@@ -126,12 +126,20 @@ def book_metrics(levels: Column, spread_pct: Column, cfg: HealthConfig = DEFAULT
     def finish(o: Column) -> Column:
         both, mid = o["both"], o["mid"]
         bd, ad = o["bid_depth_125"], o["ask_depth_125"]
-        dws = F.when(both & (o["den"] > 0), (o["num"] / o["den"]) / mid * 100.0).otherwise(F.lit(0.0))
+        # A zero mid (every best price reads as 0) divides as floats do:
+        # a positive distance gives infinity and a zero one NaN.
+        per_unit = F.try_divide(o["num"], o["den"])
+        dws = (
+            F.when(~(both & (o["den"] > 0)), F.lit(0.0))
+            .when(mid != 0, F.try_divide(per_unit, mid) * 100.0)
+            .when(per_unit > 0, F.lit(float("inf")))
+            .otherwise(F.lit(float("nan")))
+        )
         ratio = (
             F.when(~both, F.lit(None).cast("double"))
             .when((bd == 0) & (ad == 0), F.lit(1.0))
             .when(F.least(bd, ad) == 0, F.lit(float("inf")))
-            .otherwise(F.greatest(bd, ad) / F.least(bd, ad))
+            .otherwise(F.try_divide(F.greatest(bd, ad), F.least(bd, ad)))
         )
         heavier = (
             F.when(~both, F.lit(None).cast("string"))
@@ -150,7 +158,8 @@ def book_metrics(levels: Column, spread_pct: Column, cfg: HealthConfig = DEFAULT
             bd.alias("bid_depth_125"),
             ad.alias("ask_depth_125"),
             dws.alias("dws"),
-            (dws > cfg.dws_poor_threshold).alias("dws_poor"),
+            # Spark orders NaN above every number; a NaN DWS is not poor.
+            ((dws > cfg.dws_poor_threshold) & ~F.isnan(dws)).alias("dws_poor"),
             ratio.alias("imbalance_ratio"),
             heavier.alias("heavier_side"),
             F.when(both, round_half_binary(o["ta"]["price"], 8)).alias("ba_p"),

@@ -79,7 +79,7 @@ def with_history(df: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     r = F.col("_rn") - F.col("_run.rn") + F.col("_run.base")
     cyc = F.lit(cfg.stale_cycles)
     price, prev = F.col("display_price"), F.col("prev_price")
-    change = (price - prev) / prev * 100.0
+    change = F.try_divide(price - prev, prev) * 100.0
     move = price.isNotNull() & prev.isNotNull() & (prev != 0) & (F.abs(change) >= cfg.price_move_pct)
     return d.withColumns(
         {

@@ -38,10 +38,10 @@ def both_sides() -> Column:
 def with_spread_deviation(df: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """diff, anomaly and confirmed from spread_pct, target_spread and dws."""
     t, s = F.col("target_spread"), F.col("spread_pct")
-    diff = F.when(t.isNotNull() & (t != 0), ((s - t) / t) * 100.0)
+    diff = F.when(t.isNotNull() & (t != 0), F.try_divide(s - t, t) * 100.0)
     anomaly = F.coalesce((diff > cfg.spread_diff_high) | (diff < cfg.spread_diff_low), F.lit(False))
     return df.withColumns(
-        {"diff": diff, "anomaly": anomaly, "confirmed": anomaly & (F.col("dws") > cfg.dws_poor_threshold)}
+        {"diff": diff, "anomaly": anomaly, "confirmed": anomaly & F.col("dws_poor")}
     )
 
 

@@ -47,6 +47,10 @@ PANELS = {
     "F_GHS": book(["-- 5 0", *deep(11, 20.9, -0.1)], ["-- 7 0", *deep(11, 19.0, -0.1)], extra=("19.95",), price="abc"),
     # Equal in-band depth on both sides: ties go to asks.
     "G_USDT": book(deep(10, 101, 0.0, amount="99"), deep(10, 99, 0.0, amount="101"), spread="(+1.00%)"),
+    # Every price reads as zero: mid is 0 and the DWS is NaN (not poor).
+    "Y_USDT": book(["0.0000 1 0"] * 10, ["0.0000 2 0"] * 10),
+    # Best prices of opposite sign: mid is 0 and the DWS is infinite (poor).
+    "Z_USDT": book(["5 1 0"] * 10, ["-5 1 0"] * 10),
     # Shallow with a wide spread and a zero spread line before the real one.
     "H_USDT": book(deep(3, 103, -1), deep(3, 97, -1), spread="(+9.99%)", extra=("0 (+0.00%)",)),
 }
@@ -80,6 +84,8 @@ def _roster(spark):
 
 def _close(a, b):
     if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
         return (math.isinf(a) and a == b) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
     return a == b
 
@@ -123,6 +129,8 @@ def test_metrics_rules_and_history(spark):
     assert first["G_USDT"]["heavier_side"] == "asks" and first["G_USDT"]["imbalance_ratio"] == 1.0
     assert first["G_USDT"]["monitor_only"]
     assert first["H_USDT"]["diff"] is None
+    assert math.isnan(first["Y_USDT"]["dws"]) and not first["Y_USDT"]["dws_poor"]
+    assert first["Z_USDT"]["dws"] == math.inf and first["Z_USDT"]["dws_poor"]
     # The same top three times in a row: the third check is position 2, not yet stale.
     third = {k[0]: g for k, g in got.items() if k[1] == T0 + dt.timedelta(hours=2)}
     assert third["A_USDT"]["stale_ob_count"] == 2 and "STALE" not in third["A_USDT"]["issues"]

@@ -23,6 +23,8 @@ from tests.compare import rows_of
 
 def _same(a, b):
     if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
         return (math.isinf(a) and a == b) or math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
     return a == b
 
