@@ -18,6 +18,15 @@ TINY_PRICE = r"0\.0\{(\d+)\}(\d+)"
 WHITESPACE = r"(?U)[\s\x{1c}-\x{1f}]+"
 
 
+# Beyond this many leading zeros a number is below the smallest double and
+# reads as 0.0, so longer runs are not spelled out.
+MAX_TINY_ZEROS = 400
+
+
+def _zero_count(digits: Column) -> Column:
+    return F.coalesce(F.least(digits.try_cast("int"), F.lit(MAX_TINY_ZEROS)), F.lit(MAX_TINY_ZEROS))
+
+
 def plain_number(s: Column) -> Column:
     """The double value of ``s`` if it is a plain decimal number, else null."""
     return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))
@@ -56,7 +65,7 @@ def book_numbers(toks: Column) -> Column:
                 x["s"].contains("{") & x["s"].rlike(TINY_PRICE),
                 F.concat(
                     F.lit("0."),
-                    F.repeat(F.lit("0"), F.regexp_extract(x["s"], TINY_PRICE, 1).cast("int")),
+                    F.repeat(F.lit("0"), _zero_count(F.regexp_extract(x["s"], TINY_PRICE, 1))),
                     F.regexp_extract(x["s"], TINY_PRICE, 2),
                 ),
             )
@@ -115,13 +124,14 @@ def round_half_binary(x: Column, places: int) -> Column:
     text = F.regexp_replace(F.format_number(x, places), ",", "")
     return F.when(x.isNull(), F.lit(None).cast("double")).when(
         F.isnan(x) | (F.abs(x) == float("inf")), x
-    ).otherwise(text.cast("double"))
+    ).otherwise(text.try_cast("double"))
 
 
 def round_to_decimal(x: Column, places: int, precision: int = 28) -> Column:
     """Like :func:`round_half_binary` but typed as an exact decimal."""
     text = F.regexp_replace(F.format_number(x, places), ",", "")
-    return text.cast(f"decimal({precision},{places})")
+    # A value too large for the decimal type is null rather than an error.
+    return text.try_cast(f"decimal({precision},{places})")
 
 
 def depth_text(x: Column) -> Column:

@@ -52,7 +52,7 @@ def scan_wide_logs(log_files: DataFrame) -> DataFrame:
         lambda h: let(
             F.regexp_extract(h, _STATUS_HEADER, 1),
             lambda n: F.struct(
-                n.cast("int").alias("check_no"),
+                n.try_cast("int").alias("check_no"),
                 col_index(h).alias("i_status"),
                 col_index(F.concat(F.lit("TIME (CHECK "), n, F.lit(")"))).alias("i_time"),
                 col_index(F.concat(F.lit("ISSUES (CHECK "), n, F.lit(")"))).alias("i_issues"),

@@ -525,7 +525,7 @@ def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
-    ratio = F.when(F.col("imbalance_ratio") == "inf", F.lit(float("inf"))).otherwise(F.col("imbalance_ratio").cast("double"))
+    ratio = F.when(F.col("imbalance_ratio") == "inf", F.lit(float("inf"))).otherwise(F.col("imbalance_ratio").try_cast("double"))
     return d.withColumn("imbalance_ratio", ratio).select(*SNAPSHOT_COLUMNS)
 
 

@@ -120,7 +120,11 @@ def parse_tape(tape_text: Column, book_grammar: bool = False) -> Column:
         parts = F.split(t, ":")
         return F.when(
             t.rlike(_TIME),
-            F.get(parts, 0).try_cast("int") * 3600 + F.get(parts, 1).try_cast("int") * 60 + F.get(parts, 2).try_cast("int"),
+            (
+                F.get(parts, 0).try_cast("long") * 3600
+                + F.get(parts, 1).try_cast("long") * 60
+                + F.get(parts, 2).try_cast("long")
+            ).try_cast("int"),
         )
 
     def numbers(x: Column) -> tuple[Column, Column]:

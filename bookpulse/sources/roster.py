@@ -32,7 +32,7 @@ def roster_versions(roster_files: DataFrame) -> DataFrame:
         lambda e, i: F.struct(
             i.cast("int").alias("roster_pos"),
             F.from_json(e, "array<string>")[0].alias("symbol"),
-            F.from_json(e, "array<string>")[1].cast("double").alias("target_spread"),
+            F.from_json(e, "array<string>")[1].try_cast("double").alias("target_spread"),
         ),
     )
     return files.select(

@@ -134,3 +134,24 @@ def test_metrics_rules_and_history(spark):
     # The same top three times in a row: the third check is position 2, not yet stale.
     third = {k[0]: g for k, g in got.items() if k[1] == T0 + dt.timedelta(hours=2)}
     assert third["A_USDT"]["stale_ob_count"] == 2 and "STALE" not in third["A_USDT"]["issues"]
+
+
+def test_hostile_numbers_do_not_fail_the_job(spark):
+    from pyspark.sql import functions as F
+
+    from bookpulse.functions.numbers import book_number, round_to_decimal
+    from bookpulse.operators.tape import tape_rows, with_tape
+
+    # Made-up hostile tokens: huge zero counts, huge hours, huge products.
+    toks = ["0.0{99999999999}5", "0.0{500}5", "0.0{2}5", "12K", "1,5m"]
+    got = [r.v for r in spark.createDataFrame([(t,) for t in toks], "t string").select(book_number(F.col("t")).alias("v")).collect()]
+    assert got == [0.0, 0.0, 0.005, 12000.0, 15_000_000.0]
+    text = "99999 99999999999999999999999 10:00:00\n1 1 999999999:00:00\n1 1 9:00:00"
+    df = spark.createDataFrame(
+        [("X_USDT", dt.datetime(2025, 1, 1, 12), dt.datetime(2025, 1, 1, 12), text)],
+        "symbol string, check_ts timestamp, captured_at timestamp, tape_text string",
+    )
+    rows = tape_rows(with_tape(df), todays_only=False).orderBy("line_no").collect()
+    assert [(r.line_no, r.secs) for r in rows] == [(0, 36000), (2, 32400)]
+    assert rows[0].value is None and rows[1].value == 1
+    assert spark.range(1).select(round_to_decimal(F.lit(1e40), 2).alias("v")).first().v is None
