@@ -123,5 +123,5 @@ def hourly_value_quantiles_approx(trades: DataFrame) -> DataFrame:
     q = F.percentile_approx(F.col("total_value").cast("double"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     g = h.groupBy("symbol").agg(F.count("*").alias("hours"), q.alias("_q"))
     return g.select(
-        "symbol", "hours", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
+        "symbol", "hours", *[F.get("_q", i).alias(c) for i, c in enumerate(["p50", "p90", "p99"])]
     )

@@ -154,7 +154,7 @@ def wide_csv_text(pivoted: DataFrame, newest_first: bool = False) -> DataFrame:
     by_no = F.map_from_entries(F.transform(F.col("checks"), lambda c: F.struct(c["check_no"], c)))
 
     def cells(k):
-        c = F.element_at(by_no, k)
+        c = F.try_element_at(by_no, k)
         return F.concat_ws(
             ",",
             F.coalesce(c["status"], F.lit("")),

@@ -184,7 +184,7 @@ def spread_quantiles_approx(spark: SparkSession, data_dir: str, cfg: HealthConfi
     g = s.groupBy("symbol", local_date(F.col("check_ts"), cfg.offset_seconds).alias("log_date")).agg(
         F.count("*").alias("checks"), q.alias("_q")
     )
-    return g.select("symbol", "log_date", "checks", *[F.col("_q")[i].alias(c) for i, c in enumerate(["p10", "p50", "p90"])])
+    return g.select("symbol", "log_date", "checks", *[F.get("_q", i).alias(c) for i, c in enumerate(["p10", "p50", "p90"])])
 
 
 def run_summary(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) -> DataFrame:

@@ -31,8 +31,8 @@ def roster_versions(roster_files: DataFrame) -> DataFrame:
         raw,
         lambda e, i: F.struct(
             i.cast("int").alias("roster_pos"),
-            F.from_json(e, "array<string>")[0].alias("symbol"),
-            F.from_json(e, "array<string>")[1].try_cast("double").alias("target_spread"),
+            F.get(F.from_json(e, "array<string>"), 0).alias("symbol"),
+            F.get(F.from_json(e, "array<string>"), 1).try_cast("double").alias("target_spread"),
         ),
     )
     return files.select(
