@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookpulse.config import DEFAULT, HealthConfig
-from bookpulse.functions.clock import local_date, local_day_start_utc, local_time_text
-from bookpulse.operators.markets import currency_sign
+from bookpulse.functions.clock import local_date
 from bookpulse.operators.snapshots import snapshots, valid_captures as choose_valid
 from bookpulse.operators.tape import with_tape
-from bookpulse.plans.health import HEALTH_COLUMNS, evaluate, health_rows, present
+from bookpulse.plans.health import evaluate, health_rows, present
 from bookpulse.operators.logs import check_numbers
 from bookpulse.plans.logs import history, issue_rows_of, with_worst
 from bookpulse.plans.markets import rosters_at

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookpulse.config import DEFAULT, HealthConfig
 from bookpulse.functions.arrays import built_once, let
 from bookpulse.functions.numbers import WHITESPACE, book_numbers, plain_number, tape_amount, tape_price
 

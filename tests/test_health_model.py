@@ -10,7 +10,6 @@ import pytest
 
 from bookpulse.plans import books, trades
 from tests import rules_model as rm
-from tests.compare import rows_of
 
 FOLDERS = ["sf0.001", "odd", "sf0.01"]
 
