@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (rosters, market lists, run lists) are broadcast only up to
-# this many rows; above it the join falls back to a shuffled join.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Roster versions (one short row per saved configuration) are broadcast only
+# up to this many rows, a few megabytes; above it the join is not broadcast.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

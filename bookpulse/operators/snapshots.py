@@ -1,9 +1,12 @@
 """From raw captures to one measured book per market and successful check.
 
 Per capture row (no shuffle): parse the book panel, compute the book
-metrics and decide whether the attempt is usable. Then one aggregation per
-(symbol, check_ts) keeps the first usable attempt; partial aggregation runs
-before the shuffle, so only compact per-attempt results move.
+metrics and decide whether the attempt is usable. Each attempt is then
+reduced to compact flags and metrics (panel text is dropped), and one
+aggregation per (symbol, check_ts) keeps the first usable attempt. For the
+health job that aggregation runs after a shuffle by market, which the
+per-market windows downstream reuse; a market contributes at most a few
+attempt rows per run, so its partition is bounded by the number of runs.
 """
 
 from __future__ import annotations
