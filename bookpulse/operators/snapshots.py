@@ -3,10 +3,9 @@
 Per capture row (no shuffle): parse the book panel, compute the book
 metrics and decide whether the attempt is usable. Each attempt is then
 reduced to compact flags and metrics (panel text is dropped), and one
-aggregation per (symbol, check_ts) keeps the first usable attempt. For the
-health job that aggregation runs after a shuffle by market, which the
-per-market windows downstream reuse; a market contributes at most a few
-attempt rows per run, so its partition is bounded by the number of runs.
+aggregation per (symbol, check_ts) keeps the first usable attempt. Partial
+aggregation runs before its shuffle, so copies of a capture collapse where
+they are stored and a group of copies never lands whole on one task.
 """
 
 from __future__ import annotations
@@ -109,14 +108,10 @@ def snapshots(captures: DataFrame, cfg: HealthConfig = DEFAULT, extra: tuple[str
     (``levels`` for the level table, ``tape_text`` for trade jobs).
     """
     carry = ["captured_at", *METRIC_COLUMNS, *extra]
-    # One shuffle by market serves both the choice of attempt and the
-    # per-market history windows downstream; a market has at most a few
-    # attempt rows per run, so its group is bounded by the number of runs.
-    attempts = (
-        attempt_books(captures, cfg)
-        .select("symbol", "check_ts", "attempt", "has_book", "usable", *carry)
-        .repartition("symbol")
-    )
+    # The choice is a grouped aggregate with map-side partial aggregation, so
+    # repeated copies of a capture collapse before any shuffle, however many
+    # there are; only one compact row per (symbol, check_ts) moves.
+    attempts = attempt_books(captures, cfg).select("symbol", "check_ts", "attempt", "has_book", "usable", *carry)
     return choose_attempts(attempts, carry).filter("ok").drop("ok", "reason")
 
 

@@ -1,10 +1,11 @@
 """The health-check job: raw captures and rosters to one result per market and check.
 
 Plan: parse and measure every attempt where it is stored, reduce each
-attempt to compact flags and metrics, and shuffle once by market; that one
-partitioning serves the choice of attempt per (symbol, check_ts), the
-history windows per market and the roster tie-break. The roster is a small
-dimension joined on symbol.
+attempt to compact flags and metrics, choose one attempt per
+(symbol, check_ts) with partial aggregation (copies collapse before the
+shuffle), then one shuffle by market of one row per check serves the history
+windows and the roster tie-break. A market's window holds one row per run.
+The roster is a small dimension joined on symbol.
 """
 
 from __future__ import annotations
