@@ -166,3 +166,28 @@ def state_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         "rebuilt",
         F.coalesce(F.col("stored_consecutive") == F.col("rebuilt"), F.lit(False)).alias("match"),
     )
+
+
+def run_resumed_job(
+    spark: SparkSession, data_dir: str, state_path: str, saved_at: str, out_dir: str, cfg: HealthConfig = DEFAULT
+) -> DataFrame:
+    """Resume health checks from a state file and export the new final state.
+
+    Reads the state file at ``state_path`` (saved at ``saved_at``; a missing
+    file means empty state), evaluates the checks after it, writes their
+    health rows under ``out_dir/health`` and the new state file under
+    ``out_dir/state``. Markets without a later check keep their stored
+    state. Returns the health rows as written.
+    """
+    t = Tables(spark, data_dir)
+    stored = read_state_file(spark, state_path, saved_at)
+    rows = resume(t.captures, t.roster_files, stored, cfg)
+    rows.select("symbol", "check_ts", "status", "issues", "strikes", "streak_start", "stale_ob_count", "change_pct").write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/health")
+    new = final_state(rows)
+    kept = stored.select(
+        "symbol", F.lit(None).cast("timestamp").alias("last_check_ts"), *STATE_COLUMNS
+    ).join(new.select("symbol"), "symbol", "left_anti")
+    write_state_file(new.unionByName(kept), f"{out_dir}/state", cfg)
+    return spark.read.parquet(f"{out_dir}/health")

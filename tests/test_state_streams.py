@@ -174,3 +174,18 @@ def test_health_job_outputs_and_rerun(spark, data_root, scratch_dir):
     assert st_rows.count() == state.market_state_export(spark, d).count()
     snap = reports.read_snapshot_csv(spark, f"{out}/latest_snapshot")
     assert snap.count() == reports.latest_snapshot(spark, d).count()
+
+
+def test_resumed_job_exports_the_whole_history_state(spark, data_root, scratch_dir):
+    d = f"{data_root}/odd"
+    t = Tables(spark, d)
+    runs = sorted(r.check_ts for r in t.checks.collect())
+    cut = runs[len(runs) // 3]
+    exported = state.final_state(evaluate(snapshots(t.captures.filter(F.col("check_ts") <= F.lit(cut))), t.roster_files))
+    state.write_state_file(exported, f"{scratch_dir}/s0")
+    state.run_resumed_job(spark, d, f"{scratch_dir}/s0", cut.isoformat(sep=" "), f"{scratch_dir}/out")
+    back = state.read_state_file(spark, f"{scratch_dir}/out/state", "2100-01-01 00:00:00")
+    cols = ["symbol", "consecutive", "start_time", "last_mid_price", "stale_ob_count", "ba_p", "ba_a", "bb_p", "bb_a"]
+    assert rows_of(back, cols) == rows_of(state.market_state_export(spark, d), cols)
+    missing = state.run_resumed_job(spark, d, f"{scratch_dir}/none", "2000-01-01 00:00:00", f"{scratch_dir}/out2")
+    assert missing.count() == books.health_check_history(spark, d).count()
