@@ -25,6 +25,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("bookpulse-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
