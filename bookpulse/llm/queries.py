@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bookpulse.llm.exact_dedup import exact_duplicates
 from bookpulse.llm.staging import documents
+from bookpulse.llm.token_files import Tokenizer, read_token_documents, write_token_files
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_duplicates(documents(spark, data_dir))
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as files of token sequences, then give each document's place and checksum in them."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = write_token_files(documents(spark, data_dir), Tokenizer.read(f"{folder}/byte_bpe_50k.json"))
+    return read_token_documents(spark, files).select(
+        "doc_id",
+        "start",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
+    )
