@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse.llm.exact_dedup import exact_duplicates
+from bookpulse.llm.simhash import near_duplicates
 from bookpulse.llm.staging import documents
 from bookpulse.llm.token_files import Tokenizer, read_token_documents, write_token_files
 
@@ -27,3 +28,10 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("token_ids").alias("ids_crc32"),
     )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document, and its group of near duplicates."""
+    return near_duplicates(documents(spark, data_dir), shingle_words=3, max_bits=2).withColumn(
+        "fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    )
