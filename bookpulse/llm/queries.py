@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookpulse.llm.edits import fingerprint_edits
 from bookpulse.llm.exact_dedup import exact_duplicates
 from bookpulse.llm.simhash import near_duplicates
 from bookpulse.llm.staging import documents
@@ -35,3 +36,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(documents(spark, data_dir), shingle_words=3, max_bits=2).withColumn(
         "fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     )
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive fingerprint of each document, compared with an edited copy's and the next document's."""
+    return fingerprint_edits(documents(spark, data_dir))
