@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookpulse.llm import bpe
 from bookpulse.llm.edits import fingerprint_edits
 from bookpulse.llm.exact_dedup import exact_duplicates
 from bookpulse.llm.simhash import near_duplicates
@@ -41,3 +42,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Additive fingerprint of each document, compared with an edited copy's and the next document's."""
     return fingerprint_edits(documents(spark, data_dir))
+
+
+def byte_pair_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document to byte-level BPE tokens, decode them again, and give digests of both."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    vocabulary = bpe.Vocabulary.read(f"{folder}/byte_bpe_50k.tiktoken")
+    return bpe.decode(bpe.encode(documents(spark, data_dir), vocabulary), vocabulary).select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
