@@ -141,7 +141,10 @@ class Codec:
         return [next(found) if text else b"" for text in texts]
 
 
-codec = lru_cache(maxsize=1)(Codec)
+@lru_cache(maxsize=1)
+def codec(vocabulary: Vocabulary) -> Codec:
+    """The Python worker's own codec, which stays for later tasks."""
+    return Codec(vocabulary)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
