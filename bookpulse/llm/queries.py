@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bookpulse.llm import bpe
 from bookpulse.llm.edits import fingerprint_edits
 from bookpulse.llm.exact_dedup import exact_duplicates
+from bookpulse.llm.mixing import mix, tempered_weights
 from bookpulse.llm.simhash import near_duplicates
 from bookpulse.llm.staging import documents
 from bookpulse.llm.token_files import Tokenizer, read_token_documents, write_token_files
@@ -54,3 +55,9 @@ def byte_pair_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of each document in a mixture of all sources, where large sources are held down."""
+    docs = documents(spark, data_dir).select("doc_id", "source")
+    return mix(docs, tempered_weights(docs, power=0.5))
