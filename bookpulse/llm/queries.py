@@ -13,6 +13,7 @@ from bookpulse.llm.exact_dedup import exact_duplicates
 from bookpulse.llm.mixing import mix, tempered_weights
 from bookpulse.llm.simhash import near_duplicates
 from bookpulse.llm.staging import documents
+from bookpulse.llm.substring_dedup import drop_repeated_passages
 from bookpulse.llm.token_files import Tokenizer, read_token_documents, write_token_files
 
 
@@ -61,3 +62,10 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of each document in a mixture of all sources, where large sources are held down."""
     docs = documents(spark, data_dir).select("doc_id", "source")
     return mix(docs, tempered_weights(docs, power=0.5))
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left."""
+    return drop_repeated_passages(documents(spark, data_dir), window=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )

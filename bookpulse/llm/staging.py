@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bookpulse.sources.tables import read_table
 from bookpulse.streaming.storage import new_run_dir
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -51,8 +52,14 @@ class Staging:
         return f"{self.root}/{self._count}"
 
     def write(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return the written table; shuffle files made on the way are freed."""
         path = self.new_folder()
-        df.write.parquet(path)
+        before = self.spark.conf.get(FREE_SHUFFLES, "false")
+        self.spark.conf.set(FREE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(FREE_SHUFFLES, before)
         table = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(table)] = path
         return table
