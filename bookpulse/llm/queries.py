@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookpulse.llm import bpe
+from bookpulse.llm import bpe, quality
 from bookpulse.llm.edits import fingerprint_edits
 from bookpulse.llm.exact_dedup import exact_duplicates
 from bookpulse.llm.mixing import mix, tempered_weights
@@ -15,6 +15,10 @@ from bookpulse.llm.simhash import near_duplicates
 from bookpulse.llm.staging import documents
 from bookpulse.llm.substring_dedup import drop_repeated_passages
 from bookpulse.llm.token_files import Tokenizer, read_token_documents, write_token_files
+from bookpulse.sources.tables import read_table
+
+#: Texts that score less are taken as bad.
+QUALITY_THRESHOLD = 0.3
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +73,15 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeated_passages(documents(spark, data_dir), window=20).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document by a model learned from the ``labels`` that aren't held out."""
+    docs = documents(spark, data_dir)
+    model = quality.train(docs, read_table(spark, data_dir, "labels"))
+    return quality.score(docs, model).select(
+        "doc_id",
+        quality.is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
