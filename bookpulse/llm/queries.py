@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse.llm import bpe, quality
 from bookpulse.llm.edits import fingerprint_edits
 from bookpulse.llm.exact_dedup import exact_duplicates
+from bookpulse.llm.licenses import scan_licenses
 from bookpulse.llm.mixing import mix, tempered_weights
 from bookpulse.llm.simhash import near_duplicates
 from bookpulse.llm.staging import documents
@@ -85,3 +86,23 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that each document names or whose notice it carries."""
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(places["label"])), ",")
+
+    phrases, notices = F.col("phrases"), F.col("notices")
+    everything = F.concat(phrases, notices)
+    return scan_licenses(documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["at"]).alias("first_word"),
+        F.array_max(phrases["at"]).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(everything).alias("labels"),
+        F.coalesce(F.array_max(everything["containment"]), F.lit(0.0)).alias("score"),
+    )
