@@ -11,6 +11,7 @@ from bookpulse.llm import bpe, quality
 from bookpulse.llm.edits import fingerprint_edits
 from bookpulse.llm.exact_dedup import exact_duplicates
 from bookpulse.llm.licenses import scan_licenses
+from bookpulse.llm.line_dedup import drop_repeated_lines
 from bookpulse.llm.mixing import mix, tempered_weights
 from bookpulse.llm.simhash import near_duplicates
 from bookpulse.llm.staging import documents
@@ -106,3 +107,10 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(everything).alias("labels"),
         F.coalesce(F.array_max(everything["containment"]), F.lit(0.0)).alias("score"),
     )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document repeat an earlier line or nearly so, and a digest of what is left."""
+    return drop_repeated_lines(documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
