@@ -127,23 +127,20 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     return fit(positive, unlabelled, prior)
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """Probability that each text is good: doc_id, score.
+def score(text: Column, model: Model) -> Column:
+    """Probability that a text is good.
 
     Only the text is looked at, all of it. Null and empty texts have no
-    features and share one score. Repeated rows get a row each.
+    features and share one score.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [float(model.score(describe(text.as_py()))) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=["doc_id", "score"])
+    @F.arrow_udf("double")
+    def of_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([float(model.score(describe(value.as_py()))) for value in texts], pa.float64())
 
-    texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
-    return texts.mapInArrow(run, "doc_id long, score double")
+    return of_texts(F.coalesce(text, F.lit("")).cast("binary"))
 
 
 def drop_low_quality(docs: DataFrame, model: Model, threshold: float) -> DataFrame:
-    """The documents that score ``threshold`` or more, with all their columns."""
-    rejected = score(docs, model).where(F.col("score") < threshold).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose text scores ``threshold`` or more, with all their columns."""
+    return docs.where(score(F.col("text"), model) >= threshold)

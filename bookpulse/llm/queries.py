@@ -81,7 +81,7 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each document by a model learned from the ``labels`` that aren't held out."""
     docs = documents(spark, data_dir)
     model = quality.train(docs, read_table(spark, data_dir, "labels"))
-    return quality.score(docs, model).select(
+    return docs.select("doc_id", quality.score(F.col("text"), model).alias("score")).select(
         "doc_id",
         quality.is_held_out().alias("held_out"),
         "score",
