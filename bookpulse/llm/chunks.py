@@ -29,7 +29,7 @@ class ChunkEncoder:
     the memory starts afresh.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = 600_000):
         self._encode = encode
         self._capacity = capacity
         self._known: dict[str, bytes] = {}

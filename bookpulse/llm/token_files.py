@@ -14,6 +14,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -131,19 +132,25 @@ class Tokenizer:
         with open(path, encoding="utf-8") as file:
             return cls(file.read(), end_id)
 
-    def encoder(self) -> tuple[ChunkEncoder, np.dtype]:
-        """Encodes texts to 32-bit ids; also the smallest type that holds every id."""
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's cores are Spark's to share out
-        from tokenizers import Tokenizer as Library
 
-        library = Library.from_str(self.definition)
-        library.encode_special_tokens = True  # such strings in a text are ordinary text
+@lru_cache(maxsize=1)
+def encoder(tokenizer: Tokenizer) -> tuple[ChunkEncoder, np.dtype]:
+    """Encodes texts to 32-bit ids; also the smallest type that holds every id.
 
-        def encode(texts: list[str]) -> list[bytes]:
-            found = library.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(x.ids, "<u4").tobytes() for x in found]
+    It stays in the Python worker, so later tasks find the pieces it knows.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's cores are Spark's to share out
+    from tokenizers import Tokenizer as Library
+
+    library = Library.from_str(tokenizer.definition)
+    library.encode_special_tokens = True  # such strings in a text are ordinary text
+
+    def encode(texts: list[str]) -> list[bytes]:
+        found = library.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
+
+    return ChunkEncoder(encode, capacity=1_500_000), np.dtype("<u2" if library.get_vocab_size() <= 1 << 16 else "<u4")
 
-        return ChunkEncoder(encode), np.dtype("<u2" if library.get_vocab_size() <= 1 << 16 else "<u4")
 
 
 def write_token_files(docs: DataFrame, tokenizer: Tokenizer, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -164,7 +171,7 @@ def write_token_files(docs: DataFrame, tokenizer: Tokenizer, length: int = SEQUE
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, ids = shared.value.encoder()
+        encode, ids = encoder(shared.value)
         end = np.array([shared.value.end_id], "<u4").tobytes()
         shard = TaskContext.get().partitionId()
         path = f"{folder}/{shard:06d}-{uuid.uuid4().hex}.arrow"
