@@ -49,6 +49,17 @@ def local_day_start_utc(ts: Column, offset_seconds: int) -> Column:
     return F.timestamp_micros(day_start_local - F.lit(offset_seconds * 1_000_000))
 
 
+def hour_start(ts: Column) -> Column:
+    """The whole UTC hour that ``ts`` lies in."""
+    m = F.unix_micros(ts)
+    return F.timestamp_micros(m - F.pmod(m, F.lit(3_600_000_000)))
+
+
+def utc_text(ts: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss UTC' text of a timestamp."""
+    return F.concat(local_date(ts, 0).cast("string"), F.lit(" "), local_time_text(ts, 0), F.lit(" UTC"))
+
+
 def local_text_to_utc(text: Column, offset_seconds: int) -> Column:
     """Parse local 'yyyy-MM-dd HH:mm:ss' text (fixed offset) into a UTC timestamp."""
     sign = "+" if offset_seconds >= 0 else "-"

@@ -47,10 +47,15 @@ def with_history(df: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
         "_strike_base": F.lit(1).cast("long"),
         "_streak_from": F.col("captured_at"),
     }
+    given = df.columns
+    if "_streak_from" in given:
+        df = df.withColumn("_stored_start", F.col("_streak_from"))
     # Seed rows carry these; other rows (null after a union) take the default.
     df = df.withColumns(
         {name: F.coalesce(F.col(name), v) if name in df.columns else v for name, v in defaults.items()}
     )
+    if "_streak_from" in given:  # a stored streak may have no start time
+        df = df.withColumn("_streak_from", F.when(~F.col("_seed") | F.col("_stored_start").isNotNull(), F.col("_streak_from"))).drop("_stored_start")
     w = Window.partitionBy("symbol").orderBy("check_ts")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = df.withColumns({"_rn": F.row_number().over(w).cast("long"), "_top": top_struct()})

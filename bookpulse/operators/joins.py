@@ -1,36 +1,24 @@
-"""Join helpers with explicit size checks."""
+"""Matching moments with the intervals they lie in, as an equality join."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Roster versions (one short row per saved configuration) are broadcast only
-# up to this many rows, a few megabytes; above it the join is not broadcast.
-BROADCAST_ROW_LIMIT = 100_000
+#: Stands for the days of an interval that hasn't ended.
+OPEN = -1
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df``.
+def _day(ts: Column) -> Column:
+    return F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int")
 
-    The count runs over a dimension table, so the check itself is cheap; a
-    table above the limit is joined by shuffle instead of being replicated.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
 
+def by_day(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """Intervals with a row for each UTC day that they touch (``_day``), or one if they are still open."""
+    days = F.when(F.col(end).isNull(), F.array(F.lit(OPEN))).otherwise(F.sequence(_day(F.col(start)), _day(F.col(end))))
+    return intervals.withColumn("_day", F.explode(days))
 
-def spread_coarse_input(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that has fewer partitions than task slots.
 
-    Parsing panels is the CPU-heavy step. A large input is already split
-    into many file partitions and is left alone; a small input stored as one
-    file would otherwise parse in a single task.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+def with_days(moments: DataFrame, ts: str) -> DataFrame:
+    """Moments with the two values of ``_day`` under which an interval around them can be found."""
+    return moments.withColumn("_day", F.explode(F.array(_day(F.col(ts)), F.lit(OPEN))))

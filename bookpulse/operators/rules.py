@@ -23,11 +23,11 @@ from bookpulse.config import DEFAULT, HealthConfig
 
 # Readable descriptions of issue codes; any other code is its own label.
 ISSUE_LABELS = {
-    "A1": "Crossed order book",
-    "A2": "Spread or depth out of range",
-    "A3": "One-sided market",
-    "A4": "Thin mid-market depth",
-    "A5": "Depth imbalance",
+    "A1": "Best bid at or above best ask",
+    "A2": "Spread off target, or too few levels",
+    "A3": "No orders on one side",
+    "A4": "Little value near the mid price",
+    "A5": "One side far heavier than the other",
 }
 
 
@@ -82,19 +82,19 @@ def with_issues(df: DataFrame) -> DataFrame:
     issue_list = F.array_compact(
         F.array(
             _issue(F.col("crossed"), "A1", "crossed", "CRITICAL", yes,
-                   F.format_string("Crossed book: best bid %s at or above best ask %s",
+                   F.format_string("bid %s meets ask %s",
                                    F.col("best_bid").cast("string"), F.col("best_ask").cast("string"))),
             _issue(F.col("one_sided"), "A3", "one_sided", "CRITICAL", yes,
-                   F.concat(F.lit("One-sided market: no "), F.col("missing_side"))),
+                   F.concat(F.lit("nobody offers "), F.col("missing_side"))),
             _issue(F.col("anomaly"), "A2", "spread", "HIGH", F.col("confirmed"),
-                   F.format_string("Spread %s%% vs target %s%%",
+                   F.format_string("spread is %s%%, wanted %s%%",
                                    F.col("spread_pct").cast("string"), F.col("target_spread").cast("string"))),
             _issue(F.col("shallow"), "A2", "shallow", "HIGH", yes,
-                   F.format_string("Shallow book: asks %d, bids %d", F.col("ask_layers"), F.col("bid_layers"))),
+                   F.format_string("only %d ask and %d bid levels", F.col("ask_layers"), F.col("bid_layers"))),
             _issue(F.col("thin"), "A4", "thin", "MEDIUM", F.lit(False),
-                   F.concat(F.lit("Thin depth within spread: "), F.col("depth_125").cast("string"))),
+                   F.concat(F.lit("value near mid is just "), F.col("depth_125").cast("string"))),
             _issue(F.col("stale_fired"), "STALE", "stale", "HIGH", yes,
-                   F.lit("Top of book unchanged over consecutive checks")),
+                   F.lit("best prices and sizes stand still")),
         )
     )
     d = df.withColumn("issue_list", issue_list)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bookpulse.config import DEFAULT, HealthConfig
 from bookpulse.functions.arrays import built_once
 from bookpulse.operators.book import usable_book, with_book_metrics
-from bookpulse.operators.joins import spread_coarse_input
+from bookpulse.operators.joins import by_day, with_days
 from bookpulse.sources.captures import parse_book
 from bookpulse.sources.roster import roster_intervals
 
@@ -46,7 +46,7 @@ METRIC_COLUMNS = [
 def attempt_books(captures: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Every capture row with its parsed book, metrics and usability."""
     parsed = built_once("parse_book", lambda: parse_book(F.col("book_text")))
-    p = spread_coarse_input(captures).select("*", parsed.alias("_b"))
+    p = captures.select("*", parsed.alias("_b"))
     p = p.select(
         *[c for c in captures.columns], F.col("_b.spread_pct"), F.col("_b.display_price"), F.col("_b.levels")
     )
@@ -118,16 +118,16 @@ def snapshots(captures: DataFrame, cfg: HealthConfig = DEFAULT, extra: tuple[str
 def with_targets(df: DataFrame, roster_files: DataFrame, ts_col: str = "check_ts") -> DataFrame:
     """Attach target_spread, monitor_only, roster path and position at ``ts_col``.
 
-    The roster is a small dimension joined on symbol: Spark's planner
-    broadcasts it when its estimated or (with adaptive execution) measured
-    size is under the broadcast threshold, and shuffles otherwise. A market
+    A book meets only the roster entries of its market and day, however long
+    the history of rosters is. A market
     listed by several files takes its first entry in roster order; a market
     not listed is monitor-only with null target.
     """
-    iv = roster_intervals(roster_files).alias("_r")
-    left = df.alias("_l")
+    iv = by_day(roster_intervals(roster_files), "valid_from", "valid_to").alias("_r")
+    left = with_days(df, ts_col).alias("_l")
     cond = (
-        (F.col(f"_l.symbol") == F.col("_r.symbol"))
+        (F.col("_l.symbol") == F.col("_r.symbol"))
+        & (F.col("_l._day") == F.col("_r._day"))
         & (F.col("_r.valid_from") <= F.col(f"_l.{ts_col}"))
         & (F.col("_r.valid_to").isNull() | (F.col(f"_l.{ts_col}") < F.col("_r.valid_to")))
     )
@@ -138,5 +138,5 @@ def with_targets(df: DataFrame, roster_files: DataFrame, ts_col: str = "check_ts
         F.col("_r.target_spread").alias("target_spread"),
     )
     w = Window.partitionBy("symbol", ts_col).orderBy(F.col("roster_path").asc_nulls_last(), F.col("roster_pos").asc_nulls_last())
-    j = j.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n")
+    j = j.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n", "_day")
     return j.withColumn("monitor_only", F.col("target_spread").isNull())

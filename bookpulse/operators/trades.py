@@ -9,11 +9,11 @@ of all trades does not concentrate rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookpulse.config import DEFAULT, HealthConfig
-from bookpulse.functions.clock import local_date
+from bookpulse.functions.clock import hour_start, local_date
 from bookpulse.operators.markets import currency_sign, spike_threshold
 from bookpulse.operators.tape import trade_value
 
@@ -30,21 +30,17 @@ def dedupe_trades(trades: DataFrame, fields: list[str] = TRADE_FIELDS) -> DataFr
     trade id, which spreads evenly however skewed the markets are.
     """
     carry = list(dict.fromkeys([*fields, "price", "amount"]))
-    first = trades.groupBy("trade_id").agg(
-        F.min_by(F.struct(*carry, "received_at"), F.col("received_at")).alias("t")
-    )
+    receipt = F.row_number().over(Window.partitionBy("trade_id").orderBy("received_at"))
+    first = trades.select("trade_id", *carry, "received_at", receipt.alias("_receipt")).where("_receipt = 1")
     return first.select(
-        "trade_id",
-        *[F.col(f"t.{c}").alias(c) for c in carry],
-        trade_value(F.col("t.price"), F.col("t.amount")).alias("value"),
-        F.col("t.received_at").alias("received_at"),
+        "trade_id", *carry, trade_value(F.col("price"), F.col("amount")).alias("value"), "received_at"
     )
 
 
 def hourly_volume(trades: DataFrame) -> DataFrame:
     """Trade count and exact traded value per market and clock hour."""
     d = dedupe_trades(trades, ["symbol", "ts"])
-    return d.groupBy("symbol", F.date_trunc("hour", "ts").alias("hour_start")).agg(
+    return d.groupBy("symbol", hour_start(F.col("ts")).alias("hour_start")).agg(
         F.count("*").alias("trade_count"),
         F.sum("value").cast("decimal(38,2)").alias("total_value"),
     )

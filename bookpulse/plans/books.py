@@ -6,12 +6,15 @@ tables and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse.config import DEFAULT, HealthConfig
 from bookpulse.operators.book import ranked_sides
 from bookpulse.operators.history import with_history
+from bookpulse.operators.rules import with_rule_flags
 from bookpulse.operators.snapshots import quarantined_captures, snapshots, valid_captures as choose_valid
 from bookpulse.plans.health import evaluate, health_check_history as health_table
 from bookpulse.sources import captures as cap
@@ -105,24 +108,29 @@ def top_of_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured(spark, data_dir).select(*KEY, "ba_p", "ba_a", "bb_p", "bb_a")
 
 
+def flagged(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) -> DataFrame:
+    """Measured books with the rules that need no target."""
+    return with_rule_flags(measured(spark, data_dir, cfg).withColumn("confirmed", F.lit(False)), cfg)
+
+
 def crossed_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books whose best bid is at or above the best ask (A1)."""
-    return evaluated(spark, data_dir).filter("crossed").select(*KEY, "best_bid", "best_ask")
+    return flagged(spark, data_dir).filter("crossed").select(*KEY, "best_bid", "best_ask")
 
 
 def one_sided_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books missing a whole side (A3), naming the missing side."""
-    return evaluated(spark, data_dir).filter("one_sided").select(*KEY, "missing_side", "ask_layers", "bid_layers")
+    return flagged(spark, data_dir).filter("one_sided").select(*KEY, "missing_side", "ask_layers", "bid_layers")
 
 
-def shallow_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Books with fewer than ten levels on either side (A2 shallow)."""
-    return evaluated(spark, data_dir).filter("shallow").select(*KEY, "ask_layers", "bid_layers")
+def shallow_books(spark: SparkSession, data_dir: str, min_layers: int = DEFAULT.min_layers) -> DataFrame:
+    """Books with fewer than ``min_layers`` levels on either side (A2 shallow)."""
+    return flagged(spark, data_dir, replace(DEFAULT, min_layers=min_layers)).filter("shallow").select(*KEY, "ask_layers", "bid_layers")
 
 
-def thin_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Books whose in-band depth at 1.25x is positive but under 5,000 (A4)."""
-    return evaluated(spark, data_dir).filter("thin").select(*KEY, "depth_125")
+def thin_books(spark: SparkSession, data_dir: str, threshold: float = DEFAULT.thin_depth) -> DataFrame:
+    """Books whose in-band depth at 1.25x is positive but under ``threshold`` (A4)."""
+    return flagged(spark, data_dir, replace(DEFAULT, thin_depth=threshold)).filter("thin").select(*KEY, "depth_125")
 
 
 def spread_deviation(spark: SparkSession, data_dir: str) -> DataFrame:

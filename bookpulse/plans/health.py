@@ -49,7 +49,7 @@ def evaluate(snaps: DataFrame, roster_files: DataFrame, cfg: HealthConfig = DEFA
     """Rules, history and issues over measured books (all working columns kept).
 
     ``seeds`` optionally holds one row per market to resume from (see
-    :mod:`bookpulse.plans.resume`); seed rows are dropped from the result.
+    :mod:`bookpulse.plans.state`); seed rows are dropped from the result.
     """
     d = with_targets(snaps, roster_files)
     d = with_spread_deviation(d, cfg)

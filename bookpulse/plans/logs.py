@@ -7,7 +7,7 @@ tables and returns a DataFrame; sinks take a DataFrame and an output path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookpulse.config import DEFAULT, HealthConfig
@@ -72,12 +72,30 @@ def log_dates(spark: SparkSession, data_dir: str, today: str | None = None) -> D
     return d.select("log_date", default.alias("is_default")).orderBy(F.col("log_date").desc())
 
 
+def check_numbers_of_date(pivoted: DataFrame) -> Column:
+    """Every check number that a market of the date has, ascending."""
+    of_market = F.transform("checks", lambda c: c["check_no"])
+    return F.array_sort(F.array_distinct(F.flatten(F.collect_set(of_market).over(Window.partitionBy("log_date")))))
+
+
 def pivot_log(h: DataFrame) -> DataFrame:
-    """One row per (log_date, symbol): its checks in order and the day's last depth."""
-    return h.groupBy("log_date", "symbol").agg(
-        F.array_sort(F.collect_list(F.struct("check_no", "status", "check_time", "issues"))).alias("checks"),
+    """One row per (log_date, symbol): all checks of the date in order and the day's last depth.
+
+    A check that the market has no row for is there with nulls.
+    """
+    own = h.groupBy("log_date", "symbol").agg(
+        F.collect_list(F.struct("check_no", "status", "check_time", "issues")).alias("checks"),
         F.max_by("depth", F.when(F.col("depth").isNotNull(), F.col("check_no"))).alias("depth"),
     )
+    by_no = F.map_from_entries(F.transform("checks", lambda c: F.struct(c["check_no"], c)))
+
+    def check(number: Column) -> Column:
+        own_check = F.try_element_at(by_no, number)
+        return F.struct(number.alias("check_no"), *(own_check[c].alias(c) for c in ("status", "check_time", "issues")))
+
+    return own.withColumn("_numbers", check_numbers_of_date(own)).select(
+        "log_date", "symbol", F.transform("_numbers", check).alias("checks"), "depth"
+    )
 
 
 def daily_log_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,14 +149,11 @@ def write_long_log(log: DataFrame, path: str) -> None:
 def wide_csv_text(pivoted: DataFrame, newest_first: bool = False) -> DataFrame:
     """One CSV text per log_date in the wide layout (Market, STATUS/TIME/ISSUES per check, DEPTH).
 
-    Every market row of a date lists the same checks, so the header is taken
-    from the date's highest check number; cells are written without quoting
-    and nulls as empty cells.
+    The header names the check numbers that the date has, gaps included;
+    cells are written without quoting and nulls as empty cells.
     """
-    n = pivoted.groupBy("log_date").agg(F.max(F.size("checks")).alias("_n"))
-    p = pivoted.join(n, "log_date")
-    order = (lambda a: F.reverse(a)) if newest_first else (lambda a: a)
-    nums = order(F.sequence(F.lit(1), F.col("_n")))
+    p = pivoted.withColumn("_numbers", check_numbers_of_date(pivoted))
+    nums = F.reverse("_numbers") if newest_first else F.col("_numbers")
     header = F.concat_ws(
         ",",
         F.lit("Market"),

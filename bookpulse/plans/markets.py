@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bookpulse.config import DEFAULT, HealthConfig
 from bookpulse.functions.clock import local_date
-from bookpulse.operators.joins import broadcast_if_small
+from bookpulse.operators.joins import by_day, with_days
 from bookpulse.operators.markets import base_of, currency_sign, is_major, quote_of, spike_threshold
 from bookpulse.operators.snapshots import valid_captures as choose_valid
 from bookpulse.sources import roster as ro
@@ -29,21 +29,20 @@ def rejected_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
 def rosters_at(runs: DataFrame, roster_files: DataFrame, ts_col: str = "check_ts") -> DataFrame:
     """Markets in the roster in effect at each row of ``runs``.
 
-    Version validity intervals (one row per parsed version, a small table)
-    are matched to runs by a range condition behind a size-checked broadcast;
-    the entries then join on the version key. A symbol listed by several
+    Versions are matched to runs by the day, so a run meets only the versions
+    of its day; the entries then join on the version key. A symbol listed by several
     files takes its first entry in roster order (path, roster_pos); ``ord``
     numbers the run's markets in that order from 1.
     """
     versions = ro.roster_versions(roster_files).filter("ok").select("path", "saved_at")
     w = Window.partitionBy("path").orderBy("saved_at")
     versions = versions.withColumn("valid_to", F.lead("saved_at").over(w))
-    v = broadcast_if_small(versions).alias("v")
-    r = runs.select(F.col(ts_col).alias("_ts")).alias("r")
-    matched = r.join(
-        v,
-        (F.col("v.saved_at") <= F.col("r._ts")) & (F.col("v.valid_to").isNull() | (F.col("r._ts") < F.col("v.valid_to"))),
-    ).select("_ts", "path", "saved_at")
+    matched = (
+        with_days(runs.select(F.col(ts_col).alias("_ts")), "_ts")
+        .join(by_day(versions, "saved_at", "valid_to"), "_day")
+        .where((F.col("saved_at") <= F.col("_ts")) & (F.col("valid_to").isNull() | (F.col("_ts") < F.col("valid_to"))))
+        .select("_ts", "path", "saved_at")
+    )
     entries = ro.market_roster(roster_files).select("path", "saved_at", "roster_pos", "symbol", "target_spread")
     j = matched.join(entries, ["path", "saved_at"])
     first = Window.partitionBy("_ts", "symbol").orderBy("path", "roster_pos")
@@ -162,25 +161,26 @@ def capture_quality(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFA
 def skip_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal runs of consecutive configured checks at which a market could not be read.
 
-    The sequence per market holds its configured runs and its successful
-    runs; a skip is a configured run without success. Skips are numbered
-    as islands (row number minus the count of successes so far), so one
-    sort per market serves the whole job.
+    A skip is a configured run without success; only a configured run with
+    success ends a sequence of them. The recovery is the next run at which the
+    market succeeded, configured or not. One sort per market serves it all.
     """
     t = Tables(spark, data_dir)
     configured = rosters_at(t.checks, t.roster_files).select("symbol", "check_ts", F.lit(True).alias("configured"))
     ok = choose_valid(t.captures).filter("ok").select("symbol", "check_ts", F.lit(True).alias("ok"))
     seq = configured.join(ok, ["symbol", "check_ts"], "full").select(
-        "symbol", "check_ts", F.coalesce("ok", F.lit(False)).alias("ok")
+        "symbol", "check_ts", F.coalesce("ok", F.lit(False)).alias("ok"), F.coalesce("configured", F.lit(False)).alias("configured")
     )
     w = Window.partitionBy("symbol").orderBy("check_ts")
-    seq = seq.withColumn("_oks", F.sum(F.col("ok").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    skips = seq.filter(~F.col("ok"))
-    islands = skips.groupBy("symbol", "_oks").agg(
-        F.min("check_ts").alias("first_ts"), F.max("check_ts").alias("last_ts"), F.count("*").alias("skips")
-    )
-    recov = seq.filter("ok").select("symbol", (F.col("_oks") - 1).alias("_oks"), F.col("check_ts").alias("recovered_ts"))
-    return islands.join(recov, ["symbol", "_oks"], "left").select("symbol", "first_ts", "last_ts", "skips", "recovered_ts")
+    ended = F.count_if(F.col("ok") & F.col("configured")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    next_ok = F.min(F.when(F.col("ok"), F.col("check_ts"))).over(w.rowsBetween(1, Window.unboundedFollowing))
+    skips = seq.withColumns({"_ended": ended, "_next_ok": next_ok}).filter(~F.col("ok"))
+    return skips.groupBy("symbol", "_ended").agg(
+        F.min("check_ts").alias("first_ts"),
+        F.max("check_ts").alias("last_ts"),
+        F.count("*").alias("skips"),
+        F.max_by("_next_ok", "check_ts").alias("recovered_ts"),
+    ).drop("_ended")
 
 
 def roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,12 +190,13 @@ def roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     file (malformed versions are skipped); the two versions' first entries
     per symbol are then compared with a full outer join on the version pair.
     """
-    rows = ro.market_roster(Tables(spark, data_dir).roster_files)
+    files = Tables(spark, data_dir).roster_files
+    rows = ro.market_roster(files)
     first = Window.partitionBy("path", "saved_at", "symbol").orderBy("roster_pos")
     entries = rows.withColumn("_n", F.row_number().over(first)).filter("_n = 1").select(
         "path", "saved_at", "symbol", "target_spread"
     )
-    versions = rows.select("path", "saved_at").distinct()
+    versions = ro.roster_versions(files).filter("ok").select("path", "saved_at")  # an empty list is a version too
     w = Window.partitionBy("path").orderBy("saved_at")
     pairs = versions.withColumn("prev_at", F.lag("saved_at").over(w)).filter(F.col("prev_at").isNotNull())
     new = pairs.join(entries, ["path", "saved_at"]).select(
@@ -204,7 +205,6 @@ def roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     old = pairs.join(entries.withColumnRenamed("saved_at", "prev_at"), ["path", "prev_at"]).select(
         "path", "saved_at", "symbol", F.col("target_spread").alias("old_target")
     )
-    j = new.join(old, ["path", "saved_at", "symbol"], "full")
     change = (
         F.when(F.col("_in_old").isNull(), F.lit("added"))
         .when(F.col("_in_new").isNull(), F.lit("removed"))

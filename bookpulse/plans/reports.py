@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookpulse.config import DEFAULT, HealthConfig
-from bookpulse.functions.clock import local_date
+from bookpulse.functions.clock import local_date, utc_text
 from bookpulse.operators.snapshots import snapshots, valid_captures as choose_valid
 from bookpulse.operators.tape import with_tape
 from bookpulse.plans.health import evaluate, health_rows, present
@@ -98,9 +98,7 @@ def market_ranking(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAU
     dates = t.log_files.select("log_date").unionByName(check_numbers(t.checks, cfg).select("log_date"))
     ends = dates.distinct().select(
         "log_date",
-        F.timestamp_micros(
-            F.unix_micros(F.to_timestamp(F.col("log_date"))) + F.lit((86_400 - cfg.offset_seconds) * 1_000_000)
-        ).alias("_end"),
+        F.timestamp_seconds((F.unix_date("log_date") + 1) * F.lit(86_400) - cfg.offset_seconds).alias("_end"),
     )
     places = rosters_at(ends, t.roster_files, "_end").select("_end", "symbol", "path", "roster_pos")
     places = ends.join(places, "_end").drop("_end")
@@ -288,7 +286,7 @@ def warning_digests(h: DataFrame) -> DataFrame:
     )
     head = F.format_string(
         "Health check %s: %d markets checked, %d in warning.",
-        F.date_format("check_ts", "yyyy-MM-dd HH:mm:ss 'UTC'"),
+        utc_text(F.col("check_ts")),
         F.col("checked"),
         F.col("warnings"),
     )
@@ -355,11 +353,11 @@ def spike_digests(h: DataFrame, spikes: DataFrame) -> DataFrame:
     n = F.size(F.array_distinct(F.transform("_s", lambda x: x["symbol"])))
     message = F.when(
         F.size("_s") == 0,
-        F.format_string("Volume check %s: no spike found.", F.date_format("check_ts", "yyyy-MM-dd HH:mm:ss 'UTC'")),
+        F.format_string("Volume check %s: no spike found.", utc_text(F.col("check_ts"))),
     ).otherwise(
         F.concat_ws(
             "\n",
-            F.format_string("Volume check %s:", F.date_format("check_ts", "yyyy-MM-dd HH:mm:ss 'UTC'")),
+            F.format_string("Volume check %s:", utc_text(F.col("check_ts"))),
             F.array_join(lines, "\n"),
             F.format_string("%d markets flagged.", n),
         )
@@ -491,7 +489,7 @@ def write_snapshot_csv(snapshot: DataFrame, path: str) -> None:
     out = snapshot.select(
         *[
             F.when(F.col(c) == float("inf"), F.lit("inf")).otherwise(F.col(c).cast("string")).alias(c)
-            if c in ("imbalance_ratio",)
+            if c in ("imbalance_ratio", "dws")
             else F.col(c)
             for c in SNAPSHOT_COLUMNS
         ]
@@ -510,7 +508,7 @@ def write_snapshot_csv(snapshot: DataFrame, path: str) -> None:
 SNAPSHOT_SCHEMA = (
     "ord int, symbol string, check_ts timestamp, status string, issues string, strikes bigint, "
     "current_spread double, target_spread double, percent_diff double, ask_layers bigint, bid_layers bigint, "
-    "dws double, depth_125_text string, depth_150_text string, imbalance_ratio string, heavier_side string, "
+    "dws string, depth_125_text string, depth_150_text string, imbalance_ratio string, heavier_side string, "
     "stale_ob_count bigint"
 )
 
@@ -524,8 +522,8 @@ def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
-    ratio = F.when(F.col("imbalance_ratio") == "inf", F.lit(float("inf"))).otherwise(F.col("imbalance_ratio").try_cast("double"))
-    return d.withColumn("imbalance_ratio", ratio).select(*SNAPSHOT_COLUMNS)
+    numbers = {c: F.col(c).try_cast("double") for c in ("imbalance_ratio", "dws")}  # reads "inf" as well
+    return d.withColumns(numbers).select(*SNAPSHOT_COLUMNS)
 
 
 def market_health_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

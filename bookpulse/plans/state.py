@@ -8,6 +8,8 @@ streak exactly as if the earlier checks were part of the input.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -99,27 +101,34 @@ def seeds_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def resume(captures: DataFrame, roster_files: DataFrame, state: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
-    """Evaluated and presented health rows of checks after the state's saved_at, continuing its state.
+def resume(
+    captures: DataFrame, roster_files: DataFrame, state: DataFrame, since: datetime | None, cfg: HealthConfig = DEFAULT
+) -> DataFrame:
+    """Evaluated and presented health rows of checks after ``since``, continuing the state saved then.
 
-    ``state`` holds the rows of one state file (see :func:`parse_state_files`).
+    ``state`` holds the rows of one state file (see :func:`parse_state_files`),
+    none if it lists no market. Without ``since`` all checks are processed.
+    As a literal it reaches the capture scan as a pushed filter.
     """
-    # One scalar from the (one row per market) state: as a literal it reaches
-    # the capture scan as a pushed filter, so earlier captures are skipped.
-    since = state.agg(F.max("saved_at")).first()[0]
     c = captures if since is None else captures.filter(F.col("check_ts") > F.lit(since))
     return present(evaluate(snapshots(c, cfg), roster_files, cfg, seeds=seeds_from_state(state)))
 
 
-def health_check_resumed(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) -> DataFrame:
-    """Health checks after the latest saved state file, continuing its streaks, stale counts and prices."""
+def health_check_resumed(
+    spark: SparkSession, data_dir: str, state_path: str | None = None, cfg: HealthConfig = DEFAULT
+) -> DataFrame:
+    """Health checks after a saved state, continuing its streaks, stale counts and prices.
+
+    The state is the latest of the saved files, or of those at ``state_path``.
+    """
     t = Tables(spark, data_dir)
-    states = parse_state_files(state_files_or_empty(t))
-    latest = states.groupBy().agg(F.max_by("path", "saved_at").alias("_p"), F.max("saved_at").alias("_s"))
-    state = states.join(F.broadcast(latest), (F.col("path") == F.col("_p")) & (F.col("saved_at") == F.col("_s"))).drop(
-        "_p", "_s"
-    )
-    r = resume(t.captures, t.roster_files, state, cfg)
+    files = state_files_or_empty(t)
+    if state_path is not None:
+        files = files.where(F.col("path") == state_path)
+    latest = files.select("path", "saved_at").orderBy(F.desc("saved_at"), F.desc("path")).first()
+    if latest is not None:
+        files = files.where((F.col("path") == latest["path"]) & (F.col("saved_at") == latest["saved_at"]))
+    r = resume(t.captures, t.roster_files, parse_state_files(files), latest and latest["saved_at"], cfg)
     return r.select(
         "symbol", "check_ts", "status", "issues", "strikes", "streak_start", "stale_ob_count",
         F.col("change_pct").alias("price_move_pct"),
@@ -181,7 +190,8 @@ def run_resumed_job(
     """
     t = Tables(spark, data_dir)
     stored = read_state_file(spark, state_path, saved_at)
-    rows = resume(t.captures, t.roster_files, stored, cfg)
+    since = spark.sql("SELECT CAST(:at AS TIMESTAMP) AS at", {"at": saved_at}).first()["at"]
+    rows = resume(t.captures, t.roster_files, stored, since, cfg)
     rows.select("symbol", "check_ts", "status", "issues", "strikes", "streak_start", "stale_ob_count", "change_pct").write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/health")

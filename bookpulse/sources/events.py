@@ -16,8 +16,8 @@ from bookpulse.functions.clock import local_text_to_utc
 # One record: quoted fields (which may hold line breaks and doubled quotes)
 # or runs of other characters up to the line end.
 _RECORD = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)++)'
-# One field of a record, with the comma that precedes it (none for the first).
-_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
+# One field of a record, with the comma that precedes it; the first is given one.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 EVENT_FIELDS = ["timestamp", "symbol", "event_type", "spread", "diff", "status", "notes"]
 
 
@@ -31,7 +31,7 @@ def parse_event_files(event_files: DataFrame, cfg: HealthConfig = DEFAULT) -> Da
     records = F.regexp_extract_all(F.col("body"), F.lit(_RECORD), 1)
     f = event_files.select("path", records.alias("_recs"))
     r = f.select("path", F.posexplode("_recs").alias("_i", "_rec")).filter(F.col("_i") > 0)
-    fields = F.transform(F.regexp_extract_all(F.col("_rec"), F.lit(_FIELD), 1), _unquote)
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "_rec"), F.lit(_FIELD), 1), _unquote)
     r = r.select("path", F.col("_i").cast("int").alias("row_no"), fields.alias("_f"))
 
     def field(name: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookpulse.config import DEFAULT, HealthConfig
+from bookpulse.functions.clock import local_date, local_time_text
 
 STATE_SCHEMA = (
     "map<string, struct<consecutive: bigint, last_alert: string, start_time: string, "
@@ -55,8 +56,9 @@ def local_iso_text(ts: Column, cfg: HealthConfig = DEFAULT) -> Column:
     sign = "+" if cfg.offset_seconds >= 0 else "-"
     a = abs(cfg.offset_seconds)
     offset = f"{sign}{a // 3600:02d}:{(a % 3600) // 60:02d}"
-    local = F.timestamp_micros(F.unix_micros(ts) + F.lit(cfg.offset_seconds * 1_000_000))
-    return F.concat(F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit(offset))
+    micros = F.lpad(F.pmod(F.unix_micros(ts), F.lit(1_000_000)).cast("string"), 6, "0")
+    day, time = local_date(ts, cfg.offset_seconds).cast("string"), local_time_text(ts, cfg.offset_seconds)
+    return F.concat(day, F.lit("T"), time, F.lit("."), micros, F.lit(offset))
 
 
 def state_document(state: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:

@@ -50,5 +50,5 @@ def stream_source_path(path: str) -> str:
     """
     if os.path.isdir(path) or any(ch in path for ch in "*?[{"):
         return path
-    folder, name = os.path.split(path)
+    folder, name = os.path.split(path.rstrip("/"))
     return os.path.join(folder, f"[{name[0]}]{name[1:]}")

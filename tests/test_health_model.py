@@ -113,7 +113,7 @@ def test_health_check_history(spark, case):
         [
             "captured_at", "monitor_only", "status", "issues", "actionable", "strikes", "current_spread",
             "target_spread", "percent_diff", "ask_layers", "bid_layers", "dws", "dws_poor", "depth_125",
-            "depth_150", "depth_125_text", "depth_150_text", "imbalance_ratio", "heavier_side", "stale_ob_count",
+            "depth_150", "imbalance_ratio", "heavier_side", "stale_ob_count",
         ],
     )
 

@@ -69,7 +69,7 @@ def test_resume_from_exported_state_equals_whole_history(spark, data_root, scrat
     state.write_state_file(exported, path)
     saved = state.read_state_file(spark, path, cut.isoformat(sep=" "))
     assert saved.count() == exported.count()
-    resumed = state.resume(t.captures, t.roster_files, saved)
+    resumed = state.resume(t.captures, t.roster_files, saved, cut)
     fields = ["status", "issues", "strikes", "streak_start", "stale_ob_count", "change_pct"]
     got = {(r.symbol, r.check_ts): r.asDict() for r in resumed.select("symbol", "check_ts", *fields).collect()}
     full = evaluate(snapshots(t.captures), t.roster_files).filter(F.col("check_ts") > F.lit(cut))
