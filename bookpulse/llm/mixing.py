@@ -83,32 +83,33 @@ def schedule(weights: DataFrame, cycle_slots: int = CYCLE_SLOTS) -> DataFrame:
 
 
 def numbered(docs: DataFrame, run_rows: int = RUN_ROWS) -> DataFrame:
-    """Number each source's documents from 0 in a shuffled order (column ``number``).
+    """Number each source's documents from 0 in a shuffled order: source, row, number.
+
+    ``docs`` has the columns doc_id, source and row, which holds the rest.
 
     The order is that of a hash of ``doc_id``. Hashes are cut into ranges
     that hold few rows each, however large the source: rows are numbered
     within a range, from where the counts of earlier ranges end.
     """
     runs = max(1, docs.count() // run_rows)
-    dealt = docs.withColumn("mix_hash", F.xxhash64("doc_id")).withColumn(
-        "mix_run", F.floor((F.shiftrightunsigned("mix_hash", 32) * runs) / F.lit(1 << 32)).cast("long")
+    dealt = docs.withColumn("hash", F.xxhash64("doc_id")).withColumn(
+        "run", F.floor((F.shiftrightunsigned("hash", 32) * runs) / F.lit(1 << 32)).cast("long")
     )
-    earlier = Window.partitionBy("source").orderBy("mix_run").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        dealt.groupBy("source", "mix_run")
+        dealt.groupBy("source", "run")
         .count()
         .select(
             F.col("source").alias("of_source"),
-            F.col("mix_run").alias("of_run"),
+            F.col("run").alias("of_run"),
             F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"),
         )
     )
-    in_run = Window.partitionBy("source", "mix_run").orderBy("mix_hash", "doc_id")
+    in_run = F.row_number().over(Window.partitionBy("source", "run").orderBy("hash", "doc_id"))
     return (
-        dealt.withColumn("number", F.row_number().over(in_run) - 1)
-        .join(starts, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("mix_run") == F.col("of_run")))
-        .withColumn("number", F.col("number") + F.col("start"))
-        .drop("mix_hash", "mix_run", "of_source", "of_run", "start")
+        dealt.withColumn("in_run", in_run)
+        .join(starts, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("run") == F.col("of_run")))
+        .select("source", "row", (F.col("start") + F.col("in_run") - 1).alias("number"))
     )
 
 
@@ -129,19 +130,18 @@ def mix(docs: DataFrame, weights: DataFrame, block_rows: int = BLOCK_ROWS) -> Da
     if weights.count() > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
     cycle = F.broadcast(schedule(weights).withColumnRenamed("source", "scheduled_source"))
-    block = F.floor(F.col("number") / block_rows)
+    whole_rows = docs.drop("block", "slot", "position").select("doc_id", "source", F.struct("*").alias("row"))
     share = F.size("slots")
     in_cycle = F.get("slots", F.pmod("block", share).cast("int"))
     slot = F.when(F.col("slots").isNull(), F.raise_error(F.lit("a source has no weight"))).otherwise(
         F.floor(F.col("block") / share) * F.col("cycle") + in_cycle
     )
     return (
-        numbered(docs.drop("block", "slot", "position", "number"))
-        .withColumn("block", block)
+        numbered(whole_rows)
+        .withColumn("block", F.floor(F.col("number") / block_rows))
         .join(cycle, F.col("source").eqNullSafe(F.col("scheduled_source")), "left")
         .withColumn("slot", slot)
-        .withColumn("position", F.col("slot") * block_rows + F.col("number") % block_rows)
-        .drop("number", "scheduled_source", "slots", "cycle")
+        .select("row.*", "block", "slot", (F.col("slot") * block_rows + F.col("number") % block_rows).alias("position"))
     )
 
 

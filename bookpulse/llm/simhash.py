@@ -121,4 +121,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """
     groups = near_duplicates(docs, shingle_words, max_bits)
     dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
