@@ -21,16 +21,46 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookpulse.llm.chunks import ChunkEncoder, in_slices
+from bookpulse.llm.chunks import ChunkEncoder, in_parts
 from bookpulse.llm.staging import text_or_empty
 
 #: Split pattern that belongs to the vocabulary: contractions, letters, digits, other signs, white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: A step merges the pair of minimum rank, from the left, wherever it stands in the word: tokens that
-#: it forms can't take part in a pair of lower rank. In a run of overlapping pairs each second is merged.
-#: ``left_over`` marks a word without pairs; it takes no further step.
+#: Bytes from which a word counts as long, and words or pieces of text that a worker remembers.
+LONG_WORD, KNOWN_WORDS = 64, 400_000
+
+#: A step merges the leftmost pair of minimum rank of every word. ``left_over`` marks the tokens of a
+#: word without pairs, which takes no further step.
 MERGE_WORDS = """
+WITH RECURSIVE parts AS (
+    SELECT word, pos, 1 AS size, token, false AS left_over FROM bytes
+    UNION ALL
+    SELECT word, pos,
+        CASE WHEN pos = first_pos THEN size + second_size ELSE size END,
+        CASE WHEN pos = first_pos THEN merged ELSE token END,
+        merged IS NULL
+    FROM parts LEFT JOIN (
+        SELECT word, min(merged) AS merged, arg_min(first_pos, rank) AS first_pos,
+            arg_min(second_pos, rank) AS second_pos, arg_min(second_size, rank) AS second_size
+        FROM (
+            SELECT a.word, a.pos AS first_pos, b.pos AS second_pos, b.size AS second_size, merged,
+                merged::BIGINT << 32 | a.pos AS rank
+            FROM parts a
+            JOIN parts b ON b.word = a.word AND b.pos = a.pos + a.size
+            JOIN merges ON first = a.token AND second = b.token
+            WHERE NOT a.left_over AND NOT b.left_over
+        ) GROUP BY word
+    ) USING (word)
+    WHERE NOT left_over AND pos IS DISTINCT FROM second_pos
+)
+SELECT word, token FROM parts WHERE left_over ORDER BY word, pos
+"""
+
+#: The same for long words, which would take as many steps as they have bytes. Here a step merges the
+#: pair wherever it stands in the word, and in a run of overlapping pairs each second. That comes to the
+#: same: tokens that a merge forms can't take part in a pair of lower rank.
+MERGE_LONG_WORDS = """
 WITH RECURSIVE parts AS (
     SELECT word, pos, token, false AS left_over FROM bytes
     UNION ALL
@@ -79,104 +109,136 @@ class Vocabulary:
         return {base64.b64decode(token): int(rank) for token, rank in map(str.split, self.definition.splitlines())}
 
 
-class Codec:
-    """A DuckDB session of a Python worker with the merge table and the vocabulary."""
+class Session:
+    """A DuckDB session for one task at a time, with tables made of columns."""
+
+    def __init__(self) -> None:
+        self._session = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+
+    def create(self, name: str, columns: dict) -> None:
+        self._session.register("given", pa.table(columns))
+        self._session.execute(f"CREATE TABLE {name} AS FROM given")
+        self._session.unregister("given")
+
+    def query(self, sql: str, name: str, columns: dict) -> pa.Table:
+        """Result of a query over a table that exists only for it."""
+        self._session.register(name, pa.table(columns))
+        found = self._session.sql(sql).to_arrow_table()
+        self._session.unregister(name)
+        return found
+
+
+class Encoder:
+    """Encodes texts, and remembers the words that it has met."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._ranks = ranks = vocabulary.ranks()
         self._of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._split = regex.compile(PATTERN).findall
-        self._session = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
+        self._words: dict[str, bytes] = {}
         merges = [
             (first, second, rank)
             for token, rank in ranks.items()
             for at in range(1, len(token))
             if (first := ranks.get(token[:at])) is not None and (second := ranks.get(token[at:])) is not None
         ]
-        self._create("merges", dict(zip(("first", "second", "merged"), np.array(merges, np.int32).T)))
-        self._create("vocabulary", {"token": list(ranks.values()), "hex": [token.hex() for token in ranks]})
-        self.encode = ChunkEncoder(self._encode_chunks)
-
-    def _create(self, name: str, columns: dict) -> None:
-        self._session.register("given", pa.table(columns))
-        self._session.execute(f"CREATE TABLE {name} AS FROM given")
-        self._session.unregister("given")
-
-    def _query(self, sql: str, name: str, columns: dict) -> pa.Table:
-        self._session.register(name, pa.table(columns))
-        found = self._session.sql(sql).to_arrow_table()
-        self._session.unregister(name)
-        return found
+        self._session = Session()
+        self._session.create("merges", dict(zip(("first", "second", "merged"), np.array(merges, np.int32).T)))
+        self.encode = ChunkEncoder(self._encode_chunks, KNOWN_WORDS)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         cut = [self._split(chunk) for chunk in chunks]
-        words = {word: word.encode() for chunk in cut for word in chunk}
-        known = {
-            word: self._ranks[text].to_bytes(4, "little") for word, text in words.items() if text in self._ranks
-        }
-        rest = [word for word in words if word not in known]
-        known.update(zip(rest, self._merge([words[word] for word in rest])))
-        return [b"".join([known[word] for word in chunk]) for chunk in cut]
-
-    def _merge(self, words: list[bytes]) -> list[bytes]:
-        if not words:
-            return []
-        sizes = [len(word) for word in words]
+        if len(self._words) > KNOWN_WORDS:
+            self._words = {}
+        known = self._words
+        new = list({word for words in cut for word in words if word not in known})
+        texts = [word.encode() for word in new]
+        long = [len(text) > LONG_WORD for text in texts]
+        for sql, are_long in ((MERGE_WORDS, False), (MERGE_LONG_WORDS, True)):
+            chosen = [at for at, is_long in enumerate(long) if is_long == are_long]
+            known.update(zip([new[at] for at in chosen], self._merge(sql, [texts[at] for at in chosen])))
+        return [b"".join([known[word] for word in words]) for words in cut]
+
+    def _merge(self, sql: str, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word; one that is a token itself isn't taken apart."""
+        whole = [self._ranks.get(word) for word in words]
+        rest = [word for word, token in zip(words, whole) if token is None]
+        sizes = [len(word) for word in rest]
         parts = {
-            "word": np.repeat(np.arange(len(words), dtype=np.int32), sizes),
+            "word": np.repeat(np.arange(len(rest), dtype=np.int32), sizes),
             "pos": np.arange(sum(sizes), dtype=np.int32),
-            "token": self._of_byte[np.frombuffer(b"".join(words), np.uint8)],
+            "token": self._of_byte[np.frombuffer(b"".join(rest), np.uint8)],
         }
-        merged = self._query(MERGE_WORDS, "bytes", parts)
+        if not rest:
+            return [token.to_bytes(4, "little") for token in whole]
+        merged = self._session.query(sql, "bytes", parts)
         ids = merged["token"].to_numpy().astype("<u4").tobytes()
-        ends = 4 * np.cumsum(np.bincount(merged["word"].to_numpy(), minlength=len(words)))
-        return [ids[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        ends = 4 * np.cumsum(np.bincount(merged["word"].to_numpy(), minlength=len(rest)))
+        found = (ids[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist()))
+        return [next(found) if token is None else token.to_bytes(4, "little") for token in whole]
+
+
+class Decoder:
+    """Turns token ids back into bytes."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        ranks = vocabulary.ranks()
+        self._session = Session()
+        self._session.create("vocabulary", {"token": list(ranks.values()), "hex": [token.hex() for token in ranks]})
 
     def decode(self, texts: list[bytes]) -> list[bytes]:
         """Texts of lists of token ids, given and returned as bytes."""
         ids = np.frombuffer(b"".join(texts), "<u4")
         docs = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) // 4 for text in texts])
         tokens = {"doc": docs, "pos": np.arange(len(ids), dtype=np.int32), "token": ids.astype(np.int32)}
-        found = iter(self._query(DECODE, "tokens", tokens)["decoded"].to_pylist())
+        found = iter(self._session.query(DECODE, "tokens", tokens)["decoded"].to_pylist())
         return [next(found) if text else b"" for text in texts]
 
 
 @lru_cache(maxsize=1)
-def codec(vocabulary: Vocabulary) -> Codec:
-    """The Python worker's own codec, which stays for later tasks."""
-    return Codec(vocabulary)
+def encoder(vocabulary: Vocabulary) -> Encoder:
+    """The Python worker's own encoder, which stays for later tasks."""
+    return Encoder(vocabulary)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+@lru_cache(maxsize=1)
+def decoder(vocabulary: Vocabulary) -> Decoder:
+    """The Python worker's own decoder, which stays for later tasks."""
+    return Decoder(vocabulary)
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = False) -> DataFrame:
     """Token ids of every document: doc_id, token_ids.
 
     The ids are little-endian unsigned 32-bit integers, end to end, without
     special tokens. Null and empty texts have none. Repeated rows and null
-    ids of documents pass through; other columns are not read.
+    ids of documents pass through; other columns are not read. With
+    ``decode_again``, ``decoded`` has what the ids decode to, found in the
+    same pass.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc_ids = batch.column(0)
-            for texts in in_slices(batch.column(1).to_pylist()):
-                found = pa.array(codec(shared.value).encode(texts), pa.binary())
-                yield pa.RecordBatch.from_arrays([doc_ids[: len(texts)], found], names=["doc_id", "token_ids"])
-                doc_ids = doc_ids[len(texts) :]
+        for batch in in_parts(batches):
+            tokens = encoder(shared.value).encode(batch.column(1).to_pylist())
+            columns = {"doc_id": batch.column(0), "token_ids": pa.array(tokens, pa.binary())}
+            if decode_again:
+                columns["decoded"] = pa.array(decoder(shared.value).decode(tokens), pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(run, "doc_id long, token_ids binary")
+    schema = "doc_id long, token_ids binary" + ", decoded binary" * decode_again
+    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(run, schema)
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Texts, as UTF-8 bytes, of token ids as ``encode`` returns them: doc_id, token_ids, decoded."""
+    """Texts, as UTF-8 bytes, of token ids as ``encode`` returns them: doc_id, decoded."""
     shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc_ids, ids = batch.columns
-            for part in in_slices(ids.to_pylist()):
-                columns = [doc_ids[: len(part)], ids[: len(part)], pa.array(codec(shared.value).decode(part), pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "token_ids", "decoded"])
-                doc_ids, ids = doc_ids[len(part) :], ids[len(part) :]
-
-    return tokens.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, token_ids binary, decoded binary")
+        for batch in in_parts(batches):
+            texts = decoder(shared.value).decode(batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "decoded": pa.array(texts, pa.binary())})
+
+    return tokens.select("doc_id", F.coalesce("token_ids", F.lit(b"")).alias("token_ids")).mapInArrow(
+        run, "doc_id long, decoded binary"
+    )

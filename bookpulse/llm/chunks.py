@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+
 #: White space, a space, then more white space or the end: all one token.
 INSIDE_RUN = re.compile(r"\s (?:\s|\Z)")
 
@@ -50,15 +52,13 @@ class ChunkEncoder:
         self._known.update(zip(new, self._encode([" " + piece for piece in new])))
 
 
-def in_slices(texts: list[str], characters: int = 2_000_000) -> Iterator[list[str]]:
-    """The texts in order, in lists of about so many characters, one text at least."""
-    part: list[str] = []
-    size = 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= characters:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def in_parts(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in order, in batches of about so many bytes, one row at least.
+
+    Spark fills batches by rows, so those of long texts are large; what a task
+    makes of a text should not exist for all of them at once.
+    """
+    for batch in batches:
+        rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

@@ -56,7 +56,7 @@ def byte_pair_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Encode each document to byte-level BPE tokens, decode them again, and give digests of both."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = bpe.Vocabulary.read(f"{folder}/byte_bpe_50k.tiktoken")
-    return bpe.decode(bpe.encode(documents(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.encode(documents(spark, data_dir), vocabulary, decode_again=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookpulse.llm.chunks import in_slices
+from bookpulse.llm.chunks import in_parts
 from bookpulse.llm.staging import Staging, text_or_empty
 
 #: Period and positions: every difference modulo the period is one between two of the positions.
@@ -95,13 +95,11 @@ def _hashed(texts: DataFrame, choose: Callable[..., tuple[np.ndarray, np.ndarray
     """Runs that ``choose`` takes from each document, given its word hashes and its marks, if any."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(batch.column(0).to_pylist(), *batch.columns[2:])
-            for part in in_slices(batch.column(1).to_pylist()):
-                found = []
-                for text, (doc_id, *marks) in zip(part, rows):
-                    found.append((doc_id, *choose(word_hashes(text), *(mark.values.to_numpy() for mark in marks))))
-                yield _runs(found)
+        for batch in in_parts(batches):
+            found = []
+            for doc_id, text, *marks in zip(*(column.to_pylist() for column in batch.columns[:2]), *batch.columns[2:]):
+                found.append((doc_id, *choose(word_hashes(text), *(mark.values.to_numpy() for mark in marks))))
+            yield _runs(found)
 
     return texts.mapInArrow(run, RUNS)
 

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bookpulse.llm.chunks import ChunkEncoder, in_slices
+from bookpulse.llm.chunks import ChunkEncoder, in_parts
 from bookpulse.llm.staging import Staging, text_or_empty
 
 SEQUENCE_LENGTH = 1024
@@ -179,11 +179,10 @@ def write_token_files(docs: DataFrame, tokenizer: Tokenizer, length: int = SEQUE
         files.create_dir(os.path.dirname(inside), recursive=True)
         with files.open_output_stream(inside) as sink:
             writer = SequenceWriter(sink, ids, length)
-            for batch in batches:
-                doc_ids = iter(batch.column(0).to_pylist())
-                for texts in in_slices(batch.column(1).to_pylist()):
-                    for tokens in encode(texts):
-                        writer.add(next(doc_ids), np.frombuffer(tokens + end, "<u4"))
+            for batch in in_parts(batches):
+                doc_ids, texts = (column.to_pylist() for column in batch.columns)
+                for doc_id, tokens in zip(doc_ids, encode(texts)):
+                    writer.add(doc_id, np.frombuffer(tokens + end, "<u4"))
             writer.close()
         yield pa.RecordBatch.from_pylist(
             [{"shard": shard, "path": path, "n_docs": writer.n_docs, "n_tokens": writer.n_tokens}],
