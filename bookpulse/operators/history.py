@@ -30,8 +30,8 @@ def top_struct() -> F.Column:
     return F.when(~any_null, F.struct(*cols))
 
 
-def with_history(df: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
-    """Add price moves, stale counts and strike streaks per market.
+def with_history(df: DataFrame, cfg: HealthConfig = DEFAULT, market: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """Add price moves, stale counts and strike streaks per market (rows equal in the ``market`` columns).
 
     Input: one row per successful (symbol, check_ts) with ``captured_at``,
     ``display_price``, top-of-book fields and ``bad`` (a strike-adding rule
@@ -56,7 +56,7 @@ def with_history(df: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
     )
     if "_streak_from" in given:  # a stored streak may have no start time
         df = df.withColumn("_streak_from", F.when(~F.col("_seed") | F.col("_stored_start").isNotNull(), F.col("_streak_from"))).drop("_stored_start")
-    w = Window.partitionBy("symbol").orderBy("check_ts")
+    w = Window.partitionBy(*market).orderBy("check_ts")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = df.withColumns({"_rn": F.row_number().over(w).cast("long"), "_top": top_struct()})
 

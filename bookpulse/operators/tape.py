@@ -17,6 +17,7 @@ from bookpulse.config import DEFAULT, HealthConfig
 from bookpulse.functions.arrays import built_once, let
 from bookpulse.functions.clock import local_day_start_utc, local_seconds_of_day
 from bookpulse.functions.numbers import round_to_decimal
+from bookpulse.operators.markets import currency_sign, spike_threshold
 from bookpulse.sources.captures import parse_tape
 
 KEY = ["symbol", "check_ts"]
@@ -27,6 +28,43 @@ def with_tape(df: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
 
     Expects ``tape_text`` and ``captured_at``; rows without a tape are dropped.
     """
+    return _parsed(df.filter(F.col("tape_text").isNotNull()), cfg)
+
+
+def with_spiked_hours(df: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
+    """Replace ``tape_text`` by ``spiked``: today's hours whose traded value reaches the market's threshold.
+
+    An array of hour, trade_count, total_value and currency, empty where
+    there is no tape. It is made inside the row, so the tape goes no further.
+    """
+    trades = F.slice("tape", 1, "kept_n")
+
+    def hour_of(trade: Column) -> Column:
+        return (trade["secs"] / 3600).cast("int")
+
+    def total(hour: Column) -> Column:
+        own = F.filter(trades, lambda trade: hour_of(trade) == hour)
+        value = F.aggregate(
+            own,
+            F.lit(0).cast("decimal(38,2)"),
+            lambda sum_, trade: (sum_ + trade_value(trade["price"], trade["amount"])).cast("decimal(38,2)"),
+        )
+        return F.struct(
+            hour.alias("hour"),
+            F.size(own).cast("long").alias("trade_count"),
+            value.alias("total_value"),
+            currency_sign(F.col("symbol")).alias("currency"),
+        )
+
+    hours = F.transform(F.array_sort(F.array_distinct(F.transform(trades, hour_of))), total)
+    spiked = F.filter(hours, lambda hour: hour["total_value"] >= spike_threshold(F.col("symbol")))
+    none = F.array().cast("array<struct<hour:int,trade_count:bigint,total_value:decimal(38,2),currency:string>>")
+    return _parsed(df, cfg).withColumn("spiked", F.coalesce(spiked, none)).drop(
+        "tape_text", "tape", "ahead", "kept_n", "cut", "lines"
+    )
+
+
+def _parsed(d: DataFrame, cfg: HealthConfig) -> DataFrame:
     now_secs = local_seconds_of_day(F.col("captured_at"), cfg.offset_seconds)
 
     def cut_point(rows: Column) -> Column:
@@ -41,7 +79,6 @@ def with_tape(df: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
             (~ahead & (first_later > 0)).alias("cut"),
         )
 
-    d = df.filter(F.col("tape_text").isNotNull())
     d = d.withColumn("_t", built_once(("tape", cfg), lambda: let(parse_tape(F.col("tape_text"), cfg.tape_book_grammar), cut_point)))
     return d.select(
         "*",
@@ -65,6 +102,7 @@ def tape_rows(df: DataFrame, todays_only: bool, cfg: HealthConfig = DEFAULT) ->
     day0 = local_day_start_utc(F.col("captured_at"), cfg.offset_seconds)
     return e.select(
         *KEY,
+        "captured_at",
         F.col("r.line_no").alias("line_no"),
         F.timestamp_micros(F.unix_micros(day0) + F.col("r.secs").cast("long") * 1_000_000).alias("ts"),
         F.col("r.price").alias("price"),

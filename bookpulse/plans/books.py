@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse.config import DEFAULT, HealthConfig
@@ -113,6 +113,44 @@ def flagged(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) ->
     return with_rule_flags(measured(spark, data_dir, cfg).withColumn("confirmed", F.lit(False)), cfg)
 
 
+def execution_cost(spark: SparkSession, data_dir: str, sizes: tuple[float, ...] = (1000.0, 5000.0, 50000.0)) -> DataFrame:
+    """What buying or selling each of the given values at once would cost on every successful book.
+
+    Levels are taken from the best price on, the last one in part.
+    """
+    asks, bids = ranked_sides(F.col("levels"))
+
+    def offers(levels: Column) -> Column:
+        return F.filter(levels, lambda level: (level["price"] > 0) & (level["amount"] > 0))
+
+    sides = F.array(
+        F.struct(F.lit("buy").alias("order_side"), offers(asks).alias("offers")),
+        F.struct(F.lit("sell").alias("order_side"), offers(bids).alias("offers")),
+    )
+    orders = measured(spark, data_dir, extra=("levels",)).select(*KEY, "mid", F.inline(sides)).select(
+        "*", F.explode(F.array(*(F.lit(float(size)) for size in sizes))).alias("size")
+    )
+
+    def take(done: Column, level: Column) -> Column:
+        value = F.least(F.col("size") - done["value"], level["price"] * level["amount"])
+        return F.struct((done["value"] + value).alias("value"), (done["base"] + value / level["price"]).alias("base"))
+
+    nothing = F.struct(F.lit(0.0).alias("value"), F.lit(0.0).alias("base"))
+    offered = F.aggregate("offers", F.lit(0.0), lambda total, level: total + level["price"] * level["amount"])
+    filled = orders.withColumns({"done": F.aggregate("offers", nothing, take), "complete": offered >= F.col("size")})
+    filled = filled.withColumn("filled", F.when(F.col("complete"), F.col("size")).otherwise(F.col("done.value")))
+    worse = F.when(F.col("order_side") == "buy", F.col("avg_price") - F.col("mid")).otherwise(F.col("mid") - F.col("avg_price"))
+    return filled.withColumn("avg_price", F.try_divide("filled", "done.base")).select(
+        *KEY,
+        "order_side",
+        "size",
+        "filled",
+        "complete",
+        "avg_price",
+        F.round(F.try_divide(worse, F.col("mid")) * 100, 8).alias("slippage_pct"),
+    )
+
+
 def crossed_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books whose best bid is at or above the best ask (A1)."""
     return flagged(spark, data_dir).filter("crossed").select(*KEY, "best_bid", "best_ask")

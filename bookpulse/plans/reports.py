@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from bookpulse.config import DEFAULT, HealthConfig
 from bookpulse.functions.clock import local_date, utc_text
 from bookpulse.operators.snapshots import snapshots, valid_captures as choose_valid
-from bookpulse.operators.tape import with_tape
+from bookpulse.operators.tape import with_spiked_hours
 from bookpulse.plans.health import evaluate, health_rows, present
 from bookpulse.operators.logs import check_numbers
 from bookpulse.plans.logs import history, issue_rows_of, with_worst
 from bookpulse.plans.markets import rosters_at
-from bookpulse.plans.trades import tape_spikes
 from bookpulse.sources.tables import Tables
 
 KEY = ["symbol", "check_ts"]
@@ -143,16 +142,10 @@ def health(t: Tables, cfg: HealthConfig = DEFAULT) -> DataFrame:
     return health_rows(t.captures, t.roster_files, cfg)
 
 
-def health_and_spikes(t: Tables, cfg: HealthConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
-    """Health rows and tape spikes from one measured-snapshot frame.
-
-    Both read the same chosen attempts, so the plan holds one parse and one
-    shuffle of the captures, reused by both branches.
-    """
-    snaps = snapshots(t.captures, cfg, extra=("tape_text",))
-    rows = present(evaluate(snaps.drop("tape_text"), t.roster_files, cfg))
-    spikes = tape_spikes(with_tape(snaps.select(*KEY, "captured_at", "tape_text"), cfg), cfg)
-    return rows, spikes
+def health_and_spikes(t: Tables, cfg: HealthConfig = DEFAULT) -> DataFrame:
+    """Health rows with the hours that spiked on their tapes (``spiked``), from one parse of the captures."""
+    snaps = with_spiked_hours(snapshots(t.captures, cfg, extra=("tape_text",)), cfg)
+    return present(evaluate(snaps, t.roster_files, cfg))
 
 
 def depth_daily_stats(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) -> DataFrame:
@@ -187,27 +180,23 @@ def spread_quantiles_approx(spark: SparkSession, data_dir: str, cfg: HealthConfi
 def run_summary(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Per run: configured and checked markets, warnings, skips, duration and spiking markets."""
     t = Tables(spark, data_dir)
-    rows, tape = health_and_spikes(t, cfg)
-    h = rows.select(*KEY, F.lit(True).alias("_ok"), (F.col("status") == "Warning").alias("_warn"))
+    h = health_and_spikes(t, cfg).select(
+        *KEY, F.lit(True).alias("_ok"), (F.col("status") == "Warning").alias("_warn"), (F.size("spiked") > 0).alias("_spiked")
+    )
     listed = rosters_at(t.checks, t.roster_files).select(*KEY, F.lit(True).alias("_listed"))
+    flags = ["_ok", "_warn", "_spiked", "_listed"]
     per_market = (
-        h.withColumn("_listed", F.lit(None).cast("boolean"))
-        .unionByName(listed.withColumn("_ok", F.lit(None).cast("boolean")).withColumn("_warn", F.lit(None).cast("boolean")))
-        .groupBy(*KEY)
-        .agg(F.max("_ok").alias("_ok"), F.max("_warn").alias("_warn"), F.max("_listed").alias("_listed"))
+        h.unionByName(listed, allowMissingColumns=True).groupBy(*KEY).agg(*(F.max(flag).alias(flag) for flag in flags))
     )
     counts = per_market.groupBy("check_ts").agg(
         F.count_if(F.col("_listed")).alias("configured"),
         F.count_if(F.col("_listed") & F.col("_ok").isNull()).alias("skipped"),
         F.count_if(F.col("_ok")).alias("checked"),
         F.count_if(F.col("_warn")).alias("warnings"),
-    )
-    spikes = (
-        tape.groupBy("check_ts")
-        .agg(F.countDistinct("symbol").alias("spike_markets"))
+        F.count_if(F.col("_spiked")).alias("spike_markets"),
     )
     zero = F.lit(0).cast("long")
-    out = t.checks.join(counts, "check_ts", "left").join(spikes, "check_ts", "left")
+    out = t.checks.join(counts, "check_ts", "left")
     return out.select(
         "check_ts",
         "started_at",
@@ -313,23 +302,23 @@ def warning_digest(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAU
     return warning_digests(health(Tables(spark, data_dir), cfg))
 
 
-def spike_digests(h: DataFrame, spikes: DataFrame) -> DataFrame:
-    """One message per run with results, listing tape spikes by market in roster order, or an all-clear."""
-    order = h.select(*KEY, _roster_key().alias("k"))
-    s = spikes.join(order, KEY).select(
-        "check_ts",
-        F.struct(
-            F.col("k"),
-            F.col("hour"),
-            F.col("symbol"),
-            F.col("trade_count"),
-            F.col("total_value"),
-            F.col("currency"),
-        ).alias("s"),
-    )
-    per_run = s.groupBy("check_ts").agg(F.array_sort(F.collect_list("s")).alias("_s"))
-    runs = h.select("check_ts").distinct()
-    j = runs.join(per_run, "check_ts", "left").withColumn("_s", F.coalesce("_s", F.array()))
+def spike_digests(h: DataFrame) -> DataFrame:
+    """One message per run with results, listing tape spikes by market in roster order, or an all-clear.
+
+    ``h`` holds health rows with their ``spiked`` hours.
+    """
+    spike = F.transform(
+        "spiked",
+        lambda x: F.struct(
+            _roster_key().alias("k"),
+            x["hour"].alias("hour"),
+            F.col("symbol").alias("symbol"),
+            x["trade_count"].alias("trade_count"),
+            x["total_value"].alias("total_value"),
+            x["currency"].alias("currency"),
+        ),
+    )
+    j = h.groupBy("check_ts").agg(F.array_sort(F.flatten(F.collect_list(spike))).alias("_s"))
     spikes_col = F.transform(
         "_s",
         lambda x: F.struct(
@@ -367,7 +356,7 @@ def spike_digests(h: DataFrame, spikes: DataFrame) -> DataFrame:
 
 def spike_digest(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """One message per run with results, listing spiked tape hours by market, or an all-clear."""
-    return spike_digests(*health_and_spikes(Tables(spark, data_dir), cfg))
+    return spike_digests(health_and_spikes(Tables(spark, data_dir), cfg))
 
 
 SNAPSHOT_COLUMNS = [
@@ -392,11 +381,16 @@ SNAPSHOT_COLUMNS = [
 
 
 def snapshot_of(h: DataFrame) -> DataFrame:
-    """Health rows of the last run with any result, numbered in roster order."""
-    last = h.agg(F.max("check_ts").alias("check_ts"))
-    rows = h.join(F.broadcast(last), "check_ts")
-    w = Window.orderBy(_roster_key())
-    return rows.withColumn("ord", F.row_number().over(w).cast("int")).select(*SNAPSHOT_COLUMNS)
+    """Health rows of the last run with any result, numbered in roster order.
+
+    Each market's last row is found first, so the last run is sought among
+    one row per market and ``h`` is read once.
+    """
+    columns = [name for name in SNAPSHOT_COLUMNS if name not in ("ord", "symbol")]
+    last = h.groupBy("symbol").agg(F.max_by(F.struct(*columns, "roster_path", "roster_pos"), "check_ts").alias("row"))
+    rows = last.select("symbol", "row.*").withColumn("_newest", F.max("check_ts").over(Window.partitionBy()))
+    rows = rows.where(F.col("check_ts") == F.col("_newest"))
+    return rows.withColumn("ord", F.row_number().over(Window.orderBy(_roster_key())).cast("int")).select(*SNAPSHOT_COLUMNS)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) -> DataFrame:
