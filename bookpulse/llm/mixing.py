@@ -25,7 +25,7 @@ CYCLE_SLOTS = 1000
 #: The schedule is broadcast, so the number of sources is checked.
 MAX_SOURCES = 10_000
 #: Rows that are numbered together.
-RUN_ROWS = 20_000
+RUN_ROWS = 2_000
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
