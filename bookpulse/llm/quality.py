@@ -6,15 +6,17 @@ the non-negative unbiased risk of positive-unlabelled learning (nnPU): the
 error on unlabelled text taken as negative, less the part that its positives
 cause by the estimated class prior, is never allowed below zero.
 
-A text is described by how often each of its byte triples occurs, hashed into
-``FEATURES`` numbers, over its whole length. The model is linear, small, and
+A text is described over its whole length: by how often each of its byte
+triples occurs, hashed into ``TRIPLES`` numbers, and by how many of its words
+only repeat the word before. The model is linear, small, and
 goes to every task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 
 from bookpulse.llm.staging import text_or_empty
 
-FEATURES = 1024
+TRIPLES = 1024
+FEATURES = TRIPLES + 1
 #: Texts of either kind, positive and unlabelled, that a model is fitted on at most.
 SAMPLE_ROWS = 8_000
 BYTES_AT_ONCE = 1 << 20
@@ -32,14 +35,19 @@ STEPS, RATE, DECAY = 300, 0.01, 1e-2
 
 
 def describe(text: bytes) -> np.ndarray:
-    """Square root of each hashed byte triple's share of the text; zeros for a text without one."""
-    counts = np.zeros(FEATURES, np.int64)
+    """Square roots of each hashed byte triple's share of the text and of the share of repeated words.
+
+    All are zero for a text without any.
+    """
+    counts = np.zeros(TRIPLES, np.int64)
     for start in range(0, len(text), BYTES_AT_ONCE):
         part = np.frombuffer(text, np.uint8, offset=start, count=min(BYTES_AT_ONCE + 2, len(text) - start))
         part = part.astype(np.uint32)
         triples = part[:-2] << 16 | part[1:-1] << 8 | part[2:]
-        counts += np.bincount(triples * np.uint32(2654435761) >> np.uint32(22), minlength=FEATURES)
-    return np.sqrt(counts / max(1, counts.sum())).astype(np.float32)
+        counts += np.bincount(triples * np.uint32(2654435761) >> np.uint32(22), minlength=TRIPLES)
+    words = text.split()
+    repeated = sum(map(eq, words, words[1:])) / max(1, len(words))
+    return np.sqrt(np.append(counts / max(1, counts.sum()), repeated)).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -72,7 +80,10 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> Model:
         speed, size = 0.9 * speed + 0.1 * slope, 0.999 * size + 0.001 * slope**2
         step_size = RATE * (speed / (1 - 0.9**step)) / (np.sqrt(size / (1 - 0.999**step)) + 1e-8)
         at = at - step_size.astype(np.float32)
-    return Model(mean, at[:-1] / spread, float(at[-1]))
+    model = Model(mean, at[:-1] / spread, float(at[-1]))
+    for _ in range(60):  # shift the scores until they expect as many good texts as there are
+        model = replace(model, bias=model.bias + 2 * (prior - float(model.score(unlabelled).mean())))
+    return model
 
 
 def _risk_slope(at: np.ndarray, good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
