@@ -98,3 +98,15 @@ def exact_duplicates(docs: DataFrame, summary_size: int = SUMMARY_SIZE) -> DataF
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+#: DuckDB statement of what ``exact_duplicates`` returns for the ``documents`` table.
+EXACT_DUPLICATES_SQL = """
+WITH texts AS (
+    SELECT doc_id, sha256(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS text_sha256
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, text_sha256
+FROM texts WINDOW same AS (PARTITION BY text_sha256)
+"""
