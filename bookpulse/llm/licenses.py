@@ -50,7 +50,7 @@ NOTICES = (
     ("reserved", "All rights reserved"),
 )
 CONTAINMENT = 0.8
-#: A longer line is cut into blocks of so many words that overlap by half.
+#: Texts are cut into blocks of at least so many words that overlap by half.
 BLOCK_WORDS = 64
 
 #: Lower-case ASCII letters, digits and whatever isn't ASCII, in UTF-8.
@@ -94,28 +94,48 @@ class NoticeIndex:
     def matches(self, block: list[bytes]) -> Iterator[tuple[str, float]]:
         """Label and containment of each notice that the block has.
 
-        Licenses of a family share most of their notices, so one whose words
-        in the block are only a part of another's isn't the block's.
+        Licenses of a family share most of their notices. So a notice must
+        have a place, among those where its words stand closest together,
+        where they aren't only a part of another's.
         """
-        words = set(block)
+        found = self._found(set(block))
+        for notice, shared in found.items():
+            if len(found) == 1 or any(self._is_best(notice, shared, place) for place in _closest(block, shared)):
+                yield notice.label, len(shared) / len(notice.words)
+
+    def _is_best(self, notice: Notice, shared: frozenset[bytes], place: list[bytes]) -> bool:
+        return not any(shared < other for other in self._found(set(place)).values())
+
+    def _found(self, words: set[bytes]) -> dict[Notice, frozenset[bytes]]:
+        """The notices that a set of words has enough of, with the words shared."""
         first: dict[Notice, int] = {}
         for word in self._by_word.keys() & words:
             for at, notice in self._by_word[word]:
                 first[notice] = min(at, first.get(notice, at))
-        found = {notice: shared for notice, at in first.items() if (shared := notice.shared(words, at))}
-        for notice, shared in found.items():
-            if not any(shared < other for other in found.values()):
-                yield notice.label, len(shared) / len(notice.words)
+        return {notice: shared for notice, at in first.items() if (shared := notice.shared(words, at))}
+
+
+def _closest(block: list[bytes], wanted: frozenset[bytes]) -> list[list[bytes]]:
+    """The shortest runs of the block that have all wanted words, each with a word more on either side."""
+    last: dict[bytes, int] = {}  # where each word was last, the longest ago first
+    runs = []
+    for at, word in enumerate(block):
+        if word in wanted:
+            last.pop(word, None)
+            last[word] = at
+            if len(last) == len(wanted):
+                runs.append((at - next(iter(last.values())), at))
+    shortest = min(runs)[0]
+    return [block[max(0, at - length - 1) : at + 2] for length, at in runs if length == shortest]
 
 
-def _blocks(text: bytes) -> Iterator[tuple[int, list[bytes]]]:
-    """The words of each line or part of a long line, with the number of words before them."""
-    before = 0
-    for line in text.split(b"\n"):
-        words = find_words(line)
-        for start in range(0, max(1, len(words) - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
-            yield before + start, words[start : start + BLOCK_WORDS]
-        before += len(words)
+def _blocks(words: list[bytes], overlap: int) -> Iterator[tuple[int, list[bytes]]]:
+    """Runs of a text's words, each with the number of words before it.
+
+    Whatever isn't longer than the overlap is whole in one of them.
+    """
+    for start in range(0, max(1, len(words) - overlap), overlap):
+        yield start, words[start : start + 2 * overlap]
 
 
 def _phrase_places(words: list[bytes], phrases: dict[tuple[bytes, ...], str]) -> list[dict]:
@@ -158,8 +178,8 @@ def scan_licenses(
 
     A-Z is lower-cased; words are runs of letters, digits and non-ASCII
     characters. ``phrases`` are found wherever their words stand one after
-    another, across lines too. ``notices`` (label, text) are found in blocks:
-    lines, or parts of ``BLOCK_WORDS`` words of longer lines. Null and empty
+    another. ``notices`` (label, text) are found in blocks of ``BLOCK_WORDS``
+    words, or twice the longest notice. Both may run across lines. Null and empty
     texts have no words and no places. Repeated rows get a row each; columns
     besides doc_id and text are not read.
 
@@ -169,6 +189,7 @@ def scan_licenses(
     texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
     notice_words = {word for _, text in notices for word in find_words(text.lower().encode())}
     index = NoticeIndex(list(notices), word_frequency(texts, notice_words), containment)
+    overlap = max([BLOCK_WORDS // 2, *(len(find_words(text.lower().encode())) for _, text in notices)])
     wanted = {tuple(find_words(phrase.encode())): label for phrase, label in phrases.items()}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +204,7 @@ def scan_licenses(
                 if index.may_match(different):
                     carried = [
                         {"label": label, "at": at, "containment": share}
-                        for at, block in _blocks(text)
+                        for at, block in _blocks(words, overlap)
                         for label, share in index.matches(block)
                     ]
                 rows.append((len(words), named, carried))
