@@ -96,7 +96,8 @@ class NoticeIndex:
 
         Licenses of a family share most of their notices. So a notice must
         have a place, among those where its words stand closest together,
-        where they aren't only a part of another's.
+        where they aren't only a part of another's, and no other has the same
+        words there as a larger share of its own.
         """
         found = self._found(set(block))
         for notice, shared in found.items():
@@ -104,7 +105,10 @@ class NoticeIndex:
                 yield notice.label, len(shared) / len(notice.words)
 
     def _is_best(self, notice: Notice, shared: frozenset[bytes], place: list[bytes]) -> bool:
-        return not any(shared < other for other in self._found(set(place)).values())
+        return not any(
+            shared < words or (shared == words and len(other.words) < len(notice.words))
+            for other, words in self._found(set(place)).items()
+        )
 
     def _found(self, words: set[bytes]) -> dict[Notice, frozenset[bytes]]:
         """The notices that a set of words has enough of, with the words shared."""
