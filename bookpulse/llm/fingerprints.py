@@ -9,7 +9,9 @@ vector has two parts:
 * ``IDENTITY_LANES`` lanes hashed from the whole paragraph, which tell
   multisets of paragraphs apart.
 * ``LIKENESS_LANES`` lanes to each of which every piece of three words in the
-  paragraph adds 1 or -1, as the bits of its hash say. The sums of two
+  paragraph adds 1 or -1, as the bits of its hash say. A piece starts at every
+  word (the last two are shorter), so an edit changes only the pieces around
+  it. The sums of two
   documents are the closer, the more pieces they share, which is what
   ``likeness`` estimates, with a standard error of about a tenth.
 
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 
 IDENTITY_LANES = 16
 LIKENESS_LANES = 128
-PIECE = r"(?:\S++\s*+){1,3}"
+#: Matches a word; its group is the piece that starts there.
+PIECE = r"(?=(\S++(?:\s++\S++){0,2}+))\S++"
 #: The lowest bit of either half of a 64-bit number: one sum counts both.
 HALVES = (1 << 32) + 1
 LOW_HALF = (1 << 32) - 1
@@ -80,11 +83,10 @@ def fingerprint(texts: DataFrame, keys: list[str], text: str = "text") -> DataFr
     pieces = paragraphs.select(
         *keys,
         *(F.xxhash64(F.lit(seed), "paragraph").alias(f"whole{seed}") for seed in wholes),
-        F.posexplode_outer(F.regexp_extract_all("paragraph", F.lit(PIECE), F.lit(0))).alias("at", "piece"),
+        F.posexplode_outer(F.regexp_extract_all("paragraph", F.lit(PIECE), F.lit(1))).alias("at", "piece"),
     )
     seeds = range(LIKENESS_LANES // 64)
-    # a piece counts without the white space after it
-    bits = pieces.withColumns({f"bits{seed}": F.xxhash64(F.lit(seed), F.rtrim("piece")) for seed in seeds})
+    bits = pieces.withColumns({f"bits{seed}": F.xxhash64(F.lit(seed), "piece") for seed in seeds})
     sums = {"n": F.count("piece")}
     for seed in wholes:
         for part in range(4):
