@@ -207,13 +207,13 @@ def decoder(vocabulary: Vocabulary) -> Decoder:
     return Decoder(vocabulary)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = False) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Token ids of every document: doc_id, token_ids.
 
     The ids are little-endian unsigned 32-bit integers, end to end, without
     special tokens. Null and empty texts have none. Repeated rows and null
-    ids of documents pass through; other columns are not read. With
-    ``decode_again``, ``decoded`` has what the ids decode to, found in the
+    ids of documents pass through, and so do the columns to ``keep``; others
+    are not read. Rows stay in their order. With ``decode_again``, ``decoded`` has what the ids decode to, found in the
     same pass.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -224,10 +224,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = False)
             columns = {"doc_id": batch.column(0), "token_ids": pa.array(tokens, pa.binary())}
             if decode_again:
                 columns["decoded"] = pa.array(decoder(shared.value).decode(tokens), pa.binary())
+            columns |= {name: batch.column(at) for at, name in enumerate(keep, start=2)}
             yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id long, token_ids binary" + ", decoded binary" * decode_again
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(run, schema)
+    schema += "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return docs.select("doc_id", text_or_empty().alias("text"), *keep).mapInArrow(run, schema)
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
