@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookpulse.llm import bpe, quality
+from bookpulse.llm import bpe, languages, quality
+from bookpulse.llm.clusters import cluster, with_inertia
 from bookpulse.llm.edits import fingerprint_edits
 from bookpulse.llm.exact_dedup import exact_duplicates
 from bookpulse.llm.licenses import scan_licenses
@@ -114,3 +115,27 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeated_lines(documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding, how far it is from the middle, and how wide the clusters are."""
+    clustered = cluster(read_table(spark, data_dir, "embeddings"), k=40, rounds=5, dimensions=64, seed=2)
+    return with_inertia(clustered).select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of each document, by a model counted from the languages of three quarters of them."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = languages.train(docs.where(~held_out).select("lang", "text"))
+    return (
+        languages.identify(docs, model)
+        .select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "spans")
+    )
