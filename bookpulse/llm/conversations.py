@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import lru_cache, reduce
 
 import pyarrow as pa
@@ -40,7 +40,10 @@ KEPT = {"s": {NOTHING: SYSTEM}, "u": {NOTHING: USER, SYSTEM: USER, ASSISTANT: US
 LEGAL = ("su", "ua", "au")
 BLANKS = " \t\n\x0b\f\r"
 SENTENCE_ENDS = (".", "!", "?")
+#: States that cost so much more than others are never worth reaching, at edit costs of up to ``MAX_COST``:
+#: a few edits lead from any state to whatever another can go on to.
 IMPOSSIBLE = 255
+MAX_COST = 20
 #: Bits of a turn's place that tell the turns of a part apart, the parts of a file, and the files.
 PART_BITS = (16, 17, 30)
 #: Rows that are sent back to Spark at once.
@@ -51,13 +54,20 @@ BEGINNING = 64
 
 @dataclass(frozen=True)
 class EditCosts:
-    """What edits cost; keeping a turn is free. A truncated turn that isn't deleted adds ``truncated``."""
+    """What edits cost, ``MAX_COST`` each at most; keeping a turn is free.
+
+    A truncated turn that isn't deleted adds ``truncated``.
+    """
 
     rerole: int = 1
     delete: int = 2
     insert: int = 5
     truncated: int = 5
 
+    def __post_init__(self):
+        if not all(0 <= cost <= MAX_COST for cost in astuple(self)):
+            raise ValueError(f"costs must lie between 0 and {MAX_COST}")
+
 
 def turned(state: int) -> int:
     """The state after a turn that is given the role which fits."""
@@ -101,7 +111,7 @@ def grid(ways: dict[tuple[int, int], tuple]) -> bytes:
     for before in STATES:
         order = sorted((edits, after) for (start, after), (_, edits) in ways.items() if start == before)
         for rank, (_, after) in enumerate(order):
-            cells[4 * before + after] = ways[before, after][0] - least
+            cells[4 * before + after] = min(ways[before, after][0] - least, IMPOSSIBLE)
             cells[16 + 4 * before + after] = rank
     return bytes(cells)
 

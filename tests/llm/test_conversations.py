@@ -84,6 +84,14 @@ def test_repair_is_the_cheapest(spark, costs):
         assert row["illegal"] == sum(a[1][0] + b[1][0] not in ("su", "ua", "au") for a, b in pairs)
 
 
+def test_long_sound_and_blank_conversations(spark):
+    """All turns of one must be kept and all of the other deleted, so some states cost very much."""
+    sound = [(turn, ("user", "assistant")[turn % 2], f"{turn}.") for turn in range(1_000)]
+    blank = [(turn, "user", "") for turn in range(1_001)]
+    got = {row["conv_id"]: row for row in summarise(repair(spark.createDataFrame(turns_of({1: sound, 2: blank}), COLUMNS))).collect()}
+    assert (got[1]["audit"], got[1]["cost"], got[2]["audit"], got[2]["cost"]) == ("K" * 1_000, 0, "D" * 1_001, 2_002)
+
+
 def test_parts_do_not_matter(spark):
     rows = turns_of(random_conversations(5, 300))
     turns = spark.createDataFrame(rows, COLUMNS).repartition(3)
