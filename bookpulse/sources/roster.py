@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # One compact JSON element: a string and a number or null.
-_ENTRY = r'^\["(?:[^"\\]|\\.)*",(null|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\]$'
+# Repeats are possessive: giving back characters would take a stack frame for each of a long string.
+_ENTRY = r'^\["(?:[^"\\]++|\\.)*+",(null|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\]$'
 _JSON_WS = r"^[ \t\n\r]+|[ \t\n\r]+$"
 
 
