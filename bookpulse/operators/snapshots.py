@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from bookpulse.config import DEFAULT, HealthConfig
 from bookpulse.functions.arrays import built_once
 from bookpulse.operators.book import usable_book, with_book_metrics
-from bookpulse.operators.joins import by_day, with_days
 from bookpulse.sources.captures import parse_book
 from bookpulse.sources.roster import roster_intervals
 
@@ -42,9 +41,17 @@ METRIC_COLUMNS = [
     "bb_a",
 ]
 
+#: What is kept of a measured attempt.
+MEASURED_COLUMNS = ["symbol", "check_ts", "attempt", "captured_at", "has_book", "usable", *METRIC_COLUMNS]
+
 
 def attempt_books(captures: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
-    """Every capture row with its parsed book, metrics and usability."""
+    """Every capture row with its parsed book, metrics and usability.
+
+    Attempts that were measured before (``MEASURED_COLUMNS``) stay as they are.
+    """
+    if "usable" in captures.columns:
+        return captures
     parsed = built_once("parse_book", lambda: parse_book(F.col("book_text")))
     p = captures.select("*", parsed.alias("_b"))
     p = p.select(
@@ -115,28 +122,49 @@ def snapshots(captures: DataFrame, cfg: HealthConfig = DEFAULT, extra: tuple[str
     return choose_attempts(attempts, carry).filter("ok").drop("ok", "reason")
 
 
+def targets_by_market(roster_files: DataFrame) -> DataFrame:
+    """What each market was listed as, and when: one row per symbol with the array ``listings``.
+
+    Versions that leave a market's place and target as they were count as one
+    listing, so the array grows with the changes made, not with the versions saved.
+    """
+    w = Window.partitionBy("path", "symbol").orderBy("valid_from")
+    unchanged = (
+        (F.lag("valid_to").over(w) == F.col("valid_from"))
+        & (F.lag("roster_pos").over(w) == F.col("roster_pos"))
+        & F.lag("target_spread").over(w).eqNullSafe(F.col("target_spread"))
+    )
+    changes = roster_intervals(roster_files).withColumn("_new", (~F.coalesce(unchanged, F.lit(False))).cast("int"))
+    listings = (
+        changes.withColumn("_nth", F.sum("_new").over(w))
+        .groupBy("path", "symbol", "_nth", "roster_pos", "target_spread")
+        .agg(F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "valid_from").alias("valid_to"))
+    )
+    columns = ("path", "roster_pos", "target_spread", "valid_from", "valid_to")
+    return listings.groupBy("symbol").agg(F.collect_list(F.struct(*columns)).alias("listings"))
+
+
 def with_targets(df: DataFrame, roster_files: DataFrame, ts_col: str = "check_ts") -> DataFrame:
     """Attach target_spread, monitor_only, roster path and position at ``ts_col``.
 
-    A book meets only the roster entries of its market and day, however long
-    the history of rosters is. A market
-    listed by several files takes its first entry in roster order; a market
-    not listed is monitor-only with null target.
+    Each book meets the one row of its market and takes the listing in effect
+    from it. A market listed by several files takes its first entry in roster
+    order; a market not listed is monitor-only with null target.
     """
-    iv = by_day(roster_intervals(roster_files), "valid_from", "valid_to").alias("_r")
-    left = with_days(df, ts_col).alias("_l")
-    cond = (
-        (F.col("_l.symbol") == F.col("_r.symbol"))
-        & (F.col("_l._day") == F.col("_r._day"))
-        & (F.col("_r.valid_from") <= F.col(f"_l.{ts_col}"))
-        & (F.col("_r.valid_to").isNull() | (F.col(f"_l.{ts_col}") < F.col("_r.valid_to")))
-    )
-    j = left.join(iv, cond, "left").select(
-        "_l.*",
-        F.col("_r.path").alias("roster_path"),
-        F.col("_r.roster_pos").alias("roster_pos"),
-        F.col("_r.target_spread").alias("target_spread"),
+    now = F.col(ts_col)
+    in_effect = F.filter("listings", lambda v: (v["valid_from"] <= now) & (v["valid_to"].isNull() | (now < v["valid_to"])))
+    columns = ("path", "roster_pos", "target_spread")
+    first = F.array_min(F.transform(in_effect, lambda v: F.struct(*(v[c].alias(c) for c in columns))))
+    return (
+        df.join(targets_by_market(roster_files), "symbol", "left")
+        .withColumn("_listed", first)
+        .withColumns(
+            {
+                "roster_path": F.col("_listed.path"),
+                "roster_pos": F.col("_listed.roster_pos"),
+                "target_spread": F.col("_listed.target_spread"),
+                "monitor_only": F.col("_listed.target_spread").isNull(),
+            }
+        )
+        .drop("listings", "_listed")
     )
-    w = Window.partitionBy("symbol", ts_col).orderBy(F.col("roster_path").asc_nulls_last(), F.col("roster_pos").asc_nulls_last())
-    j = j.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n", "_day")
-    return j.withColumn("monitor_only", F.col("target_spread").isNull())

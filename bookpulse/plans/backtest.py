@@ -38,7 +38,7 @@ def rule_backtest(spark: SparkSession, data_dir: str, settings: dict[str, tuple]
             for name, values in {**settings, "base": BASE}.items()
         )
     )
-    books = with_targets(snapshots(t.captures), t.roster_files).select("*", F.inline(limits))
+    books = with_targets(snapshots(t.books), t.roster_files).select("*", F.inline(limits))
     books = books.withColumn("dws_poor", (F.col("dws") > F.col("dws_limit")) & ~F.isnan("dws"))
     own = replace(
         DEFAULT,

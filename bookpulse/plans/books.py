@@ -24,12 +24,13 @@ KEY = ["symbol", "check_ts"]
 
 
 def measured(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT, extra: tuple[str, ...] = ()) -> DataFrame:
-    return snapshots(Tables(spark, data_dir).captures, cfg, extra)
+    t = Tables(spark, data_dir)
+    return snapshots(t.captures if extra else t.books, cfg, extra)
 
 
 def evaluated(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, data_dir)
-    return evaluate(snapshots(t.captures, cfg), t.roster_files, cfg)
+    return evaluate(snapshots(t.books, cfg), t.roster_files, cfg)
 
 
 def book_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +40,12 @@ def book_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first usable capture attempt per market and run, or none."""
-    return choose_valid(Tables(spark, data_dir).captures)
+    return choose_valid(Tables(spark, data_dir).books)
 
 
 def rejected_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """(symbol, check_ts) pairs with no usable attempt, with the attempt count and the reason."""
-    return quarantined_captures(Tables(spark, data_dir).captures)
+    return quarantined_captures(Tables(spark, data_dir).books)
 
 
 def book_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,4 +207,4 @@ def strike_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def health_check_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One health result per market and successful check."""
     t = Tables(spark, data_dir)
-    return health_table(t.captures, t.roster_files)
+    return health_table(t.books, t.roster_files)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bookpulse.config import DEFAULT, HealthConfig
 from bookpulse.functions.numbers import depth_text, round_half_binary
-from bookpulse.operators.history import with_history
+from bookpulse.operators.history import SLICE_SECONDS, with_history
 from bookpulse.operators.rules import with_issues, with_rule_flags, with_spread_deviation
 from bookpulse.operators.snapshots import snapshots, with_targets
 
@@ -45,18 +45,25 @@ HEALTH_COLUMNS = [
 ]
 
 
-def evaluate(snaps: DataFrame, roster_files: DataFrame, cfg: HealthConfig = DEFAULT, seeds: DataFrame | None = None) -> DataFrame:
+def evaluate(
+    snaps: DataFrame,
+    roster_files: DataFrame,
+    cfg: HealthConfig = DEFAULT,
+    seeds: DataFrame | None = None,
+    slice_seconds: int | None = SLICE_SECONDS,
+) -> DataFrame:
     """Rules, history and issues over measured books (all working columns kept).
 
     ``seeds`` optionally holds one row per market to resume from (see
     :mod:`bookpulse.plans.state`); seed rows are dropped from the result.
+    ``slice_seconds`` is passed on to :func:`with_history`.
     """
     d = with_targets(snaps, roster_files)
     d = with_spread_deviation(d, cfg)
     d = with_rule_flags(d, cfg)
     if seeds is not None:
         d = d.withColumn("_seed", F.lit(False)).unionByName(seeds, allowMissingColumns=True)
-    d = with_history(d, cfg)
+    d = with_history(d, cfg, slice_seconds=slice_seconds)
     if seeds is not None:
         d = d.filter(~F.col("_seed")).drop("_seed")
     d = with_issues(d)

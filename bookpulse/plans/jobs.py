@@ -40,7 +40,7 @@ def run_health_job(spark: SparkSession, data_dir: str, out_dir: str, cfg: Health
     Returns the health table as written (read back from ``out_dir``).
     """
     t = Tables(spark, data_dir)
-    rows = present(evaluate(snapshots(t.captures, cfg), t.roster_files, cfg)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = present(evaluate(snapshots(t.books, cfg), t.roster_files, cfg)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         health = rows.select(*HEALTH_COLUMNS).withColumn(
             "log_date", local_date(F.col("check_ts"), cfg.offset_seconds)
@@ -55,7 +55,7 @@ def run_health_job(spark: SparkSession, data_dir: str, out_dir: str, cfg: Health
         write_state_file(final_state(rows), os.path.join(out_dir, "state"), cfg)
         alerts(rows).write.mode("overwrite").parquet(os.path.join(out_dir, "alerts"))
         rejected_rosters(spark, data_dir).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_rosters"))
-        quarantined_captures(t.captures, cfg).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_captures"))
+        quarantined_captures(t.books, cfg).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_captures"))
     finally:
         rows.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "health"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bookpulse.config import DEFAULT, HealthConfig
 from bookpulse.operators import logs as lg
 from bookpulse.operators.rules import issue_label
+from bookpulse.operators.snapshots import valid_captures
 from bookpulse.plans.health import health_check_history as health_table
 from bookpulse.plans.markets import rosters_at
 from bookpulse.sources.events import parse_event_files
@@ -39,12 +40,12 @@ def build_log(captures: DataFrame, roster_files: DataFrame, checks: DataFrame, c
 def daily_log_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged market with a row for every run of its local day."""
     t = Tables(spark, data_dir)
-    return build_log(t.captures, t.roster_files, t.checks)
+    return build_log(t.books, t.roster_files, t.checks)
 
 
 def history(t: Tables, cfg: HealthConfig = DEFAULT) -> DataFrame:
     legacy = lg.scan_wide_logs(t.log_files)
-    built = build_log(t.captures, t.roster_files, t.checks, cfg)
+    built = build_log(t.books, t.roster_files, t.checks, cfg)
     return lg.merge_history(legacy, built)
 
 
@@ -59,8 +60,12 @@ def log_dates(spark: SparkSession, data_dir: str, today: str | None = None) -> D
     ``today`` is an ISO date given by the caller (the job reads no clock);
     without it the newest date is the default.
     """
-    d = history(Tables(spark, data_dir)).select("log_date").distinct()
-    w = Window.orderBy(F.col("log_date").desc())
+    t = Tables(spark, data_dir)
+    # a date has a log if a market was listed or read at one of its runs
+    listed = rosters_at(t.checks, t.roster_files).select("check_ts")
+    read = valid_captures(t.books).where("ok").select("check_ts")
+    logged = listed.unionByName(read).distinct().join(lg.check_numbers(t.checks), "check_ts")
+    d = lg.scan_wide_logs(t.log_files).select("log_date").unionByName(logged.select("log_date")).distinct()
     d = d.withColumn("_newest", F.max("log_date").over(Window.partitionBy()))
     if today is None:
         has_today = F.lit(False)
@@ -146,8 +151,10 @@ def write_long_log(log: DataFrame, path: str) -> None:
     )
 
 
-def wide_csv_text(pivoted: DataFrame, newest_first: bool = False) -> DataFrame:
-    """One CSV text per log_date in the wide layout (Market, STATUS/TIME/ISSUES per check, DEPTH).
+def wide_csv_lines(pivoted: DataFrame, newest_first: bool = False) -> DataFrame:
+    """The lines of each log_date in the wide layout (Market, STATUS/TIME/ISSUES per check, DEPTH).
+
+    The header has a null ``symbol``, so it comes first in the order of symbols.
 
     The header names the check numbers that the date has, gaps included;
     cells are written without quoting and nulls as empty cells.
@@ -180,14 +187,22 @@ def wide_csv_text(pivoted: DataFrame, newest_first: bool = False) -> DataFrame:
     line = F.concat_ws(
         ",", F.col("symbol"), F.array_join(F.transform(nums, cells), ","), F.coalesce(F.col("depth"), F.lit(""))
     )
-    rows = p.select("log_date", header.alias("_h"), "symbol", line.alias("_line"))
-    return rows.groupBy("log_date", "_h").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("symbol", "_line"))), lambda x: x["_line"]), "\n").alias("_body")
-    ).select("log_date", F.concat_ws("\n", "_h", "_body").alias("body"))
+    headers = p.select("log_date", F.lit(None).cast("string").alias("symbol"), header.alias("line")).distinct()
+    return headers.unionByName(p.select("log_date", "symbol", line.alias("line")))
 
 
 def export_wide_csv(pivoted: DataFrame, path: str, newest_first: bool = True) -> None:
-    """Write each date's wide log as one CSV text file under ``path/log_date=…``."""
-    wide_csv_text(pivoted, newest_first).select("log_date", "body").write.mode("overwrite").partitionBy(
-        "log_date"
-    ).text(path)
+    """Write each date's wide log as one CSV text file under ``path/log_date=…``, a line for each market.
+
+    The lines of a date are sorted on disk if need be and written one after
+    another, so no day is held whole.
+    """
+    (
+        wide_csv_lines(pivoted, newest_first)
+        .repartition("log_date")
+        .sortWithinPartitions("log_date", "symbol")
+        .select("log_date", "line")
+        .write.mode("overwrite")
+        .partitionBy("log_date")
+        .text(path)
+    )

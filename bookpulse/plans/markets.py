@@ -103,7 +103,7 @@ def market_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     captured = t.captures.groupBy("symbol").agg(
         F.min("check_ts").alias("first_capture"), F.max("check_ts").alias("last_capture")
     )
-    ok = choose_valid(t.captures).filter("ok").groupBy("symbol").agg(
+    ok = choose_valid(t.books).filter("ok").groupBy("symbol").agg(
         F.min("check_ts").alias("first_ok"), F.max("check_ts").alias("last_ok")
     )
     traded = t.trades.groupBy("symbol").agg(F.min("ts").alias("first_trade"), F.max("ts").alias("last_trade"))
@@ -119,7 +119,7 @@ def market_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs in which no market produced a usable capture."""
     t = Tables(spark, data_dir)
-    ok_runs = choose_valid(t.captures).filter("ok").select("check_ts").distinct()
+    ok_runs = choose_valid(t.books).filter("ok").select("check_ts").distinct()
     attempts = t.captures.select("symbol", "check_ts", "attempt").distinct()
     per_run = attempts.groupBy("check_ts").agg(
         F.countDistinct("symbol").alias("attempted"), F.count("*").alias("capture_rows")
@@ -167,7 +167,7 @@ def skip_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     configured = rosters_at(t.checks, t.roster_files).select("symbol", "check_ts", F.lit(True).alias("configured"))
-    ok = choose_valid(t.captures).filter("ok").select("symbol", "check_ts", F.lit(True).alias("ok"))
+    ok = choose_valid(t.books).filter("ok").select("symbol", "check_ts", F.lit(True).alias("ok"))
     seq = configured.join(ok, ["symbol", "check_ts"], "full").select(
         "symbol", "check_ts", F.coalesce("ok", F.lit(False)).alias("ok"), F.coalesce("configured", F.lit(False)).alias("configured")
     )

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from bookpulse.config import DEFAULT, HealthConfig
 from bookpulse.functions.clock import local_date, utc_text
-from bookpulse.operators.snapshots import snapshots, valid_captures as choose_valid
+from bookpulse.operators.snapshots import MEASURED_COLUMNS, attempt_books, snapshots, valid_captures as choose_valid
 from bookpulse.operators.tape import with_spiked_hours
 from bookpulse.plans.health import evaluate, health_rows, present
 from bookpulse.operators.logs import check_numbers
 from bookpulse.plans.logs import history, issue_rows_of, with_worst
 from bookpulse.plans.markets import rosters_at
 from bookpulse.sources.tables import Tables
+from bookpulse.streaming.storage import written
 
 KEY = ["symbol", "check_ts"]
 # Status order of the market ranking; any other status (null included) comes last.
@@ -139,7 +140,7 @@ def issue_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def health(t: Tables, cfg: HealthConfig = DEFAULT) -> DataFrame:
-    return health_rows(t.captures, t.roster_files, cfg)
+    return health_rows(t.books, t.roster_files, cfg)
 
 
 def health_and_spikes(t: Tables, cfg: HealthConfig = DEFAULT) -> DataFrame:
@@ -169,7 +170,7 @@ QUANTILE_ACCURACY = 10_000
 
 def spread_quantiles_approx(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of reported spread per market and day."""
-    s = snapshots(Tables(spark, data_dir).captures, cfg)
+    s = snapshots(Tables(spark, data_dir).books, cfg)
     q = F.percentile_approx("spread_pct", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
     g = s.groupBy("symbol", local_date(F.col("check_ts"), cfg.offset_seconds).alias("log_date")).agg(
         F.count("*").alias("checks"), q.alias("_q")
@@ -431,7 +432,9 @@ def market_cards(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT
 def status_transitions(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Warning-entered, warning-cleared and scrape-failed events per market."""
     t = Tables(spark, data_dir)
-    h = health(t, cfg)
+    # successful and failed checks come from the same attempts, which are measured once
+    attempts = written(attempt_books(t.books, cfg).select(*MEASURED_COLUMNS), "attempts")
+    h = health_rows(attempts, t.roster_files, cfg)
     w = Window.partitionBy("symbol").orderBy("check_ts")
     prev = F.lag("status").over(w)
     d = h.select(*KEY, "status", "current_spread", "diff").withColumn("_prev", prev)
@@ -444,7 +447,7 @@ def status_transitions(spark: SparkSession, data_dir: str, cfg: HealthConfig = D
         "diff",
         F.when(entered, F.lit("Warning")).otherwise(F.lit("Healthy")).alias("status"),
     )
-    failed = choose_valid(t.captures, cfg).filter(~F.col("ok")).select(
+    failed = choose_valid(attempts, cfg).filter(~F.col("ok")).select(
         *KEY,
         F.lit("SCRAPE_FAILED").alias("event_type"),
         F.lit(None).cast("double").alias("spread"),

@@ -54,7 +54,7 @@ def final_state(h: DataFrame) -> DataFrame:
 def market_state_export(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """Each market's state after its last successful check."""
     t = Tables(spark, data_dir)
-    return final_state(evaluate(snapshots(t.captures, cfg), t.roster_files, cfg))
+    return final_state(evaluate(snapshots(t.books, cfg), t.roster_files, cfg))
 
 
 def write_state_file(state: DataFrame, path: str, cfg: HealthConfig = DEFAULT) -> None:
@@ -128,7 +128,7 @@ def health_check_resumed(
     latest = files.select("path", "saved_at").orderBy(F.desc("saved_at"), F.desc("path")).first()
     if latest is not None:
         files = files.where((F.col("path") == latest["path"]) & (F.col("saved_at") == latest["saved_at"]))
-    r = resume(t.captures, t.roster_files, parse_state_files(files), latest and latest["saved_at"], cfg)
+    r = resume(t.books, t.roster_files, parse_state_files(files), latest and latest["saved_at"], cfg)
     return r.select(
         "symbol", "check_ts", "status", "issues", "strikes", "streak_start", "stale_ob_count",
         F.col("change_pct").alias("price_move_pct"),
@@ -191,7 +191,7 @@ def run_resumed_job(
     t = Tables(spark, data_dir)
     stored = read_state_file(spark, state_path, saved_at)
     since = spark.sql("SELECT CAST(:at AS TIMESTAMP) AS at", {"at": saved_at}).first()["at"]
-    rows = resume(t.captures, t.roster_files, stored, since, cfg)
+    rows = resume(t.books, t.roster_files, stored, since, cfg)
     rows.select("symbol", "check_ts", "status", "issues", "strikes", "streak_start", "stale_ob_count", "change_pct").write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/health")

@@ -105,7 +105,7 @@ def tape_coverage_daily(spark: SparkSession, data_dir: str, cfg: HealthConfig =
 def stale_run_audit(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT) -> DataFrame:
     """The trades made during each unchanged top of book that fired the stale rule."""
     t = Tables(spark, data_dir)
-    books = with_history(snapshots(t.captures, cfg).withColumn("bad", F.lit(False)), cfg)
+    books = with_history(snapshots(t.books, cfg).withColumn("bad", F.lit(False)), cfg)
     by_check = Window.partitionBy("symbol").orderBy("check_ts")
     books = books.withColumn("top", top_struct())
     same = F.coalesce(F.col("top") == F.lag("top").over(by_check), F.lit(False))

@@ -33,6 +33,18 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
 
+    @property
+    def books(self) -> DataFrame:
+        """Captures for jobs that need no more than what was measured on their books.
+
+        That is the table ``measured_books`` where the folder has one (see
+        :mod:`bookpulse.streaming.measured`), else the captures themselves.
+        """
+        try:
+            return read_table(self.spark, self.data_dir, "measured_books")
+        except AnalysisException:
+            return self.captures
+
     def optional(self, name: str, schema: str) -> DataFrame:
         """The table, or an empty DataFrame of ``schema`` when the folder has none.
 

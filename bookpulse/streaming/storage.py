@@ -33,6 +33,20 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table below the checkpoint root, which is deleted when the application ends.
+
+    For results that are needed twice and costly to compute; a lost executor
+    then costs a reread.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet folder, or an empty DataFrame of ``schema`` if nothing was written yet."""
     try:

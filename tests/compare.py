@@ -53,3 +53,12 @@ def duck_rows(sql: str, folder: str, columns: list[str], tables: list[str], plac
     out = [tuple(_norm(r[i], places) for i in idx) for r in rel.fetchall()]
     con.close()
     return sorted(out, key=repr)
+
+
+def csv_files(lines):
+    """The files that lines of (log_date, symbol, line) make, as a table of log_date and body."""
+    bodies = {}
+    for row in sorted(lines.collect(), key=lambda r: (r.log_date, r.symbol is not None, r.symbol)):
+        bodies.setdefault(row.log_date, []).append(row.line)
+    rows = [(day, "\n".join(body)) for day, body in bodies.items()]
+    return lines.sparkSession.createDataFrame(rows, "log_date date, body string")

@@ -14,6 +14,7 @@ from bookpulse.operators.logs import scan_wide_logs
 from bookpulse.plans import books, logs, markets, reports, state, trades
 from bookpulse.sources.events import parse_event_files
 from bookpulse.sources.state import local_iso_text
+from tests.compare import csv_files
 
 DAY = dt.datetime(2025, 3, 1)
 BOOK = "Price Amount Total\n101 5 505\n100.5\nSpread\n1 (+1.00%)\n100 5 500"
@@ -64,7 +65,7 @@ def test_pivot_and_export_keep_gaps_and_files_of_different_width(spark):
     got = {r.symbol: [tuple(c) for c in r.checks] for r in pivot.collect()}
     assert got["A_USDT"] == [(1, "CHECKED", "01:00:00", None), (3, "WARNING", "03:00:00", "A1:CRITICAL")]
     assert got["B_USDT"] == [(1, "CHECKED", "01:00:00", None), (3, None, None, None)]
-    files = logs.wide_csv_text(pivot, newest_first=True).withColumn("path", F.lit("x.csv"))
+    files = csv_files(logs.wide_csv_lines(pivot, newest_first=True)).withColumn("path", F.lit("x.csv"))
     back = {(r.symbol, r.check_no): r.status for r in scan_wide_logs(files).collect()}
     assert back == {("A_USDT", 1): "CHECKED", ("A_USDT", 3): "WARNING", ("B_USDT", 1): "CHECKED", ("B_USDT", 3): None}
 
