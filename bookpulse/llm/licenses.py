@@ -32,24 +32,104 @@ from bookpulse.llm.staging import text_or_empty
 #: Labels of phrases that name a license outright.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Sentences from the notices that common licenses ask to be put on a work.
+#: Notices that common licenses ask to be put on a work: label, text, and the words that name the license.
+#: A notice without its naming words is another license's or none.
 NOTICES = (
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
-    ("agpl", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("reserved", "All rights reserved"),
+    ("mit", "Released under the MIT License", "mit license"),
+    ("mit", "Licensed under the MIT License", "mit license"),
+    (
+        "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the Software), to deal in the Software without restriction",
+        "deal charge",
+    ),
+    ("isc", "Released under the ISC License", "isc license"),
+    (
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "fee purpose",
+    ),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache license"),
+    (
+        "apache",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
+        "with the License. You may obtain a copy of the License at",
+        "apache",
+    ),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", "gnu general"),
+    ("gpl", "Released under the GPL License", "gpl"),
+    (
+        "gpl",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "gnu general",
+    ),
+    (
+        "lgpl",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "gnu lesser",
+    ),
+    ("lgpl", "Released under the LGPL License", "lgpl"),
+    (
+        "agpl",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "gnu affero",
+    ),
+    ("agpl", "Released under the AGPL License", "agpl"),
+    (
+        "bsd",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "redistribution binary",
+    ),
+    ("bsd", "Released under the BSD License", "bsd license"),
+    (
+        "mpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "mozilla",
+    ),
+    (
+        "cc0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+        "waived copyright",
+    ),
+    ("cc0", "Released under CC0 1.0 Universal", "cc0"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", "commons attribution"),
+    (
+        "cc-by-sa",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "commons attribution sharealike",
+    ),
+    (
+        "cc-by-nc",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "commons attribution noncommercial",
+    ),
+    (
+        "cc-by-nd",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "commons attribution noderivatives",
+    ),
+    (
+        "cc-by-nc-sa",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "commons attribution noncommercial sharealike",
+    ),
+    (
+        "cc-by-nc-nd",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+        "commons attribution noncommercial noderivatives",
+    ),
+    ("cc-by", "Licensed under CC BY 4.0", "cc by"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0", "cc by sa"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc by nc"),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0", "cc by nd"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0", "cc by nc sa"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0", "cc by nc nd"),
+    ("reserved", "All rights reserved", "rights reserved"),
 )
 CONTAINMENT = 0.8
+#: A notice's words stand within a stretch at most so many times as long as the notice.
+STRETCH = 2
 #: Texts are cut into blocks of at least so many words that overlap by half.
 BLOCK_WORDS = 64
 
@@ -62,15 +142,17 @@ FOUND = "doc_id long, n_words long, phrases {0}, notices {0}".format("array<stru
 
 @dataclass(frozen=True)
 class Notice:
-    """A notice's different words, the rarest first, and how many of them a block must have."""
+    """A notice's different words, the rarest first, how many of them a block must have, and which in any case."""
 
     label: str
     words: tuple[bytes, ...]
     needed: int
+    naming: frozenset[bytes]
+    longest: int
 
     def shared(self, block: set[bytes], first: int) -> frozenset[bytes]:
         """Its words in a block, given the position of the first; none if they are too few."""
-        if len(block) < self.needed or len(self.words) - first < self.needed:
+        if len(block) < self.needed or len(self.words) - first < self.needed or not self.naming <= block:
             return frozenset()
         words = block.intersection(self.words[first:])
         return frozenset(words) if len(words) >= self.needed else frozenset()
@@ -79,12 +161,14 @@ class Notice:
 class NoticeIndex:
     """The notices by the words of their prefixes."""
 
-    def __init__(self, notices: list[tuple[str, str]], frequency: dict[bytes, int], containment: float):
+    def __init__(self, notices: list[tuple[str, str, str]], frequency: dict[bytes, int], containment: float):
         self._by_word: dict[bytes, list[tuple[int, Notice]]] = {}
-        for label, text in notices:
-            words = sorted(set(find_words(text.lower().encode())), key=lambda word: (frequency.get(word, 0), word))
+        for label, text, naming in notices:
+            in_order = find_words(text.lower().encode())
+            words = sorted(set(in_order), key=lambda word: (frequency.get(word, 0), word))
             # the small amount keeps a product like 0.8 * 5 from being rounded up past 4
-            notice = Notice(label, tuple(words), max(1, math.ceil(containment * len(words) - 1e-9)))
+            needed = max(1, math.ceil(containment * len(words) - 1e-9))
+            notice = Notice(label, tuple(words), needed, frozenset(naming.encode().split()), STRETCH * len(in_order))
             for at, word in enumerate(words[: len(words) - notice.needed + 1]):
                 self._by_word.setdefault(word, []).append((at, notice))
 
@@ -94,14 +178,15 @@ class NoticeIndex:
     def matches(self, block: list[bytes]) -> Iterator[tuple[str, float]]:
         """Label and containment of each notice that the block has.
 
-        Licenses of a family share most of their notices. So a notice must
+        Its words must stand close together, not all over the block. Licenses
+        of a family share most of their notices. So a notice must
         have a place, among those where its words stand closest together,
         where they aren't only a part of another's, and no other has the same
         words there as a larger share of its own.
         """
-        found = self._found(set(block))
-        for notice, shared in found.items():
-            if len(found) == 1 or any(self._is_best(notice, shared, place) for place in _closest(block, shared)):
+        for notice, shared in self._found(set(block)).items():
+            places = [place for place in _closest(block, shared) if len(place) <= notice.longest + 2]
+            if any(self._is_best(notice, shared, place) for place in places):
                 yield notice.label, len(shared) / len(notice.words)
 
     def _is_best(self, notice: Notice, shared: frozenset[bytes], place: list[bytes]) -> bool:
@@ -175,14 +260,14 @@ def word_frequency(texts: DataFrame, words: set[bytes]) -> dict[bytes, int]:
 def scan_licenses(
     docs: DataFrame,
     phrases: dict[str, str] = PHRASES,
-    notices: tuple[tuple[str, str], ...] = NOTICES,
+    notices: tuple[tuple[str, str, str], ...] = NOTICES,
     containment: float = CONTAINMENT,
 ) -> DataFrame:
     """Where each document names a license or carries a license notice.
 
     A-Z is lower-cased; words are runs of letters, digits and non-ASCII
     characters. ``phrases`` are found wherever their words stand one after
-    another. ``notices`` (label, text) are found in blocks of ``BLOCK_WORDS``
+    another. ``notices`` (label, text, naming words) are found in blocks of ``BLOCK_WORDS``
     words, or twice the longest notice. Both may run across lines. Null and empty
     texts have no words and no places. Repeated rows get a row each; columns
     besides doc_id and text are not read.
@@ -191,9 +276,9 @@ def scan_licenses(
     ``at`` (words before the phrase or block) and containment.
     """
     texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
-    notice_words = {word for _, text in notices for word in find_words(text.lower().encode())}
+    notice_words = {word for _, text, _ in notices for word in find_words(text.lower().encode())}
     index = NoticeIndex(list(notices), word_frequency(texts, notice_words), containment)
-    overlap = max([BLOCK_WORDS // 2, *(len(find_words(text.lower().encode())) for _, text in notices)])
+    overlap = max([BLOCK_WORDS // 2, *(len(find_words(text.lower().encode())) for _, text, _ in notices)])
     wanted = {tuple(find_words(phrase.encode())): label for phrase, label in phrases.items()}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
