@@ -128,6 +128,14 @@ def _carried(d: DataFrame, market: tuple[str, ...]) -> DataFrame:
     )
 
 
+def with_price_change(df: DataFrame, cfg: HealthConfig = DEFAULT) -> DataFrame:
+    """Add change_pct, the change from prev_price to display_price where it is large enough to report."""
+    price, prev = F.col("display_price"), F.col("prev_price")
+    change = F.try_divide(price - prev, prev) * 100.0
+    move = price.isNotNull() & prev.isNotNull() & (prev != 0) & (F.abs(change) >= cfg.price_move_pct)
+    return df.withColumn("change_pct", F.when(move, change))
+
+
 def with_history(
     df: DataFrame,
     cfg: HealthConfig = DEFAULT,
@@ -174,11 +182,8 @@ def with_history(
             "_position": r,
         }
     )
-    price, prev = F.col("display_price"), F.col("prev_price")
-    change = F.try_divide(price - prev, prev) * 100.0
-    move = price.isNotNull() & prev.isNotNull() & (prev != 0) & (F.abs(change) >= cfg.price_move_pct)
     turn = F.pmod("_position", F.lit(cfg.stale_cycles))
-    return d.withColumns(
+    return with_price_change(d, cfg).withColumns(
         {
             "stale_ob_count": turn.cast("long"),
             "stale_fired": (F.col("_position") > 0) & (turn == 0),
@@ -186,7 +191,6 @@ def with_history(
             "streak_start": F.when(
                 F.col("bad"), F.when(bad_earlier, F.col("_since")).otherwise(F.col("_streak.start"))
             ),
-            "change_pct": F.when(move, change),
         }
     ).drop(
         "_rn", "_top", "_run", "_streak", "_previous", "_price", "_stale", "_strikes", "_since", "_position",

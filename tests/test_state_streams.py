@@ -11,6 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from bookpulse.config import DEFAULT
 from bookpulse.operators.snapshots import snapshots
 from bookpulse.operators.trades import dedupe_trades, trade_spikes as batch_spikes
 from bookpulse.plans import books, logs, reports, state, streams
@@ -189,3 +190,19 @@ def test_resumed_job_exports_the_whole_history_state(spark, data_root, scratch_d
     assert rows_of(back, cols) == rows_of(state.market_state_export(spark, d), cols)
     missing = state.run_resumed_job(spark, d, f"{scratch_dir}/none", "2000-01-01 00:00:00", f"{scratch_dir}/out2")
     assert missing.count() == books.health_check_history(spark, d).count()
+
+
+def test_a_replayed_trigger_replaces_its_rows(spark, data_root, scratch_dir):
+    from bookpulse.streaming import health as sh
+
+    t = Tables(spark, f"{data_root}/sf0.001")
+    tables = StreamTables(f"{scratch_dir}/run")
+    columns = "symbol string, check_us long, ok boolean, attempts long, reason string, captured_us long, book string, prev_price double, stale_position long, strikes long, streak_us long"
+    book = json.dumps({"spread_pct": 0.5, "ask_layers": 12, "bid_layers": 12, "best_ask": 2.0, "best_bid": 1.0, "monitor_only": True})
+    rows = [("A_USDT", 10**15, True, 1, None, 10**15, book, None, 0, 0, None), ("B_USDT", 10**15, False, 3, "no book panel", None, None, None, None, None, None)]
+    decided = spark.createDataFrame(rows, columns)
+    for batch_id in (0, 0, 1):
+        sh.write_batch(decided, batch_id, tables, sh._book_type(spark, t.roster_files, DEFAULT))
+    got = sh.read_health(spark, tables, t.roster_files)
+    assert sorted((r.symbol, r.status, r.batch_id) for r in got.collect()) == [("A_USDT", "Checked", 0), ("A_USDT", "Checked", 1)]
+    assert spark.read.parquet(tables.rejects).count() == 2
