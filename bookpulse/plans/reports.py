@@ -254,10 +254,55 @@ def _roster_key() -> Column:
     )
 
 
+def facts() -> Column:
+    """What someone needs to know about a market's book before acting, as text."""
+    spread = F.format_string("spread %s%%", _fmt(F.col("current_spread"), 2))
+    target = F.format_string("target %s%%", _fmt(F.col("target_spread"), 2))
+    return F.concat_ws(
+        ", ",
+        spread,
+        F.when(F.col("monitor_only"), F.lit("no target, monitored only")).otherwise(target),
+        F.format_string("%s%% off target", _fmt(F.col("percent_diff"), 2)),
+        F.format_string("depth-weighted %s%%", _fmt(F.col("dws"), 4)),
+        F.format_string("%d ask and %d bid levels", F.col("ask_layers"), F.col("bid_layers")),
+        F.format_string("depth %s / %s", F.col("depth_125_text"), F.col("depth_150_text")),
+    )
+
+
+def notices(h: DataFrame, threshold: int = 3, cooldown_minutes: int = 30) -> DataFrame:
+    """Notices about markets whose trouble lasts, from health rows.
+
+    A streak of bad checks gives its first notice when it has ``threshold``
+    strikes, and another for each later check that comes at least the cooldown after
+    the last notice. Whether a check gives one depends on the notice before it, so a
+    streak is followed in order, within one row that holds its checks.
+    """
+    columns = [name for name in NOTICE_COLUMNS if name not in ("symbol", "notice_no", "message")]
+    message = F.format_string("%s, %d strikes: %s; %s", F.col("symbol"), F.col("strikes"), F.col("actionable"), facts())
+    due = h.where(F.col("strikes") >= threshold).select("symbol", F.struct(*columns, message.alias("message")).alias("check"))
+    streaks = due.groupBy("symbol", F.col("check.streak_start").alias("since")).agg(
+        F.array_sort(F.collect_list("check")).alias("checks")
+    )
+    wait = F.make_dt_interval(mins=F.lit(cooldown_minutes))
+
+    def send(sent: Column, check: Column) -> Column:
+        last = F.try_element_at(sent, F.lit(-1))["check_ts"]
+        return F.when(last.isNull() | (check["check_ts"] >= last + wait), F.concat(sent, F.array(check))).otherwise(sent)
+
+    none_yet = F.filter("checks", lambda check: check["check_ts"].isNull())
+    sent = streaks.select("symbol", F.posexplode(F.aggregate("checks", none_yet, send)).alias("nth", "check"))
+    return sent.select("symbol", (F.col("nth") + 1).cast("long").alias("notice_no"), "check.*").select(*NOTICE_COLUMNS)
+
+
+def alert_notices(spark: SparkSession, data_dir: str, threshold: int = 3, cooldown_minutes: int = 30) -> DataFrame:
+    """Notices about markets in lasting trouble, held back within a cooldown, with all facts needed to act."""
+    return notices(health(Tables(spark, data_dir)), threshold, cooldown_minutes)
+
+
 def warning_digests(h: DataFrame) -> DataFrame:
     """One message per run with results: totals, warning blocks in roster order, then price moves."""
     block = F.format_string(
-        "%s (%s strikes): %s", F.col("symbol"), F.col("strikes").cast("string"), F.col("actionable")
+        "%s (%s strikes): %s\n  %s", F.col("symbol"), F.col("strikes").cast("string"), F.col("actionable"), facts()
     )
     move = F.format_string(
         "%s %s%%",
@@ -360,6 +405,23 @@ def spike_digest(spark: SparkSession, data_dir: str, cfg: HealthConfig = DEFAULT
     return spike_digests(health_and_spikes(Tables(spark, data_dir), cfg))
 
 
+NOTICE_COLUMNS = [
+    "symbol",
+    "check_ts",
+    "notice_no",
+    "strikes",
+    "streak_start",
+    "actionable",
+    "current_spread",
+    "target_spread",
+    "percent_diff",
+    "dws",
+    "ask_layers",
+    "bid_layers",
+    "depth_125_text",
+    "depth_150_text",
+    "message",
+]
 SNAPSHOT_COLUMNS = [
     "ord",
     "symbol",
