@@ -33,7 +33,7 @@ BLOCK_ROWS = 64
 #: Blocks that are scheduled before they are written.
 SCHEDULE_ROWS = 1_000_000
 #: Weights are gathered on the driver, so the number of sources is checked.
-MAX_SOURCES = 10_000
+MAX_SOURCES = 1_000_000
 #: Rows that are numbered together.
 RUN_ROWS = 2_000
 

@@ -30,6 +30,8 @@ FEATURES = TRIPLES + 1
 #: Texts of either kind, positive and unlabelled, that a model is fitted on at most.
 SAMPLE_ROWS = 8_000
 BYTES_AT_ONCE = 1 << 20
+#: Shares of the positives that score less than where the class prior is estimated.
+COUNTED_SHARES = (0.0, 0.05, 0.1, 0.15)
 #: Adam steps over all texts, step size and weight decay.
 STEPS, RATE, DECAY = 300, 0.01, 1e-2
 
@@ -86,6 +88,27 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> Model:
     return model
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Estimate the share of good texts among the unlabelled, without any known bad ones.
+
+    Unlabelled texts reach any score at least as often as their good ones do.
+    So the share of unlabelled texts above a score, divided by that of the
+    positives, is never below the prior, and comes close to it where most good
+    texts score as high and hardly any bad one. Half of the texts train the
+    scores, the others are counted; a second model, trained with the first
+    estimate, tells good and bad texts apart better.
+    """
+    prior = 0.5
+    if len(positive) < 2 or len(unlabelled) < 2:
+        return prior
+    for _ in range(2):
+        model = fit(positive[::2], unlabelled[::2], prior)
+        good, mixed = model.score(positive[1::2]), model.score(unlabelled[1::2])
+        above = [(mixed >= score).mean() / (good >= score).mean() for score in np.quantile(good, COUNTED_SHARES)]
+        prior = float(np.clip(min(above), 0.01, 0.99))
+    return prior
+
+
 def _risk_slope(at: np.ndarray, good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
     """Gradient of the non-negative risk at some weights (the bias last), with logistic loss."""
     values = [x @ at[:-1] + at[-1] for x in (good, mixed)]
@@ -126,16 +149,12 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
 
     Positives are documents with ``quality`` 1 in ``labels`` (doc_id,
     quality), the unlabelled are any documents, and at most ``SAMPLE_ROWS``
-    of each are used. The class prior is the share of positives among all
-    labels that aren't held out, or a half if there are none. Null labels
-    count as none.
+    of each are used. Other labels are not looked at: the class prior is
+    estimated from the texts, and is a half if there are too few.
     """
-    known = labels.where(~is_held_out() & F.col("quality").isNotNull())
-    share = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    prior = 0.5 if share is None else min(0.99, max(0.01, share))
-    positive = _sample_features(docs, known.where("quality = 1").select("doc_id"))
+    positive = _sample_features(docs, labels.where(~is_held_out()).where("quality = 1").select("doc_id"))
     unlabelled = _sample_features(docs, docs.where(~is_held_out()).select("doc_id"))
-    return fit(positive, unlabelled, prior)
+    return fit(positive, unlabelled, estimate_prior(positive, unlabelled))
 
 
 def score(text: Column, model: Model) -> Column:
