@@ -16,6 +16,7 @@ newest version of every hour, tested against the market's threshold.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,10 +61,24 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: st
     )
 
 
-def run_ingest(spark: SparkSession, trades_path: str, table: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+def run_ingest(
+    spark: SparkSession,
+    trades_path: str,
+    table: str,
+    checkpoint: str,
+    files_per_trigger: int = 1,
+    after_batch: Callable[[DataFrame, int], None] | None = None,
+) -> None:
+    """Add the trades available now to ``table``; ``after_batch`` gets the new ones of each trigger and its number."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        ingest_batch(spark, batch, batch_id, table)
+        if after_batch is not None:
+            after_batch(spark.read.parquet(_batch_out(table, batch_id)), batch_id)
+
     q = (
         trade_stream(spark, trades_path, files_per_trigger)
-        .writeStream.foreachBatch(lambda b, i: ingest_batch(spark, b, i, table))
+        .writeStream.foreachBatch(each)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
