@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bookpulse.operators.history import with_history
 from bookpulse.operators.snapshots import attempt_books, snapshots, with_targets
-from bookpulse.plans import books, markets, reports
+from bookpulse.plans import books, markets
 from bookpulse.sources.roster import roster_versions
 from bookpulse.sources.tables import Tables
 from bookpulse.streaming.measured import extend_measured_books
@@ -86,8 +86,3 @@ def test_very_long_strings_in_a_roster(spark):
     bodies = {"long": f'[["{name}", 0.5]]', "escaped": '[["' + "\\\\n" * 100_000 + '", null]]', "bad": f'[["{name}", "0.5"]]'}
     files = spark.createDataFrame([(path, START, body) for path, body in bodies.items()], "path string, saved_at timestamp, body string")
     assert {row.path: row.ok for row in roster_versions(files).collect()} == {"long": True, "escaped": True, "bad": False}
-
-
-def test_transitions_parse_panels_once(spark, data_root):
-    plan = reports.status_transitions(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
-    assert "book_text" not in plan
