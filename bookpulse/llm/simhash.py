@@ -1,24 +1,26 @@
 """Near-duplicate documents by SimHash fingerprints a few bits apart.
 
 Fingerprints are looked up by multi-index hashing. Each is cut into two
-segments of 32 bits, and the codes one bit away within either segment are
-enumerated. Two fingerprints at most two bits apart meet in one of these
-codes: if they differ twice in one segment, halfway; if once in each, where
-one of them takes over a segment of the other. Codes are thus the keys of the
-lookup, and complete distances are verified on what a key brings together.
-A code is near 65 different fingerprints at most, so no key gathers many
-rows, however many copies there are.
+segments of 32 bits, and a table lists the fingerprints by each segment. Of
+two fingerprints at most r bits apart, one segment differs in at most r / 2,
+so each fingerprint looks up all codes of that small Hamming ball, segment by
+segment, and complete distances are verified on what the table returns.
+
+Where very many fingerprints share a segment, the table lists them by the
+codes around their other segment too, and lookups go on to the codes around
+theirs until the two meet. Such a code lies near a bounded number of
+fingerprints, so no lookup returns many, however crowded the segment.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookpulse.llm.components import connected_components
@@ -27,6 +29,11 @@ from bookpulse.llm.staging import Staging, text_or_empty
 SHINGLE_SEED = 42
 #: Shingles whose bits are counted at once.
 COUNTED = 100_000
+SEGMENT_BITS = 32
+#: A segment that more fingerprints share is looked up together with the other one.
+CROWDED = 64
+#: Balls around a segment have 529 codes at this distance, and ten times as many beyond it.
+MAX_BITS = 4
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -65,31 +72,52 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(compute, "doc_id long, fingerprint long")
 
 
-def near_links(codes: DataFrame, max_bits: int) -> DataFrame:
-    """Links that connect all distinct fingerprints at most ``max_bits`` (0 to 2) apart.
+def ball(radius: int) -> Column:
+    """All changes of at most ``radius`` bits to a segment, as an array of numbers to XOR with."""
+    bits = [1 << bit for bit in range(SEGMENT_BITS)]
+    changes = [sum(chosen) for size in range(radius + 1) for chosen in combinations(bits, size)]
+    return F.array(*(F.lit(change).cast("long") for change in changes))
 
-    Fingerprints that meet in a code are linked to one of them, the code
-    itself where it is a fingerprint, rather than in all pairs. Whatever is
-    within the distance is connected, if not always by a link of its own.
-    """
-    segments = [[1 << bit for bit in range(32)], [1 << bit if bit < 63 else -(1 << 63) for bit in range(32, 64)]]
-    changes = F.array(F.lit(0).cast("long"), *(F.lit(bit).cast("long") for bits in segments for bit in bits))
-    probes = codes.select("fingerprint", F.explode(changes).alias("change")).select(
-        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("change")).alias("code")
+
+def near_links(codes: DataFrame, max_bits: int, staging: Staging) -> DataFrame:
+    """All pairs of distinct fingerprints at most ``max_bits`` apart: fingerprint, other (the larger)."""
+    low = F.col("fingerprint").bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
+    high = F.shiftrightunsigned("fingerprint", SEGMENT_BITS)
+    halves = F.array(
+        F.struct(F.lit(0).alias("segment"), low.alias("code"), high.alias("rest")),
+        F.struct(F.lit(1).alias("segment"), high.alias("code"), low.alias("rest")),
     )
-    same_code = Window.partitionBy("code").orderBy(F.col("fingerprint") != F.col("code"), "fingerprint")
-    return (
-        probes.select("fingerprint", F.first("fingerprint").over(same_code).alias("other"))
-        .where("fingerprint != other")
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_bits)
-        .distinct()
+    table = codes.select("fingerprint", F.inline(halves))
+    sizes = table.groupBy("segment", "code").agg((F.count("*") > CROWDED).alias("crowded"))
+    table = staging.write(table.join(sizes, ["segment", "code"]))
+
+    lookups = table.select("segment", "code", "rest", "fingerprint", F.explode(ball(max_bits // 2)).alias("change"))
+    lookups = lookups.withColumn("code", F.col("code").bitwiseXOR(F.col("change")))
+    listed = table.withColumnRenamed("fingerprint", "other")
+    direct = lookups.join(listed.where("not crowded").drop("rest"), ["segment", "code"])
+
+    # the table goes ``around`` bits towards the lookup, which goes the rest of the way
+    around = (max_bits + 1) // 2
+    crowded = listed.where("crowded")
+    further = listed.where("crowded").select("segment", "code", "other", "rest", F.explode(ball(around)).alias("step"))
+    left = F.lit(max_bits - around) - F.bit_count("change")
+    onward = (
+        lookups.join(crowded.select("segment", "code").distinct(), ["segment", "code"])
+        .select("*", F.explode(ball(max_bits - around)).alias("step"))
+        .where(F.bit_count("step") <= F.greatest(left, F.lit(0)))
     )
+    meeting = F.col("rest").bitwiseXOR(F.col("step"))
+    met = onward.withColumn("rest", meeting).join(further.withColumn("rest", meeting), ["segment", "code", "rest"])
+
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))
+    pairs = direct.select("fingerprint", "other").union(met.select("fingerprint", "other"))
+    return pairs.where(F.col("fingerprint") < F.col("other")).where(distance <= max_bits).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Fingerprint and group of every document.
 
-    Documents whose fingerprints differ in at most ``max_bits`` bits (0 to 2)
+    Documents whose fingerprints differ in at most ``max_bits`` bits (0 to 4)
     are linked, and whatever links connect is a group, named by its smallest
     ``doc_id``. Null, empty and blank texts have fingerprint 0 and are linked
     like others. A null ``doc_id`` names no group unless it has no other.
@@ -98,12 +126,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
     Columns: doc_id, fingerprint (long), component_id.
     """
-    if not 0 <= max_bits <= 2:
-        raise ValueError("max_bits must be 0, 1 or 2")
+    if not 0 <= max_bits <= MAX_BITS:
+        raise ValueError(f"max_bits must be from 0 to {MAX_BITS}")
     staging = Staging(docs.sparkSession, "simhash")
     marked = staging.write(fingerprints(docs, shingle_words))
     codes = staging.write(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    links = near_links(codes, max_bits)
+    links = near_links(codes, max_bits, staging)
     for end in ("fingerprint", "other"):
         named = codes.select(F.col("fingerprint").alias(end), F.col("first_id").alias(f"{end}_id"))
         links = links.join(named, end)
