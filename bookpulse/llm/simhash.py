@@ -80,7 +80,11 @@ def ball(radius: int) -> Column:
 
 
 def near_links(codes: DataFrame, max_bits: int, staging: Staging) -> DataFrame:
-    """All pairs of distinct fingerprints at most ``max_bits`` apart: fingerprint, other (the larger)."""
+    """All pairs of distinct fingerprints at most ``max_bits`` apart: fingerprint, other (the larger).
+
+    Lookups have many times the rows that Spark expects of them, so they are
+    joined by merging, never broadcast.
+    """
     low = F.col("fingerprint").bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
     high = F.shiftrightunsigned("fingerprint", SEGMENT_BITS)
     halves = F.array(
@@ -92,7 +96,7 @@ def near_links(codes: DataFrame, max_bits: int, staging: Staging) -> DataFrame:
     table = staging.write(table.join(sizes, ["segment", "code"]))
 
     lookups = table.select("segment", "code", "rest", "fingerprint", F.explode(ball(max_bits // 2)).alias("change"))
-    lookups = lookups.withColumn("code", F.col("code").bitwiseXOR(F.col("change")))
+    lookups = lookups.withColumn("code", F.col("code").bitwiseXOR(F.col("change"))).hint("merge")
     listed = table.withColumnRenamed("fingerprint", "other")
     direct = lookups.join(listed.where("not crowded").drop("rest"), ["segment", "code"])
 
@@ -107,7 +111,8 @@ def near_links(codes: DataFrame, max_bits: int, staging: Staging) -> DataFrame:
         .where(F.bit_count("step") <= F.greatest(left, F.lit(0)))
     )
     meeting = F.col("rest").bitwiseXOR(F.col("step"))
-    met = onward.withColumn("rest", meeting).join(further.withColumn("rest", meeting), ["segment", "code", "rest"])
+    further = further.withColumn("rest", meeting).hint("merge")
+    met = onward.withColumn("rest", meeting).join(further, ["segment", "code", "rest"])
 
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))
     pairs = direct.select("fingerprint", "other").union(met.select("fingerprint", "other"))

@@ -10,6 +10,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from bookpulse.llm import line_dedup, simhash
 from bookpulse.llm.components import connected_components
@@ -108,6 +109,13 @@ def test_links_of_fingerprints(spark, monkeypatch, max_bits, crowded):
     assert collected(near_links(table, max_bits, Staging(spark, "test")), "fingerprint", "other") == expected
 
 
+def test_lookups_of_fingerprints_are_not_broadcast(spark):
+    """However small the table of fingerprints is, its lookups may not fit on one machine."""
+    links = near_links(spark.range(100).select(F.col("id").alias("fingerprint")), 2, Staging(spark, "test"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)] + [(i, 500) for i in range(501, 540)] + [(7, 7), (None, 8)]
     links = spark.createDataFrame(chain, "a long, b long")
