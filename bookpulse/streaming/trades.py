@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from bookpulse.operators.markets import spike_threshold
 from bookpulse.operators.tape import trade_value
 from bookpulse.operators.trades import TRADE_FIELDS
-from bookpulse.streaming.storage import read_parquet_or_empty, stream_source_path
+from bookpulse.streaming.storage import read_parquet_or_empty, stream_files
 
 TRADE_SCHEMA = (
     "trade_id bigint, symbol string, ts timestamp, price double, amount double, side string, received_at timestamp"
@@ -40,10 +40,6 @@ def _batch_out(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
-def trade_stream(spark: SparkSession, trades_path: str, files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(TRADE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(stream_source_path(trades_path))
-
-
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> None:
     """Append the batch's trade ids not stored by earlier batches (earliest copy of each)."""
     first = batch.groupBy("trade_id").agg(
@@ -66,10 +62,14 @@ def run_ingest(
     trades_path: str,
     table: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     after_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
-    """Add the trades available now to ``table``; ``after_batch`` gets the new ones of each trigger and its number."""
+    """Add the trades available now to ``table``; ``after_batch`` gets the new ones of each trigger and its number.
+
+    Each trigger compares its trades with all stored ids, so one takes all
+    files available unless ``files_per_trigger`` says otherwise.
+    """
 
     def each(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(spark, batch, batch_id, table)
@@ -77,7 +77,7 @@ def run_ingest(
             after_batch(spark.read.parquet(_batch_out(table, batch_id)), batch_id)
 
     q = (
-        trade_stream(spark, trades_path, files_per_trigger)
+        stream_files(spark, trades_path, TRADE_SCHEMA, files_per_trigger)
         .writeStream.foreachBatch(each)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -111,7 +111,8 @@ def run_spikes(
     files_per_trigger: int = 1,
 ) -> None:
     """Keep the newest total of every updated hour, per trigger, under ``batch_id=N``."""
-    hours = hourly_totals_stream(trade_stream(spark, trades_path, files_per_trigger), allowed_lateness)
+    trades = stream_files(spark, trades_path, TRADE_SCHEMA, files_per_trigger)
+    hours = hourly_totals_stream(trades, allowed_lateness)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_out(table, batch_id))
