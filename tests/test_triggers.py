@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta
 
+from bookpulse.plans import streams
 from bookpulse.streaming import trades as st
 
 START = datetime(2025, 9, 1)
@@ -28,3 +29,9 @@ def test_trade_files_are_ingested_at_once(spark, scratch_dir):
     st.run_ingest(spark, trade_files(spark, f"{scratch_dir}/trades"), table, f"{scratch_dir}/checkpoint")
     assert triggers(table) == ["batch_id=0"]
     assert sorted(row.trade_id for row in st.read_trade_table(spark, table).collect()) == list(range(50))
+
+
+def test_candles_of_many_files_are_made_at_once(spark, scratch_dir):
+    found = streams.price_candles_run(spark, trade_files(spark, f"{scratch_dir}/trades"), f"{scratch_dir}/run")
+    assert triggers(f"{scratch_dir}/run/minutes") == ["batch_id=0"]
+    assert [(row.trade_count, row.amount) for row in found.where("width = '1h'").collect()] == [(50, 150.0)]
