@@ -33,6 +33,8 @@ TABLE_SCHEMA = (
     "trade_id bigint, symbol string, ts timestamp, price double, amount double, side string, "
     "value decimal(28,2), received_at timestamp, batch_id bigint"
 )
+#: What the spike stream takes at a time. Its state holds each trade of a trigger, so it can't be all.
+SPIKE_BYTES = 1 << 27
 HOUR_SCHEMA = "symbol string, hour_start timestamp, trade_count bigint, total_value decimal(38,2), batch_id bigint"
 
 
@@ -108,10 +110,13 @@ def run_spikes(
     table: str,
     checkpoint: str,
     allowed_lateness: str = "7 hours",
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> None:
-    """Keep the newest total of every updated hour, per trigger, under ``batch_id=N``."""
-    trades = stream_files(spark, trades_path, TRADE_SCHEMA, files_per_trigger)
+    """Keep the newest total of every updated hour, per trigger, under ``batch_id=N``.
+
+    A trigger takes files of ``SPIKE_BYTES`` unless ``files_per_trigger`` is given.
+    """
+    trades = stream_files(spark, trades_path, TRADE_SCHEMA, files_per_trigger, SPIKE_BYTES)
     hours = hourly_totals_stream(trades, allowed_lateness)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

@@ -35,3 +35,11 @@ def test_candles_of_many_files_are_made_at_once(spark, scratch_dir):
     found = streams.price_candles_run(spark, trade_files(spark, f"{scratch_dir}/trades"), f"{scratch_dir}/run")
     assert triggers(f"{scratch_dir}/run/minutes") == ["batch_id=0"]
     assert [(row.trade_count, row.amount) for row in found.where("width = '1h'").collect()] == [(50, 150.0)]
+
+
+def test_spikes_of_small_files_share_a_trigger(spark, scratch_dir):
+    table = f"{scratch_dir}/hours"
+    st.run_spikes(spark, trade_files(spark, f"{scratch_dir}/trades"), table, f"{scratch_dir}/checkpoint")
+    assert len(triggers(table)) <= 2  # the second one has no trades and only moves the watermark
+    counts = spark.read.parquet(table).groupBy("hour_start").max("trade_count").collect()
+    assert [row[1] for row in counts] == [50]
