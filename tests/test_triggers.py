@@ -7,6 +7,8 @@ from datetime import datetime, timedelta
 
 from bookpulse.plans import streams
 from bookpulse.streaming import trades as st
+from bookpulse.streaming.health import StreamTables
+from bookpulse.streaming.measured import CAPTURE_SCHEMA
 
 START = datetime(2025, 9, 1)
 
@@ -43,3 +45,16 @@ def test_spikes_of_small_files_share_a_trigger(spark, scratch_dir):
     assert len(triggers(table)) <= 2  # the second one has no trades and only moves the watermark
     counts = spark.read.parquet(table).groupBy("hour_start").max("trade_count").collect()
     assert [row[1] for row in counts] == [50]
+
+
+def test_small_capture_files_share_a_trigger(spark, scratch_dir):
+    """The captures, made up for the test, have no panel, so all checks fail."""
+    captures, roster = f"{scratch_dir}/captures", spark.createDataFrame([], "path string, saved_at timestamp, body string")
+    for check in range(4):
+        at = START + timedelta(hours=check)
+        rows = [("A_USDT", at, attempt, at + timedelta(seconds=attempt), "", "") for attempt in (1, 2, 3)]
+        spark.createDataFrame(rows, CAPTURE_SCHEMA).coalesce(1).write.mode("append").parquet(captures)
+    tables = StreamTables(f"{scratch_dir}/run")
+    assert streams.stream_health_run(spark, captures, roster, tables).count() == 0
+    assert triggers(tables.rejects) == ["batch_id=0"]
+    assert spark.read.parquet(tables.rejects).count() == 4
