@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta
 
+from bookpulse.config import DEFAULT
 from bookpulse.plans import streams
+from bookpulse.streaming import logsink
 from bookpulse.streaming import trades as st
 from bookpulse.streaming.health import StreamTables
 from bookpulse.streaming.measured import CAPTURE_SCHEMA
@@ -58,3 +60,15 @@ def test_small_capture_files_share_a_trigger(spark, scratch_dir):
     assert streams.stream_health_run(spark, captures, roster, tables).count() == 0
     assert triggers(tables.rejects) == ["batch_id=0"]
     assert spark.read.parquet(tables.rejects).count() == 4
+
+
+def test_digests_have_a_folder_for_each_date(spark, scratch_dir):
+    """A folder for each run would be many small files; the runs of both days are made up for the test."""
+    runs = [START + timedelta(hours=hours) for hours in (1, 2, 3, 30, 31)]
+    digests = spark.createDataFrame([(run, "message") for run in runs], "check_ts timestamp, message string")
+    tables = StreamTables(f"{scratch_dir}/run")
+    for _ in range(2):  # a replayed trigger replaces them
+        logsink.write_digests(digests, tables.path("warning_digest"), DEFAULT)
+    dates = [name for name in os.listdir(tables.path("warning_digest")) if name.startswith("log_date=")]
+    assert sorted(dates) == ["log_date=2025-09-01", "log_date=2025-09-02"]
+    assert sorted(row.check_ts for row in logsink.read_digests(spark, tables, "warning").collect()) == runs
