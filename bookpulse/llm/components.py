@@ -16,7 +16,8 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
     hang every node directly below the smallest of its component in a few
     rounds, whatever the shape of the graph. Minima are aggregated where the
     links lie and joined back, so a node with very many links is split like
-    any skewed join key; each round is written and cuts the lineage.
+    any skewed join key; each round is written and cuts the lineage. Joins
+    merge, so no table of nodes has to fit into memory.
 
     Returns a row for each node that has a link, but for the smallest of a
     component: node, component.
@@ -39,7 +40,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))
     lowest = both.groupBy("node").agg(F.min("low").alias("lowest"))
     return (
-        both.join(lowest, "node")
+        both.join(lowest.hint("merge"), "node")
         .where("low > node")
         .select(F.col("low").alias("node"), F.least("node", "lowest").alias("low"))
         .distinct()
@@ -49,7 +50,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("low").alias("lowest"))
-    neighbours = edges.join(lowest, "node").where("low > lowest").select(F.col("low").alias("node"), "lowest")
+    neighbours = edges.join(lowest.hint("merge"), "node").where("low > lowest").select(F.col("low").alias("node"), "lowest")
     return neighbours.unionByName(lowest).select("node", F.col("lowest").alias("low")).distinct()
 
 

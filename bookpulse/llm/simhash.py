@@ -82,8 +82,8 @@ def ball(radius: int) -> Column:
 def near_links(codes: DataFrame, max_bits: int, staging: Staging) -> DataFrame:
     """All pairs of distinct fingerprints at most ``max_bits`` apart: fingerprint, other (the larger).
 
-    Lookups have many times the rows that Spark expects of them, so they are
-    joined by merging, never broadcast.
+    Lookups have many times the rows that Spark expects of them, and the tables
+    grow with the documents, so all are joined by merging, never broadcast.
     """
     low = F.col("fingerprint").bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
     high = F.shiftrightunsigned("fingerprint", SEGMENT_BITS)
@@ -93,7 +93,7 @@ def near_links(codes: DataFrame, max_bits: int, staging: Staging) -> DataFrame:
     )
     table = codes.select("fingerprint", F.inline(halves))
     sizes = table.groupBy("segment", "code").agg((F.count("*") > CROWDED).alias("crowded"))
-    table = staging.write(table.join(sizes, ["segment", "code"]))
+    table = staging.write(table.join(sizes.hint("merge"), ["segment", "code"]))
 
     lookups = table.select("segment", "code", "rest", "fingerprint", F.explode(ball(max_bits // 2)).alias("change"))
     lookups = lookups.withColumn("code", F.col("code").bitwiseXOR(F.col("change"))).hint("merge")
@@ -139,12 +139,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     links = near_links(codes, max_bits, staging)
     for end in ("fingerprint", "other"):
         named = codes.select(F.col("fingerprint").alias(end), F.col("first_id").alias(f"{end}_id"))
-        links = links.join(named, end)
+        links = links.join(named.hint("merge"), end)
     groups = connected_components(links.select("fingerprint_id", "other_id"), staging)
-    named = codes.join(groups, F.col("first_id") == F.col("node"), "left").select(
+    named = codes.join(groups.hint("merge"), F.col("first_id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "first_id").alias("component_id")
     )
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -154,4 +154,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """
     groups = near_duplicates(docs, shingle_words, max_bits)
     dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)

@@ -116,6 +116,11 @@ def test_lookups_of_fingerprints_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_near_duplicates_are_joined_by_merging(docs, capsys):
+    drop_near_duplicates(docs).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)] + [(i, 500) for i in range(501, 540)] + [(7, 7), (None, 8)]
     links = spark.createDataFrame(chain, "a long, b long")
