@@ -1,16 +1,17 @@
-"""Byte-level BPE in SQL: DuckDB queries inside Spark's tasks encode and decode.
-
-A word starts as one row for each of its bytes. A recursive query joins
-neighbouring rows with the merge table and contracts the pair of minimum rank
-in every word at once, until no word has a pair left to merge. Spark deals
-out the documents; each task encodes the words it hasn't met before. Decoding
-joins token ids with the vocabulary and strings them together in order.
+"""Byte-level BPE over columns of tokens, inside Spark's tasks.
+
+A word starts as one token for each of its bytes. A step looks neighbouring
+tokens up in the merge table and contracts the leftmost pair of minimum rank
+in every word at once, until no word has a pair left to merge. Long words are
+merged by a recursive DuckDB query, which takes fewer steps. Spark deals out
+the documents; each task encodes the words it hasn't met before. Decoding
+strings the vocabulary's bytes together in order.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -30,36 +31,10 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Bytes from which a word counts as long, and words or pieces of text that a worker remembers.
 LONG_WORD, KNOWN_WORDS = 64, 400_000
 
-#: A step merges the leftmost pair of minimum rank of every word. ``left_over`` marks the tokens of a
-#: word without pairs, which takes no further step.
-MERGE_WORDS = """
-WITH RECURSIVE parts AS (
-    SELECT word, pos, 1 AS size, token, false AS left_over FROM bytes
-    UNION ALL
-    SELECT word, pos,
-        CASE WHEN pos = first_pos THEN size + second_size ELSE size END,
-        CASE WHEN pos = first_pos THEN merged ELSE token END,
-        merged IS NULL
-    FROM parts LEFT JOIN (
-        SELECT word, min(merged) AS merged, arg_min(first_pos, rank) AS first_pos,
-            arg_min(second_pos, rank) AS second_pos, arg_min(second_size, rank) AS second_size
-        FROM (
-            SELECT a.word, a.pos AS first_pos, b.pos AS second_pos, b.size AS second_size, merged,
-                merged::BIGINT << 32 | a.pos AS rank
-            FROM parts a
-            JOIN parts b ON b.word = a.word AND b.pos = a.pos + a.size
-            JOIN merges ON first = a.token AND second = b.token
-            WHERE NOT a.left_over AND NOT b.left_over
-        ) GROUP BY word
-    ) USING (word)
-    WHERE NOT left_over AND pos IS DISTINCT FROM second_pos
-)
-SELECT word, token FROM parts WHERE left_over ORDER BY word, pos
-"""
-
-#: The same for long words, which would take as many steps as they have bytes. Here a step merges the
-#: pair wherever it stands in the word, and in a run of overlapping pairs each second. That comes to the
-#: same: tokens that a merge forms can't take part in a pair of lower rank.
+#: Merges in words that would take as many steps as they have bytes. Here a step merges the pair of minimum
+#: rank wherever it stands in the word, and in a run of overlapping pairs each second. That comes to the
+#: same: tokens that a merge forms can't take part in a pair of lower rank. ``left_over`` marks the tokens
+#: of a word without pairs, which takes no further step.
 MERGE_LONG_WORDS = """
 WITH RECURSIVE parts AS (
     SELECT word, pos, token, false AS left_over FROM bytes
@@ -88,12 +63,6 @@ WITH RECURSIVE parts AS (
 SELECT word, token FROM parts WHERE left_over ORDER BY word, pos
 """
 
-DECODE = """
-SELECT unhex(string_agg(hex, '' ORDER BY pos)) AS decoded
-FROM tokens JOIN vocabulary USING (token) GROUP BY doc ORDER BY doc
-"""
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """Tokens with their ranks, as text: a token in base64, a space and its rank on each line."""
@@ -128,6 +97,50 @@ class Session:
         return found
 
 
+class Merges:
+    """The pairs of tokens that can be merged, and the merging of many words at once."""
+
+    NONE = np.iinfo(np.int32).max
+
+    def __init__(self, first: np.ndarray, second: np.ndarray, merged: np.ndarray):
+        pairs = self._pairs(first, second)
+        order = np.argsort(pairs)
+        self._known, self._merged = pairs[order], merged[order]
+
+    @staticmethod
+    def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return first.astype(np.int64) << 32 | second
+
+    def _of(self, words: np.ndarray, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """What the tokens at these places and their next ones in the same word merge into."""
+        after = np.minimum(at + 1, len(tokens) - 1)
+        pairs = self._pairs(tokens[at], tokens[after])
+        found = np.minimum(np.searchsorted(self._known, pairs), len(self._known) - 1)
+        possible = (self._known[found] == pairs) & (words[at] == words[after]) & (after > at)
+        return np.where(possible, self._merged[found], self.NONE)
+
+    def merge(self, words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The given tokens of all words (numbers in ascending order) after all merges, in order."""
+        done = []
+        merged = self._of(words, tokens, np.arange(len(tokens)))
+        while len(tokens):
+            starts = np.flatnonzero(np.diff(words, prepend=-1))
+            best = np.minimum.reduceat(merged.astype(np.int64) << 32 | np.arange(len(tokens)), starts)
+            goes_on = best >> 32 < self.NONE
+            at = best[goes_on] & 0xFFFFFFFF
+            tokens[at] = merged[at]
+            stay = np.repeat(goes_on, np.diff(starts, append=len(tokens)))
+            done.append((words[~stay], tokens[~stay]))
+            stay[at + 1] = False
+            at = (np.cumsum(stay) - 1)[at]
+            words, tokens, merged = words[stay], tokens[stay], merged[stay]
+            changed = np.concatenate([at, at[at > 0] - 1])
+            merged[changed] = self._of(words, tokens, changed)
+        words, tokens = (np.concatenate(parts) for parts in zip(*done)) if done else (words, tokens)
+        order = np.argsort(words, kind="stable")
+        return words[order], tokens[order]
+
+
 class Encoder:
     """Encodes texts, and remembers the words that it has met."""
 
@@ -142,8 +155,10 @@ class Encoder:
             for at in range(1, len(token))
             if (first := ranks.get(token[:at])) is not None and (second := ranks.get(token[at:])) is not None
         ]
+        columns = np.array(merges, np.int32).reshape(-1, 3).T
+        self._merges = Merges(*columns)
         self._session = Session()
-        self._session.create("merges", dict(zip(("first", "second", "merged"), np.array(merges, np.int32).T)))
+        self._session.create("merges", dict(zip(("first", "second", "merged"), columns)))
         self.encode = ChunkEncoder(self._encode_chunks, KNOWN_WORDS)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
@@ -154,26 +169,26 @@ class Encoder:
         new = list({word for words in cut for word in words if word not in known})
         texts = [word.encode() for word in new]
         long = [len(text) > LONG_WORD for text in texts]
-        for sql, are_long in ((MERGE_WORDS, False), (MERGE_LONG_WORDS, True)):
+        for merge, are_long in ((self._merges.merge, False), (self._merge_long, True)):
             chosen = [at for at, is_long in enumerate(long) if is_long == are_long]
-            known.update(zip([new[at] for at in chosen], self._merge(sql, [texts[at] for at in chosen])))
+            known.update(zip([new[at] for at in chosen], self._merge(merge, [texts[at] for at in chosen])))
         return [b"".join([known[word] for word in words]) for words in cut]
 
-    def _merge(self, sql: str, words: list[bytes]) -> list[bytes]:
+    def _merge_long(self, words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parts = {"word": words, "pos": np.arange(len(words), dtype=np.int32), "token": tokens}
+        merged = self._session.query(MERGE_LONG_WORDS, "bytes", parts)
+        return merged["word"].to_numpy(), merged["token"].to_numpy()
+
+    def _merge(self, merge: Callable[..., tuple[np.ndarray, np.ndarray]], words: list[bytes]) -> list[bytes]:
         """Token ids of each word; one that is a token itself isn't taken apart."""
         whole = [self._ranks.get(word) for word in words]
         rest = [word for word, token in zip(words, whole) if token is None]
-        sizes = [len(word) for word in rest]
-        parts = {
-            "word": np.repeat(np.arange(len(rest), dtype=np.int32), sizes),
-            "pos": np.arange(sum(sizes), dtype=np.int32),
-            "token": self._of_byte[np.frombuffer(b"".join(rest), np.uint8)],
-        }
         if not rest:
             return [token.to_bytes(4, "little") for token in whole]
-        merged = self._session.query(sql, "bytes", parts)
-        ids = merged["token"].to_numpy().astype("<u4").tobytes()
-        ends = 4 * np.cumsum(np.bincount(merged["word"].to_numpy(), minlength=len(rest)))
+        numbers = np.repeat(np.arange(len(rest), dtype=np.int32), [len(word) for word in rest])
+        of_word, tokens = merge(numbers, self._of_byte[np.frombuffer(b"".join(rest), np.uint8)])
+        ids = tokens.astype("<u4").tobytes()
+        ends = 4 * np.cumsum(np.bincount(of_word, minlength=len(rest)))
         found = (ids[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist()))
         return [next(found) if token is None else token.to_bytes(4, "little") for token in whole]
 
@@ -182,17 +197,11 @@ class Decoder:
     """Turns token ids back into bytes."""
 
     def __init__(self, vocabulary: Vocabulary):
-        ranks = vocabulary.ranks()
-        self._session = Session()
-        self._session.create("vocabulary", {"token": list(ranks.values()), "hex": [token.hex() for token in ranks]})
+        self._bytes_of = {rank: token for token, rank in vocabulary.ranks().items()}
 
     def decode(self, texts: list[bytes]) -> list[bytes]:
         """Texts of lists of token ids, given and returned as bytes."""
-        ids = np.frombuffer(b"".join(texts), "<u4")
-        docs = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) // 4 for text in texts])
-        tokens = {"doc": docs, "pos": np.arange(len(ids), dtype=np.int32), "token": ids.astype(np.int32)}
-        found = iter(self._session.query(DECODE, "tokens", tokens)["decoded"].to_pylist())
-        return [next(found) if text else b"" for text in texts]
+        return [b"".join(map(self._bytes_of.__getitem__, np.frombuffer(text, "<u4").tolist())) for text in texts]
 
 
 @lru_cache(maxsize=1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -34,6 +35,20 @@ def test_encoding_equals_the_library_and_decodes_again(docs, texts, folder):
     assert apart == texts
 
 
+def test_words_are_merged_by_rank():
+    table = {(0, 1): 3, (1, 2): 4, (3, 3): 5, (0, 0): 6, (6, 0): 7, (4, 0): 2}  # a lower rank may come of a merge
+    merges = bpe.Merges(*np.array([(*pair, merged) for pair, merged in table.items()], np.int32).T)
+    chance = random.Random(5)
+    words = [chance.choices(range(3), k=chance.randint(1, 12)) for _ in range(300)]
+    numbers = np.repeat(np.arange(300, dtype=np.int32), [len(word) for word in words])
+    of_word, tokens = merges.merge(numbers, np.array(sum(words, []), np.int32))
+    for number, word in enumerate(words):
+        while known := [(table[pair], at) for at, pair in enumerate(zip(word, word[1:])) if pair in table]:
+            merged, at = min(known)
+            word[at : at + 2] = [merged]
+        assert tokens[of_word == number].tolist() == word
+
+
 @pytest.mark.parametrize("length", [7, 1024])
 def test_token_files(spark, docs, texts, folder, length):
     path = f"{folder}/byte_bpe_50k.json"
