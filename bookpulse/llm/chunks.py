@@ -27,12 +27,19 @@ class ChunkEncoder:
     """Encodes texts piece by piece and remembers what pieces encode to.
 
     ``encode`` takes a list of strings and returns the bytes of the token ids
-    of each. What is remembered is bounded by ``capacity`` pieces; beyond it
-    the memory starts afresh.
+    of each; ``encode_pieces`` may do the same faster for strings whose only
+    space is their first character. What is remembered is bounded by
+    ``capacity`` pieces; beyond it the memory starts afresh.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = 600_000):
+    def __init__(
+        self,
+        encode: Callable[[list[str]], list[bytes]],
+        capacity: int = 600_000,
+        encode_pieces: Callable[[list[str]], list[bytes]] | None = None,
+    ):
         self._encode = encode
+        self._encode_pieces = encode_pieces or encode
         self._capacity = capacity
         self._known: dict[str, bytes] = {}
 
@@ -40,16 +47,17 @@ class ChunkEncoder:
         """Token-id bytes of each text, in order."""
         cut = [text.split(" ") if can_cut(text) else [text] for text in texts]
         heads = self._encode([pieces[0] for pieces in cut])
-        self._learn({piece for pieces in cut for piece in pieces[1:]})
-        known = self._known
-        return [head + b"".join([known[piece] for piece in pieces[1:]]) for head, pieces in zip(heads, cut)]
+        rest = [pieces[1:] for pieces in cut]
+        self._learn(set().union(*rest))
+        known = self._known.__getitem__
+        return [head + b"".join(map(known, pieces)) for head, pieces in zip(heads, rest)]
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode those of ``pieces``, which all follow a space, that are not known yet."""
-        new = [piece for piece in pieces if piece not in self._known]
+        new = list(pieces.difference(self._known))
         if len(self._known) + len(new) > self._capacity:
             self._known, new = {}, list(pieces)
-        self._known.update(zip(new, self._encode([" " + piece for piece in new])))
+        self._known.update(zip(new, self._encode_pieces([" " + piece for piece in new])))
 
 
 def in_parts(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,11 @@ from bookpulse.llm.staging import Staging, text_or_empty
 
 SEQUENCE_LENGTH = 1024
 SEQUENCES_PER_BATCH = 512
+#: Pieces of text that the tokenizer gets as one string.
+JOINED_PIECES = 256
+
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 
 STARTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("at", pa.int32()), ("n_tokens", pa.int64())]))
 FILES_SCHEMA = "shard int, path string, n_docs long, n_tokens long"
@@ -149,7 +154,24 @@ def encoder(tokenizer: Tokenizer) -> tuple[ChunkEncoder, np.dtype]:
         found = library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    return ChunkEncoder(encode, capacity=1_500_000), np.dtype("<u2" if library.get_vocab_size() <= 1 << 16 else "<u4")
+    starts_piece = np.zeros(max(library.get_vocab().values()) + 1, bool)
+    starts_piece[[number for token, number in library.get_vocab().items() if token.startswith(SPACE)]] = True
+
+    def encode_pieces(pieces: list[str]) -> list[bytes]:
+        """Encode pieces strung together; each begins with the only token of it that has a space in front.
+
+        White space after that space could join what comes before, so such pieces are encoded apart.
+        """
+        apart = [piece for piece in pieces if not piece[1:2].strip()]
+        found = dict(zip(apart, encode(apart)))
+        joined = [piece for piece in pieces if piece not in found] if apart else pieces
+        groups = ["".join(joined[at : at + JOINED_PIECES]) for at in range(0, len(joined), JOINED_PIECES)]
+        ids = b"".join(encode(groups))
+        starts = (4 * np.flatnonzero(starts_piece[np.frombuffer(ids, "<u4")])).tolist()
+        parts = (ids[start:end] for start, end in zip(starts, [*starts[1:], len(ids)]))
+        return [found[piece] if piece in found else next(parts) for piece in pieces]
+
+    return ChunkEncoder(encode, 1_500_000, encode_pieces), np.dtype("<u2" if library.get_vocab_size() <= 1 << 16 else "<u4")
 
 
 

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Library
 
 from bookpulse.llm import bpe
-from bookpulse.llm.token_files import SEQUENCES_PER_BATCH, TokenFile, Tokenizer, read_token_documents, write_token_files
+from bookpulse.llm.token_files import (
+    SEQUENCES_PER_BATCH,
+    TokenFile,
+    Tokenizer,
+    encoder,
+    read_token_documents,
+    write_token_files,
+)
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +56,20 @@ def test_words_are_merged_by_rank():
         assert tokens[of_word == number].tolist() == word
 
 
+def test_pieces_are_encoded_together(folder):
+    path = f"{folder}/byte_bpe_50k.json"
+    library = Library.from_file(path)
+    library.encode_special_tokens = True
+    chance = random.Random(6)
+    texts = ["".join(chance.choices("ab  \n\t\u3000\x1c\x85é1.'s", k=chance.randint(0, 30))) for _ in range(3000)]
+    encode, _ = encoder(Tokenizer.read(path))
+    assert [ids_of(ids) for ids in encode(texts)] == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+    pieces = [f" {word}" for word in ("some", "made-up", "", "\n\n", "pieces", "\tand", "more\n")]
+    together = encode._encode_pieces(pieces)
+    assert [ids_of(ids) for ids in together] == [library.encode(piece, add_special_tokens=False).ids for piece in pieces]
+
+
 @pytest.mark.parametrize("length", [7, 1024])
 def test_token_files(spark, docs, texts, folder, length):
     path = f"{folder}/byte_bpe_50k.json"
