@@ -1,33 +1,33 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or but for a small change in one place.
-
-Copies of a line mostly differ in one place: a word, a number, a name. Two
-lines count as near if they are a few edits apart and all of these lie in one
-stretch no longer than the number of edits allowed, which grows with the
-length of the line. A single edit is the shortest such change.
-
-Near lines are found by a segment-partition join. The change leaves the first
-or the last segment of a line as it is, so lines are indexed by both, for
-classes of similar length. What meets under a key is verified by a banded
-bit-parallel edit distance.
-
-Where very many lines share a segment (forms, or copies that differ in a
-word), the part that they don't share is split further and looked up again,
-until few lines meet or until they share all but one stretch that may differ.
-Then all of them are near and the earliest is known without comparing any. So
-no group is compared pair by pair, however large.
+"""Removing lines that repeat an earlier line of the corpus, exactly or but for a few edits.
+
+Two lines are near if a few edits turn one into the other, wherever these lie:
+single characters that are replaced, added or removed. How many are allowed
+grows with the length of the line.
+
+Near lines are found by a segment-partition join. A line is cut into one
+segment more than edits are allowed, so one segment stays whole. Half of the
+segments are counted from the start and half from the end. The first whole
+one of its half has exactly one edit for each segment before it, so it is
+looked up only as far from its own place as these can move it. What is looked
+up is the smallest hash of the short pieces of a segment, which mostly stays
+the same from one place to the next.
+
+All lines that meet under a key are compared, first by counts of their
+three-character pieces and then by their edits. Very many lines under one key
+are compared block by block, so no task holds them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookpulse.llm.chunks import in_parts
 from bookpulse.llm.staging import Staging, text_or_empty
 
 #: Edits allowed in a long line, enough for a changed word.
@@ -36,14 +36,21 @@ MAX_EDITS = 8
 CHARS_PER_EDIT = 12
 #: Lines of nothing else are blank and stay.
 BLANKS = " \t\r\f\v\u00a0\u3000"
-#: So many lines that share a key are compared with each other; more are split further.
-GROUP_LINES = 32
-#: Parts that a shared key's remainder is split into.
-PARTS = 4
+#: Lines that share a key are compared in blocks of about so many.
+GROUP_LINES = 1000
+#: Pieces of a segment have at least so many characters, if the segment has, and at most ``SPARE`` fewer than it.
+PIECE = 12
+SPARE = 16
+#: Counters for the three-character pieces of a line.
+COUNTERS = 256
+#: Odd numbers that spread hashes over 64 bits.
+BASE = 0x9E3779B97F4A7C15
+SPREAD = 0xD6E8FEB86659FD93
 
-#: A line under a key: the part of it that isn't in the key, its whole length, the length that it is
-#: looked up as (null at first), and whether all that share the key are near each other.
-MEMBERS = "key long, line long, doc_id long, at int, rest string, length int, frame int, all_near boolean"
+#: The lowest bits of a key tell those of the first and the last segment from the others.
+FIRST, LAST, KINDS = 1, 2, 3
+
+MEMBERS = "key long, doc_id long, at int, line string"
 
 
 def allowed_edits(length: int, max_edits: int) -> int:
@@ -51,87 +58,115 @@ def allowed_edits(length: int, max_edits: int) -> int:
     return min(max_edits, length // CHARS_PER_EDIT)
 
 
+def _shared_run(left: str, at: int, right: str, to: int) -> int:
+    """How many characters from ``at`` and ``to`` on are the same."""
+    start, step, growing = at, 1, True
+    while step:
+        if at + step <= len(left) and right.startswith(left[at : at + step], to):
+            at, to = at + step, to + step
+            step = 2 * step if growing else step >> 1
+        else:
+            step, growing = step >> 1, False
+    return at - start
+
+
 def within_edits(left: str, right: str, limit: int) -> bool:
     """Whether at most ``limit`` edits turn one text into the other.
 
-    A bit per diagonal of the band says whether it can be reached with so
-    many errors; all diagonals take a step at once.
+    For each number of edits and each difference between the positions in
+    both texts, only the furthest position that can be reached counts.
     """
-    band = (1 << (2 * limit + 1)) - 1
-    # bit d + limit: the position in ``left`` is d ahead of that in ``right``
-    reached = [((1 << (errors + 1)) - 1) << limit & band for errors in range(limit + 1)]
-    for at, char in enumerate(right):
-        same = 0
-        for diagonal, other in enumerate(left[max(0, at - limit) : at + limit + 1], start=max(0, limit - at)):
-            same |= (char == other) << diagonal
-        before, reached = reached, [reached[0] & same]
-        for errors in range(1, limit + 1):
-            replaced_or_added = before[errors - 1] | before[errors - 1] >> 1
-            removed = reached[errors - 1] << 1
-            reached.append((before[errors] & same | replaced_or_added | removed) & band)
-        if not reached[-1]:
-            return False
-    end = len(left) - len(right) + limit
-    return 0 <= end <= 2 * limit and bool(reached[-1] >> end & 1)
-
-
-def is_near(left: str, right: str, limit: int) -> bool:
-    """Whether at most ``limit`` edits, in one stretch of so many characters, part two texts."""
-    start = len(commonprefix([left, right]))
-    left, right = left[start:], right[start:]
-    end = len(commonprefix([left[::-1], right[::-1]]))
-    left, right = left[: len(left) - end], right[: len(right) - end]
-    return max(len(left), len(right)) <= limit and within_edits(left, right, limit)
-
-
-def segments(line: str, max_edits: int) -> list[tuple[int, str]]:
-    """Keys of the first and last segment of a line, each with the rest of the line.
-
-    Segments are three eighths of the line, whose length is rounded down so
-    that lines of similar length agree. A line that could have lost its
-    changed characters to a lower class is listed there too.
+    goal = len(left) - len(right)
+    if abs(goal) > limit:
+        return False
+    reached: dict[int, int] = {}
+    for edits in range(limit + 1):
+        before, reached = reached, {}
+        spare = limit - edits
+        for ahead in range(max(-edits, goal - spare), min(edits, goal + spare) + 1):
+            at = 0
+            if edits:
+                at = max(before.get(ahead, -2) + 1, before.get(ahead - 1, -2) + 1, before.get(ahead + 1, -2))
+                at = min(at, len(left), len(right) + ahead)
+            if at < max(0, ahead):
+                continue
+            at += _shared_run(left, at, right, at - ahead)
+            if ahead == goal and at == len(left):
+                return True
+            reached[ahead] = at
+    return False
+
+
+def _classes(lengths: np.ndarray) -> np.ndarray:
+    """Shortest length whose lines are cut as those of each length are.
+
+    These are multiples of ``CHARS_PER_EDIT`` while each allows one edit more
+    and later the lengths of which only three leading binary digits aren't zero.
     """
-    edits = allowed_edits(len(line), max_edits)
-    if not allowed_edits(len(line) + 1, max_edits):  # not even a line that is longer by one may be near
-        return []
-    found = []
-    for length in {_rounded(len(line)), _rounded(len(line) - edits)}:
-        width = 3 * length // 8
-        first, last = line[:width], line[len(line) - width :]
-        found.append((xxhash.xxh3_64_intdigest(f"first {width} {first}"), line[width:]))
-        found.append((xxhash.xxh3_64_intdigest(f"last {width} {last}"), line[: len(line) - width]))
-    return found
-
-
-def _rounded(length: int) -> int:
-    """``length`` with all but its three leading binary digits set to zero."""
-    unit = max(0, length.bit_length() - 3)
-    return length >> unit << unit
-
-
-def parts(key: int, rest: str, length: int, frame: int | None, lengths: int, max_edits: int) -> Iterator[tuple]:
-    """New keys for a line of a crowded key: new key, rest, frame and all_near.
-
-    A new key holds the old one and all of ``rest`` but a part, and the parts
-    overlap so that one of them holds the whole change. Shorter lines leave
-    out less, as their partners of length ``frame`` have more in that place.
-    ``lengths`` has a bit for each length, modulo 64, that lines of the key have.
-    """
-    for whole in range(length, length + max_edits + 1) if frame is None else (frame,):
-        edits, missing = allowed_edits(whole, max_edits), whole - length
-        if missing > edits or not lengths >> whole % 64 & 1:
-            continue
-        starts = max(1, len(rest) + missing - edits + 1)
-        count = min(PARTS, starts)
-        for part in range(count):
-            start, stop = part * starts // count, (part + 1) * starts // count
-            end = max(start, stop - 1 + edits - missing)
-            new_key = xxhash.xxh3_64_intdigest(f"{key} {whole} {start} {stop} {rest[:start]}\n{rest[end:]}")
-            yield new_key, rest[start:end], whole, stop - start == 1
+    unit = np.frexp(np.maximum(lengths, 8))[1] - 3
+    return np.where(lengths < 8 * CHARS_PER_EDIT, lengths // CHARS_PER_EDIT * CHARS_PER_EDIT, lengths >> unit << unit)
+
+
+def _cut(length: int, max_edits: int) -> tuple[int, int]:
+    """Edits allowed for lines of a class, at most, and the width of their segments."""
+    edits = allowed_edits(length if length < 8 * CHARS_PER_EDIT else length * 5 // 4, max_edits)
+    return edits, length // (edits + 1)
 
 
-def _signed(numbers: list[int]) -> pa.Array:
-    return pa.array(np.array(numbers, np.uint64).view(np.int64))
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers)
+
+
+def segment_keys(lines: list[str], max_edits: int) -> list[np.ndarray]:
+    """Keys of each line; two lines that are near have one in common.
+
+    The longer line of a pair decides where segments lie, so a line is also
+    looked up as its longer partners are cut.
+    """
+    codes = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
+    # a piece's hash is a polynomial of its characters, the difference of two sums moved to exponent zero
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * _powers(BASE, len(codes)))])
+    back = _powers(pow(BASE, -1, 1 << 64), len(codes))
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    ends = np.cumsum(lengths)
+    own = _classes(lengths)
+    longest = _classes(lengths + np.minimum(max_edits, (lengths + max_edits) // CHARS_PER_EDIT))
+    owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for length in np.union1d(own, longest).tolist():
+        members = np.flatnonzero((own == length) | (longest == length))
+        edits, width = _cut(length, max_edits)
+        piece = width - min(max(width - PIECE, 0), SPARE)
+        missing = np.maximum(0, length - lengths[members])
+        for segment in range(edits + 1 if edits else 0):
+            from_end = segment > edits // 2
+            moved = segment - edits // 2 - 1 if from_end else segment
+            if from_end:
+                first = ends[members] - (moved + 1) * width
+            else:
+                first = ends[members] - lengths[members] + moved * width
+            at = first[:, None] + np.arange(-moved, moved + width - piece + 1)
+            hashes = (sums[at + piece] - sums[at]) * back[at]
+            hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(SPREAD)
+            hashes ^= hashes >> np.uint64(32)
+            smallest, span = hashes, 1
+            while span < width - piece + 1:
+                step = min(span, width - piece + 1 - span)
+                smallest, span = np.minimum(smallest[:, :-step], smallest[:, step:]), span + step
+            # the edits that are left must make up for all that the line is shorter
+            outwards = np.arange(-moved, moved + 1) * (-1 if from_end else 1)
+            new = outwards <= edits - moved - missing[:, None]
+            new[:, 1:] &= (smallest[:, 1:] != smallest[:, :-1]) | ~new[:, :-1]
+            owners.append(members[new.nonzero()[0]])
+            found = smallest[new] * np.uint64(BASE) + np.uint64(xxhash.xxh3_64_intdigest(f"{length} {segment}"))
+            keys.append(found & np.uint64(~KINDS % (1 << 64)) | np.uint64(0 if moved else LAST if from_end else FIRST))
+    owner, key = np.concatenate(owners), np.concatenate(keys).view(np.int64)
+    order = np.lexsort((key, owner))
+    owner, key = owner[order], key[order]
+    different = np.ones(len(key), bool)
+    different[1:] = (owner[1:] != owner[:-1]) | (key[1:] != key[:-1])
+    return np.split(key[different], np.searchsorted(owner[different], np.arange(1, len(lines)))) if lines else []
 
 
 def _distinct_lines(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -141,23 +176,24 @@ def _distinct_lines(texts: DataFrame, max_edits: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: dict[int, tuple] = {}
+        for batch in in_parts(batches, size=1 << 20):
+            found: dict[str, tuple] = {}
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for at, line in enumerate(text.split("\n")):
-                    if line.strip(BLANKS):
-                        number = xxhash.xxh3_64_intdigest(line)
-                        if number not in found or (doc_id, at) < found[number][:2]:
-                            found[number] = (doc_id, at, [key for key, _ in segments(line, max_edits)])
-            docs, places, keys = zip(*found.values()) if found else ((), (), ())
-            offsets = np.cumsum([0, *map(len, keys)])
-            flat = [key for own in keys for key in own]
+                    if line.strip(BLANKS) and (line not in found or (doc_id, at) < found[line]):
+                        found[line] = (doc_id, at)
+            docs, places = zip(*found.values()) if found else ((), ())
+            keys = segment_keys(list(found), max_edits)
+            numbers = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
             yield pa.RecordBatch.from_arrays(
                 [
-                    _signed(list(found)),
+                    pa.array(numbers.view(np.int64)),
                     pa.array(docs, pa.int64()),
                     pa.array(places, pa.int32()),
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), _signed(flat)),
+                    pa.ListArray.from_arrays(
+                        pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()),
+                        pa.array(np.concatenate([np.zeros(0, np.int64), *keys])),
+                    ),
                 ],
                 names=["line", "doc_id", "at", "keys"],
             )
@@ -166,103 +202,113 @@ def _distinct_lines(texts: DataFrame, max_edits: int) -> DataFrame:
     return lines.groupBy("line").agg(F.min(F.struct("doc_id", "at", "keys")).alias("first")).select("line", "first.*")
 
 
-def _with_rests(texts: DataFrame, wanted: DataFrame, max_edits: int) -> DataFrame:
-    """The wanted lines (doc_id, places) again, under each of their keys with what it leaves out."""
+def _in_blocks(met: DataFrame) -> DataFrame:
+    """A key for each pair of blocks in place of a key that very many lines share: key, doc_id, at."""
+    blocks = F.ceil(F.col("n") / GROUP_LINES)
+    own = F.pmod(F.xxhash64("doc_id", "at"), blocks)
+    few = met.where(blocks == 1).select("key", "doc_id", "at")
+    many = met.where(blocks > 1).select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    pair = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+    key = pair.bitwiseAND(F.lit(~KINDS)).bitwiseOR(F.col("key").bitwiseAND(F.lit(KINDS)))
+    return few.union(many.select(key.alias("key"), "doc_id", "at"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, places in zip(*(column.to_pylist() for column in batch.columns)):
-                lines = text.split("\n")
-                for line, at in ((lines[at], at) for at in places):
-                    number = xxhash.xxh3_64_intdigest(line)
-                    for key, rest in segments(line, max_edits):
-                        rows.append((key, number, doc_id, at, rest, len(line), None, False))
-            yield _members(rows)
-
-    return texts.join(wanted, "doc_id").select("doc_id", "text", "places").mapInArrow(run, MEMBERS)
-
-
-def _members(rows: list[tuple]) -> pa.RecordBatch:
-    keys, lines, *others = zip(*rows) if rows else [()] * 8
-    types = (pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.bool_())
-    columns = [_signed(keys), _signed(lines), *map(pa.array, others, types)]
-    return pa.RecordBatch.from_arrays(columns, names=[field.split()[0] for field in MEMBERS.split(", ")])
 
-
-def _split_further(members: DataFrame, max_edits: int) -> DataFrame:
-    """Look the lines of crowded keys up again by parts of what they don't share."""
+def _with_lines(texts: DataFrame, met: DataFrame) -> DataFrame:
+    """The lines at the places that share a key, under each of their keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, size=1 << 20):
             rows = []
-            for key, line, doc_id, at, rest, length, frame, lengths in zip(*(c.to_pylist() for c in batch.columns)):
-                for new_key, new_rest, whole, all_near in parts(key, rest, length, frame, lengths, max_edits):
-                    rows.append((new_key, line % (1 << 64), doc_id, at, new_rest, length, whole, all_near))
-            yield _members(rows)
-
-    return members.mapInArrow(run, MEMBERS)
+            for doc_id, text, places, keys in zip(*(column.to_pylist() for column in batch.columns)):
+                lines = text.split("\n")
+                rows.extend((key, doc_id, at, lines[at]) for at, key in zip(places, keys))
+            columns = zip(*rows) if rows else [()] * 4
+            types = (pa.int64(), pa.int64(), pa.int32(), pa.string())
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns, types)], names=["key", "doc_id", "at", "line"])
+
+    wanted = met.groupBy("doc_id").agg(F.collect_list(F.struct("at", "key")).alias("wanted"))
+    found = texts.join(wanted, "doc_id").select("doc_id", "text", "wanted.at", "wanted.key")
+    return found.mapInArrow(run, MEMBERS)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of batches that are sorted by key, cut only where the key changes."""
+    rest = None
+    for batch in in_parts(batches, size=1 << 20):
+        if rest is not None:
+            batch = pa.concat_batches([rest, batch])
+        keys = batch.column(0).to_numpy()
+        others = np.flatnonzero(keys != keys[-1])
+        cut = int(others[-1]) + 1 if len(others) else 0
+        if cut:
+            yield batch.slice(0, cut)
+        rest = batch.slice(cut)
+    if rest is not None:
+        yield rest
+
+
+def _piece_counts(lines: list[str]) -> np.ndarray:
+    """How many three-character pieces of each line fall to each counter; an edit changes six counts by one at most."""
+    codes = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    owner = np.repeat(np.arange(len(lines)), lengths)
+    inside = owner[2:] == owner[:-2]
+    pieces = (codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1]) * np.uint32(0x85EBCA77) + codes[2:]
+    counter = (pieces * np.uint32(0xC2B2AE3D) >> np.uint32(16)) % COUNTERS
+    counts = np.bincount(owner[2:][inside] * COUNTERS + counter[inside], minlength=len(lines) * COUNTERS)
+    return counts.reshape(len(lines), COUNTERS).astype(np.int16)
 
 
 def _near_an_earlier(members: DataFrame, max_edits: int) -> DataFrame:
-    """Lines of each key that are near an earlier line of it: line."""
+    """Lines that are near an earlier line with the same key: doc_id, at."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = []
-            for group in batch.column(0).to_pylist():
-                group.sort(key=lambda member: (member["doc_id"], member["at"]))
-                for index, member in enumerate(group):
-                    for earlier in group[:index]:
-                        if earlier["line"] == member["line"]:  # a row that the table repeats
-                            continue
-                        limit = allowed_edits(max(earlier["length"], member["length"]), max_edits)
-                        if is_near(earlier["rest"], member["rest"], limit):
-                            near.append(member["line"])
-                            break
-            yield pa.RecordBatch.from_arrays([pa.array(near, pa.int64())], names=["line"])
-
-    group = F.collect_list(F.struct("line", "doc_id", "at", "rest", "length")).alias("group")
-    return members.groupBy("key").agg(group).select("group").mapInArrow(run, "line long")
-
-
-def _shared(members: DataFrame, *more: Column) -> DataFrame:
-    """Rows whose key others have too, with the number (n) and the earliest place (first) of the key's rows.
-
-    These, and ``more``, are aggregated where the rows lie and joined back, so that a very
-    common key is split like any skewed join key.
-    """
-    groups = members.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first"), *more)
-    return members.join(groups.where("n > 1"), "key")
-
-
-def near_lines(texts: DataFrame, lines: DataFrame, max_edits: int, staging: Staging) -> DataFrame:
-    """Different lines that are near an earlier one: line."""
-    met = _shared(lines.select("doc_id", "at", F.explode("keys").alias("key")))
-    wanted = met.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
-    members = _with_rests(texts, wanted, max_edits)
-    length_bit = F.expr("shiftleft(1L, length % 64)")
-    found = None
-    while True:
-        members = staging.write(_shared(staging.write(members), F.bit_or(length_bit).alias("lengths")))
-        few = F.col("n") <= GROUP_LINES
-        compared = _near_an_earlier(members.where(~F.col("all_near") & few), max_edits)
-        known = members.where("all_near and first != struct(doc_id, at)").select("line")
-        near = staging.write(compared.union(known))
-        found = near if found is None else found.union(near)
-        crowded = members.where(~F.col("all_near") & ~few).select(
-            "key", "line", "doc_id", "at", "rest", "length", "frame", "lengths"
-        )
-        if crowded.isEmpty():
-            return found.distinct()
-        members = _split_further(crowded, max_edits)
+        for batch in _whole_groups(batches):
+            keys, lines = batch.column(0).to_numpy(), batch.column(3).to_pylist()
+            counts = _piece_counts(lines)
+            lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            before = np.arange(len(keys)) - np.repeat(starts, np.diff([*starts, len(keys)]))
+            near, kinds = np.zeros(len(keys), bool), (keys & KINDS).tolist()
+            classes, which = np.unique(_classes(lengths), return_inverse=True)
+            width = np.array([_cut(length, max_edits)[1] for length in classes.tolist()])[which]
+            back, left = 1, np.flatnonzero(before)
+            while len(left):  # compare each line with the one so many rows before it
+                longer = np.maximum(lengths[left], lengths[left - back])
+                limits = np.minimum(max_edits, longer // CHARS_PER_EDIT)
+                widths = np.where(lengths[left] == longer, width[left], width[left - back])
+                alike = np.abs(counts[left] - counts[left - back]).sum(axis=1, dtype=np.int32) <= 6 * limits
+                for at, whole, limit in zip(*(column[alike].tolist() for column in (left, widths, limits))):
+                    line, other = lines[at], lines[at - back]
+                    kind = kinds[at]
+                    if kind != FIRST and line[:whole] == other[:whole]:
+                        continue  # compared under the key of the first segment
+                    if not kind and line[-whole:] == other[-whole:]:
+                        continue  # compared under the key of the last segment
+                    # equal lines are one row that the table repeats
+                    near[at] = line != other and within_edits(line, other, limit)
+                back += 1
+                left = left[(before[left] >= back) & ~near[left]]
+            yield batch.select(["doc_id", "at"]).filter(pa.array(near))
+
+    grouped = members.repartition("key").sortWithinPartitions("key", "doc_id", "at")
+    return grouped.mapInArrow(run, "doc_id long, at int")
+
+
+def _shared_keys(lines: DataFrame, staging: Staging) -> DataFrame:
+    """Keys that several lines have, with the places of these: key, doc_id, at."""
+    keyed = lines.select("doc_id", "at", F.explode("keys").alias("key"))
+    shared = staging.write(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    met = staging.write(_in_blocks(keyed.join(shared, "key")))
+    staging.drop(shared)
+    return met
 
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """The documents without lines that repeat an earlier line, exactly or nearly.
 
-    Nearly means that one stretch of at most ``max_edits`` characters was
-    replaced by another, added or removed; of a line's length, each
+    Nearly means that at most ``max_edits`` characters, anywhere in the line,
+    were replaced, added or removed; of a line's length, each
     ``CHARS_PER_EDIT`` characters allow one, so the shortest lines go only if
     they repeat one exactly. Earlier is a smaller ``doc_id``, or the same and
     further up; lines are judged as given, not on what is left. Blank lines
@@ -277,7 +323,12 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFram
     staging = Staging(docs.sparkSession, "line-dedup")
     texts = docs.where("doc_id is not null").select("doc_id", text_or_empty().alias("text"))
     lines = staging.write(_distinct_lines(texts, max_edits))
-    stay = lines.join(near_lines(texts, lines, max_edits, staging), "line", "left_anti")
+    met = _shared_keys(lines, staging)
+    places = staging.write(lines.select("doc_id", "at"))
+    staging.drop(lines)
+    near = staging.write(_near_an_earlier(_with_lines(texts, met), max_edits).distinct())
+    staging.drop(met)
+    stay = places.join(near, ["doc_id", "at"], "left_anti")
     stay = staging.write(stay.groupBy(F.col("doc_id").alias("of")).agg(F.array_sort(F.collect_list("at")).alias("stay")))
 
     others = [name for name in docs.columns if name not in ("text", "n_lines", "n_removed")]

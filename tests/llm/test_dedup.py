@@ -156,6 +156,11 @@ def test_edit_distance_within_a_band():
         left, right = ("".join(chance.choices("ab漢", k=chance.randint(0, 7))) for _ in range(2))
         for limit in range(4):
             assert within_edits(left, right, limit) == (edit_distance(left, right) <= limit), (left, right, limit)
+    for _ in range(300):
+        left = "".join(chance.choices("ab漢", k=chance.randint(60, 90)))
+        right = "".join(chance.choice(("", "a", char + "b")) if chance.random() < 0.1 else char for char in left)
+        distance = edit_distance(left, right)
+        assert [within_edits(left, right, limit) for limit in range(16)] == [distance <= limit for limit in range(16)]
 
 
 def test_lines_of_repeated_rows(spark):
@@ -201,14 +206,15 @@ def test_repeated_lines(spark, docs, texts, monkeypatch, max_edits, group_lines)
 
 
 def repeats(line: str, other: str, max_edits: int) -> bool:
-    """Whether some stretch, short enough for the longer line, can be cut from each to leave the same."""
-    longer, shorter = sorted((line, other), key=len, reverse=True)
-    allowed, less = min(max_edits, len(longer) // 12), len(longer) - len(shorter)
-    return line == other or any(
-        longer[:at] == shorter[:at] and longer[at + allowed :] == shorter[at + allowed - less :]
-        for at in range(len(longer) - allowed + 1)
-        if less <= allowed and allowed
-    )
+    """Whether as many edits as the longer line allows, wherever they lie, turn one line into the other."""
+    return line == other or within_edits(line, other, min(max_edits, max(len(line), len(other)) // 12))
+
+
+def test_lines_with_edits_far_apart(spark):
+    line = "These words were made up for a test, and they go on until the line is long enough for eight edits."
+    other = line.replace("These", "Those").replace("test", "text").replace("until", "untill").replace("enough", "enouh")
+    got = drop_repeated_lines(spark.createDataFrame([(1, line), (2, other)], "doc_id long, text string"))
+    assert collected(got, "doc_id", "text") == {(1, line), (2, "")}
 
 
 def test_short_lines_that_repeat(spark):
