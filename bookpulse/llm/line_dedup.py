@@ -132,7 +132,7 @@ def segment_keys(lines: list[str], max_edits: int) -> list[np.ndarray]:
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     ends = np.cumsum(lengths)
     own = _classes(lengths)
-    longest = _classes(lengths + np.minimum(max_edits, (lengths + max_edits) // CHARS_PER_EDIT))
+    longest = _classes(lengths + np.minimum(max_edits, lengths // (CHARS_PER_EDIT - 1)))
     owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for length in np.union1d(own, longest).tolist():
         members = np.flatnonzero((own == length) | (longest == length))

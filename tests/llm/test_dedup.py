@@ -217,6 +217,13 @@ def test_lines_with_edits_far_apart(spark):
     assert collected(got, "doc_id", "text") == {(1, line), (2, "")}
 
 
+def test_near_lines_where_a_short_line_could_have_many_edits(spark):
+    line = "A line made up for the test, and no"
+    rows = [(1, line), (2, line.replace("made", "mode") + "w")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), max_edits=300)
+    assert collected(got, "doc_id", "text") == {(1, line), (2, "")}
+
+
 def test_short_lines_that_repeat(spark):
     rows = [(1, "Home\n\nAbout us\n \t"), (2, "Home\n\nAbout me\n \t\nHome"), (3, "About us")]
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
