@@ -12,9 +12,11 @@ looked up only as far from its own place as these can move it. What is looked
 up is the smallest hash of the short pieces of a segment, which mostly stays
 the same from one place to the next.
 
-All lines that meet under a key are compared, first by counts of their
-three-character pieces and then by their edits. Very many lines under one key
-are compared block by block, so no task holds them all.
+Most lines that share a key are not near. Each key comes with an outline of
+its line, a few counts of characters, and only lines whose outlines are as
+close as the edits allow are fetched. They are compared by counts of their
+characters and three-character pieces and then by their edits. Very many
+lines under one key are compared block by block, so no task holds them all.
 """
 
 from __future__ import annotations
@@ -41,7 +43,8 @@ GROUP_LINES = 1000
 #: Pieces of a segment have at least so many characters, if the segment has, and at most ``SPARE`` fewer than it.
 PIECE = 12
 SPARE = 16
-#: Counters for the three-character pieces of a line.
+#: Counters for the characters of a line and for its three-character pieces.
+LETTERS = 32
 COUNTERS = 256
 #: Odd numbers that spread hashes over 64 bits.
 BASE = 0x9E3779B97F4A7C15
@@ -53,11 +56,6 @@ FIRST, LAST, KINDS = 1, 2, 3
 MEMBERS = "key long, doc_id long, at int, line string"
 
 
-def allowed_edits(length: int, max_edits: int) -> int:
-    """Edits allowed between two lines, the longer of which has ``length`` characters."""
-    return min(max_edits, length // CHARS_PER_EDIT)
-
-
 def _shared_run(left: str, at: int, right: str, to: int) -> int:
     """How many characters from ``at`` and ``to`` on are the same."""
     start, step, growing = at, 1, True
@@ -101,16 +99,17 @@ def _classes(lengths: np.ndarray) -> np.ndarray:
     """Shortest length whose lines are cut as those of each length are.
 
     These are multiples of ``CHARS_PER_EDIT`` while each allows one edit more
-    and later the lengths of which only three leading binary digits aren't zero.
+    and later the lengths of which only two leading binary digits aren't zero.
     """
-    unit = np.frexp(np.maximum(lengths, 8))[1] - 3
+    unit = np.frexp(np.maximum(lengths, 8))[1] - 2
     return np.where(lengths < 8 * CHARS_PER_EDIT, lengths // CHARS_PER_EDIT * CHARS_PER_EDIT, lengths >> unit << unit)
 
 
-def _cut(length: int, max_edits: int) -> tuple[int, int]:
-    """Edits allowed for lines of a class, at most, and the width of their segments."""
-    edits = allowed_edits(length if length < 8 * CHARS_PER_EDIT else length * 5 // 4, max_edits)
-    return edits, length // (edits + 1)
+def _cuts(classes: np.ndarray, max_edits: int) -> np.ndarray:
+    """Edits allowed for lines of each class, at most, and the width of their segments: one row each."""
+    most = np.where(classes < 8 * CHARS_PER_EDIT, classes, classes * 3 // 2)
+    edits = np.minimum(max_edits, most // CHARS_PER_EDIT)
+    return np.stack([edits, classes // (edits + 1)])
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -119,11 +118,18 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-def segment_keys(lines: list[str], max_edits: int) -> list[np.ndarray]:
-    """Keys of each line; two lines that are near have one in common.
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    """The hashes with every bit spread over the others."""
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(SPREAD)
+    return hashes ^ hashes >> np.uint64(32)
+
+
+def segment_keys(lines: list[str], max_edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the lines, one line after the other, and how many each has; two lines that are near have one in common.
 
     The longer line of a pair decides where segments lie, so a line is also
-    looked up as its longer partners are cut.
+    looked up as its longer partners are cut. Segments of one width lie at
+    the same places in all lines, counted from the nearer end.
     """
     codes = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
     # a piece's hash is a polynomial of its characters, the difference of two sums moved to exponent zero
@@ -131,46 +137,68 @@ def segment_keys(lines: list[str], max_edits: int) -> list[np.ndarray]:
     back = _powers(pow(BASE, -1, 1 << 64), len(codes))
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     ends = np.cumsum(lengths)
-    own = _classes(lengths)
     longest = _classes(lengths + np.minimum(max_edits, lengths // (CHARS_PER_EDIT - 1)))
+    own_edits, own_width = _cuts(_classes(lengths), max_edits)
+    longest_edits, longest_width = _cuts(longest, max_edits)
+    # the edits that are left must make up for all that the line is shorter
+    longest_spare = longest_edits - np.maximum(0, longest - lengths)
     owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for length in np.union1d(own, longest).tolist():
-        members = np.flatnonzero((own == length) | (longest == length))
-        edits, width = _cut(length, max_edits)
+    for width in np.union1d(own_width, longest_width).tolist():
+        edits = np.maximum(own_edits * (own_width == width), longest_edits * (longest_width == width))
+        spare = np.maximum(own_edits * (own_width == width), longest_spare * (longest_width == width))
         piece = width - min(max(width - PIECE, 0), SPARE)
-        missing = np.maximum(0, length - lengths[members])
-        for segment in range(edits + 1 if edits else 0):
-            from_end = segment > edits // 2
-            moved = segment - edits // 2 - 1 if from_end else segment
+        for segment in range(edits.max() + 1):
+            moved, from_end = segment >> 1, segment & 1
+            members = np.flatnonzero(edits >= max(segment, 1))
             if from_end:
                 first = ends[members] - (moved + 1) * width
             else:
                 first = ends[members] - lengths[members] + moved * width
-            at = first[:, None] + np.arange(-moved, moved + width - piece + 1)
-            hashes = (sums[at + piece] - sums[at]) * back[at]
-            hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(SPREAD)
-            hashes ^= hashes >> np.uint64(32)
-            smallest, span = hashes, 1
+            if not len(members):
+                continue
+            # a row for each place of a piece, a column for each line
+            at = np.arange(-moved, moved + width - piece + 1)[:, None] + first
+            smallest = _mixed((sums.take(at + piece) - sums.take(at)) * back.take(at))
+            span = 1
             while span < width - piece + 1:
                 step = min(span, width - piece + 1 - span)
-                smallest, span = np.minimum(smallest[:, :-step], smallest[:, step:]), span + step
-            # the edits that are left must make up for all that the line is shorter
-            outwards = np.arange(-moved, moved + 1) * (-1 if from_end else 1)
-            new = outwards <= edits - moved - missing[:, None]
-            new[:, 1:] &= (smallest[:, 1:] != smallest[:, :-1]) | ~new[:, :-1]
-            owners.append(members[new.nonzero()[0]])
-            found = smallest[new] * np.uint64(BASE) + np.uint64(xxhash.xxh3_64_intdigest(f"{length} {segment}"))
+                smallest, span = np.minimum(smallest[:-step], smallest[step:]), span + step
+            outwards = np.arange(-moved, moved + 1)[:, None] * (-1 if from_end else 1)
+            new = outwards <= spare[members] - moved
+            new[1:] &= (smallest[1:] != smallest[:-1]) | ~new[:-1]
+            owners.append(members[new.nonzero()[1]])
+            found = smallest[new] * np.uint64(BASE) + np.uint64(xxhash.xxh3_64_intdigest(f"{width} {segment}"))
             keys.append(found & np.uint64(~KINDS % (1 << 64)) | np.uint64(0 if moved else LAST if from_end else FIRST))
-    owner, key = np.concatenate(owners), np.concatenate(keys).view(np.int64)
-    order = np.lexsort((key, owner))
-    owner, key = owner[order], key[order]
-    different = np.ones(len(key), bool)
-    different[1:] = (owner[1:] != owner[:-1]) | (key[1:] != key[:-1])
-    return np.split(key[different], np.searchsorted(owner[different], np.arange(1, len(lines)))) if lines else []
+    owner = np.concatenate(owners)
+    by_line = np.concatenate(keys).view(np.int64)[np.argsort(owner, kind="stable")]
+    return by_line, np.bincount(owner, minlength=len(lines))
+
+
+def outlines(lines: list[str], max_edits: int) -> np.ndarray:
+    """Eight bytes for each line that tell most lines apart that aren't near: seven counts of characters, and its edits."""
+    codes = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    counter = np.repeat(np.arange(len(lines)) * 8, lengths) + codes % 7
+    counts = np.bincount(counter, minlength=len(lines) * 8).reshape(len(lines), 8)
+    counts[:, 7] = np.minimum(np.minimum(max_edits, lengths // CHARS_PER_EDIT), 127)
+    return counts.astype(np.uint8).view(np.int64).ravel()
+
+
+def _one_way(apart: np.ndarray) -> np.ndarray:
+    """Sum of what is above zero in each row, or of what is below it, whichever is more."""
+    return (np.abs(apart).sum(axis=1, dtype=np.int32) + np.abs(apart.sum(axis=1, dtype=np.int32))) >> 1
+
+
+def may_be_near(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether the outlines (rows of eight bytes) of two lines allow that these are near."""
+    # counts start again after 255, so more edits than a signed byte holds can't be judged
+    apart = (left[:, :7] - right[:, :7]).view(np.int8).astype(np.int16)
+    edits = np.maximum(left[:, 7], right[:, 7])
+    return (_one_way(apart) <= edits) | (edits == 127)
 
 
 def _distinct_lines(texts: DataFrame, max_edits: int) -> DataFrame:
-    """The earliest place of each different line that isn't blank: line (a hash), place, keys.
+    """The earliest place of each different line that isn't blank: line (a hash), place, outline, keys.
 
     Short lines have no keys.
     """
@@ -183,23 +211,21 @@ def _distinct_lines(texts: DataFrame, max_edits: int) -> DataFrame:
                     if line.strip(BLANKS) and (line not in found or (doc_id, at) < found[line]):
                         found[line] = (doc_id, at)
             docs, places = zip(*found.values()) if found else ((), ())
-            keys = segment_keys(list(found), max_edits)
+            keys, counts = segment_keys(list(found), max_edits)
             numbers = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(numbers.view(np.int64)),
                     pa.array(docs, pa.int64()),
                     pa.array(places, pa.int32()),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()),
-                        pa.array(np.concatenate([np.zeros(0, np.int64), *keys])),
-                    ),
+                    pa.array(outlines(list(found), max_edits)),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(keys)),
                 ],
-                names=["line", "doc_id", "at", "keys"],
+                names=["line", "doc_id", "at", "outline", "keys"],
             )
 
-    lines = texts.mapInArrow(run, "line long, doc_id long, at int, keys array<long>")
-    return lines.groupBy("line").agg(F.min(F.struct("doc_id", "at", "keys")).alias("first")).select("line", "first.*")
+    lines = texts.mapInArrow(run, "line long, doc_id long, at int, outline long, keys array<long>")
+    return lines.groupBy("line").agg(F.min(F.struct("doc_id", "at", "outline", "keys")).alias("first")).select("line", "first.*")
 
 
 def _in_blocks(met: DataFrame) -> DataFrame:
@@ -247,16 +273,20 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield rest
 
 
-def _piece_counts(lines: list[str]) -> np.ndarray:
-    """How many three-character pieces of each line fall to each counter; an edit changes six counts by one at most."""
+def _piece_counts(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """How many characters, and how many three-character pieces, of each line fall to each counter.
+
+    An edit adds and removes one character at most, and three pieces.
+    """
     codes = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     owner = np.repeat(np.arange(len(lines)), lengths)
+    single = np.bincount(owner * LETTERS + codes % LETTERS, minlength=len(lines) * LETTERS)
     inside = owner[2:] == owner[:-2]
     pieces = (codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1]) * np.uint32(0x85EBCA77) + codes[2:]
     counter = (pieces * np.uint32(0xC2B2AE3D) >> np.uint32(16)) % COUNTERS
     counts = np.bincount(owner[2:][inside] * COUNTERS + counter[inside], minlength=len(lines) * COUNTERS)
-    return counts.reshape(len(lines), COUNTERS).astype(np.int16)
+    return single.reshape(-1, LETTERS).astype(np.int16), counts.reshape(-1, COUNTERS).astype(np.int16)
 
 
 def _near_an_earlier(members: DataFrame, max_edits: int) -> DataFrame:
@@ -265,19 +295,20 @@ def _near_an_earlier(members: DataFrame, max_edits: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_groups(batches):
             keys, lines = batch.column(0).to_numpy(), batch.column(3).to_pylist()
-            counts = _piece_counts(lines)
+            letters, pieces = _piece_counts(lines)
             lengths = np.fromiter(map(len, lines), np.int64, len(lines))
             starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             before = np.arange(len(keys)) - np.repeat(starts, np.diff([*starts, len(keys)]))
             near, kinds = np.zeros(len(keys), bool), (keys & KINDS).tolist()
-            classes, which = np.unique(_classes(lengths), return_inverse=True)
-            width = np.array([_cut(length, max_edits)[1] for length in classes.tolist()])[which]
+            width = _cuts(_classes(lengths), max_edits)[1]
             back, left = 1, np.flatnonzero(before)
             while len(left):  # compare each line with the one so many rows before it
                 longer = np.maximum(lengths[left], lengths[left - back])
                 limits = np.minimum(max_edits, longer // CHARS_PER_EDIT)
                 widths = np.where(lengths[left] == longer, width[left], width[left - back])
-                alike = np.abs(counts[left] - counts[left - back]).sum(axis=1, dtype=np.int32) <= 6 * limits
+                alike = _one_way(letters[left] - letters[left - back]) <= limits
+                likely = left[alike]
+                alike[alike] = _one_way(pieces[likely] - pieces[likely - back]) <= 3 * limits[alike]
                 for at, whole, limit in zip(*(column[alike].tolist() for column in (left, widths, limits))):
                     line, other = lines[at], lines[at - back]
                     kind = kinds[at]
@@ -295,12 +326,47 @@ def _near_an_earlier(members: DataFrame, max_edits: int) -> DataFrame:
     return grouped.mapInArrow(run, "doc_id long, at int")
 
 
+def _with_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key, those that may be near another with the same key: key, doc_id, at.
+
+    Near lines share many keys, so the new key stands for the lines that are
+    left of a group, and those of equal groups become one. Groups that may go
+    on in another batch, and large ones, stay as they are.
+    """
+    for batch in filter(len, batches):
+        keys = batch.column(0).to_numpy()
+        shared = np.ones(len(keys), bool)
+        shared[1:-1] = (keys[1:-1] == keys[:-2]) | (keys[1:-1] == keys[2:])
+        batch = batch.filter(pa.array(shared))
+        keys, docs, places, lines = (column.to_numpy() for column in batch.columns)
+        lines = lines.view(np.uint8).reshape(-1, 8)
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        sizes = np.diff([*starts, len(keys)])
+        whole = sizes > GROUP_LINES
+        whole[[0, -1]] = True
+        stay = np.repeat(whole, sizes)
+        before = np.where(stay, 0, np.arange(len(keys)) - np.repeat(starts, sizes))
+        back, left = 1, np.flatnonzero(before)
+        while len(left):  # compare each row with the one so many rows before it
+            alike = left[may_be_near(lines[left], lines[left - back])]
+            stay[alike] = stay[alike - back] = True
+            back += 1
+            left = left[before[left] >= back]
+        numbers = _mixed(docs.view(np.uint64) * np.uint64(BASE) + places.astype(np.uint64))
+        together = np.repeat(np.add.reduceat(numbers * stay, starts).view(np.int64), sizes)
+        keys = np.where(np.repeat(whole, sizes), keys, together & ~KINDS | keys & KINDS)
+        found = pa.RecordBatch.from_arrays([pa.array(keys), *batch.columns[1:3]], names=["key", "doc_id", "at"])
+        yield found.filter(pa.array(stay))
+
+
 def _shared_keys(lines: DataFrame, staging: Staging) -> DataFrame:
-    """Keys that several lines have, with the places of these: key, doc_id, at."""
-    keyed = lines.select("doc_id", "at", F.explode("keys").alias("key"))
-    shared = staging.write(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-    met = staging.write(_in_blocks(keyed.join(shared, "key")))
-    staging.drop(shared)
+    """Keys under which several lines may be near, with the places of these: key, doc_id, at."""
+    keyed = lines.select(F.explode("keys").alias("key"), "doc_id", "at", "outline")
+    by_key = keyed.repartition("key").sortWithinPartitions("key")
+    partners = staging.write(by_key.mapInArrow(_with_partners, "key long, doc_id long, at int").distinct())
+    shared = partners.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    met = staging.write(_in_blocks(partners.join(shared, "key")))
+    staging.drop(partners)
     return met
 
 

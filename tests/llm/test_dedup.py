@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 from collections import defaultdict
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -224,6 +227,34 @@ def test_near_lines_where_a_short_line_could_have_many_edits(spark):
     assert collected(got, "doc_id", "text") == {(1, line), (2, "")}
 
 
+def test_near_lines_share_a_key_and_pass_the_outline():
+    lines = sorted(set(variants(random.Random(5))))
+    keys, counts = line_dedup.segment_keys(lines, 8)
+    keys = [set(own.tolist()) for own in np.split(keys, np.cumsum(counts)[:-1])]
+    outlines = line_dedup.outlines(lines, 8).view(np.uint8).reshape(-1, 8)
+    near = [(i, j) for i, j in itertools.combinations(range(len(lines)), 2) if repeats(lines[i], lines[j], 8)]
+    left, right = np.array([pair for pair in near if max(len(lines[i]) for i in pair) >= 12]).T
+    assert all(keys[i] & keys[j] for i, j in zip(left, right))
+    assert line_dedup.may_be_near(outlines[left], outlines[right]).all()
+
+
+def test_near_lines_meet_under_few_keys():
+    line = "These words were made up for a test, and they go on until the line is long enough for eight edits."
+    lines = [line, line.replace("until", "untill"), line[:50] + "but end in quite another way, with many a buzzing fuzzy word."]
+    keys, counts = line_dedup.segment_keys(lines, 8)
+    assert len(set(keys.tolist())) < len(keys) - 10
+    rows = sorted(zip(keys.tolist(), np.repeat(range(3), counts).tolist()))
+    rows = [(-(1 << 63), 8), *rows, ((1 << 63) - 1, 9)]  # the first and the last group are never judged
+    names = ["key", "doc_id", "at", "outline"]
+    outlines = [*line_dedup.outlines(lines, 8).tolist(), *[0] * 7]
+    columns = [[key for key, _ in rows], [of for _, of in rows], [0] * len(rows), [outlines[of] for _, of in rows]]
+    batch = pa.RecordBatch.from_arrays([*map(pa.array, columns, [pa.int64(), pa.int64(), pa.int32(), pa.int64()])], names=names)
+    (found,) = line_dedup._with_partners(iter([batch]))
+    met = {(row["key"], row["doc_id"]) for row in found.to_pylist() if row["doc_id"] < 8}
+    assert {of for _, of in met} == {0, 1}
+    assert len(met) <= 6
+
+
 def test_short_lines_that_repeat(spark):
     rows = [(1, "Home\n\nAbout us\n \t"), (2, "Home\n\nAbout me\n \t\nHome"), (3, "About us")]
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
