tape_coverage_daily: group venue trades and tapes together

Symptom: tape_coverage_daily shuffled 239 MB for 0.05 GB of input, almost five times what it reads.
Evidence: Trades and tapes were each grouped by symbol, second, price and amount, then both shuffled again for the join on the same four columns (36 and 19 MB).
Fix: Both go into one grouping that counts the trades and takes the most that a tape shows, so there is no join; trades with an unknown value still match no tape.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 884 -> 697 s, shuffle 2.35 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 30 -> 38 s, peak JVM execution memory of a task 302 -> 436 MB; at 6 GB of input CPU 3188 -> 2832 s, shuffle 14.23 -> 7.64 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.64 GB, longest task 68 -> 62 s, peak JVM execution memory of a task 541 -> 508 MB; with hot keys, at 1 GB of input CPU 808 -> 768 s, shuffle 2.35 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 26 -> 41 s, peak JVM execution memory of a task 302 -> 436 MB.

@@ -87,10 +87,12 @@ def tape_coverage_daily(spark: SparkSession, data_dir: str, cfg: HealthConfig =
     """Per market and local day, the share of the venue's trades that some tape showed."""
     t = Tables(spark, data_dir)
     second = F.timestamp_seconds(F.floor(F.unix_micros("ts") / 1_000_000))
-    alike = venue_trades(t).withColumn("ts", second).groupBy(*ALIKE, "value").agg(F.count("*").alias("k"))
-    most = tapes_of(t.captures, t.tape_reads, cfg).groupBy(*ALIKE).agg(F.max("n").alias("m"))
-    shown = F.least("k", F.coalesce("m", F.lit(0)))
-    j = alike.join(most, ALIKE, "left").withColumn("seen", shown)
+    traded = venue_trades(t).withColumn("ts", second).select(*ALIKE, F.lit(1).alias("k"), F.lit(0).alias("n"))
+    known = " AND ".join(f"{column} IS NOT NULL" for column in ALIKE)  # an unknown value is like no other
+    tapes = tapes_of(t.captures, t.tape_reads, cfg).where(known).select(*ALIKE, F.lit(0).alias("k"), "n")
+    # Trades and tapes meet in one grouping; a join would shuffle both again after they were counted.
+    alike = traded.unionByName(tapes).groupBy(*ALIKE).agg(F.sum("k").alias("k"), F.max("n").alias("m")).where("k > 0")
+    j = alike.withColumns({"seen": F.least("k", "m"), "value": trade_value(F.col("price"), F.col("amount"))})
     g = j.groupBy("symbol", local_date(F.col("ts"), cfg.offset_seconds).alias("trade_date")).agg(
         F.sum("k").alias("trades"),
         F.sum("seen").alias("shown"),
