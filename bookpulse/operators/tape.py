tape_trade_history: count alike trades where their tape lies

Symptom: tape_trade_history shuffled 130 MB for 0.03 GB of input, over four times what it reads.
Evidence: Every trade of every tape was shuffled (45 MB) only to count the alike ones of its own tape, then shuffled again (51 MB) to meet those of other tapes.
Fix: Alike trades are counted inside the row of their tape, so trades are shuffled once, when tapes are compared; tape_coverage_daily shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 646 -> 606 s, shuffle 1.35 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 336 -> 271 MB; at 6 GB of input CPU 2711 -> 2696 s, shuffle 8.18 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 60 -> 63 s, peak JVM execution memory of a task 541 -> 541 MB; with hot keys, at 1 GB of input CPU 660 -> 694 s, shuffle 1.35 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 336 -> 271 MB.

@@ -95,15 +95,39 @@ def trade_value(price: Column, amount: Column) -> Column:
     return round_to_decimal(price * amount, 2, 28)
 
 
-def tape_rows(df: DataFrame, todays_only: bool, cfg: HealthConfig = DEFAULT) -> DataFrame:
-    """One row per parsed trade (all of them, or only today's part)."""
+def alike_counted(trades: Column) -> Column:
+    """Equal trades as one, with their number ``n``, counted inside the row.
+
+    Sorting brings them together; each run of equal trades ends where the next one differs.
+    """
+
+    def runs(rows: Column) -> Column:
+        ends = F.filter(F.transform(rows, lambda _, i: i), lambda i: ~F.get(rows, i).eqNullSafe(F.get(rows, i + 1)))
+        return let(ends, lambda at: F.transform(at, lambda end, k: counted(F.get(rows, end), end, F.get(at, k - 1))))
+
+    def counted(trade: Column, end: Column, end_before: Column) -> Column:
+        return trade.withField("n", (end - F.coalesce(end_before, F.lit(-1))).cast("long"))
+
+    return let(F.sort_array(trades), runs)
+
+
+def tape_rows(df: DataFrame, todays_only: bool, cfg: HealthConfig = DEFAULT, alike_once: bool = False) -> DataFrame:
+    """One row per parsed trade (all of them, or only today's part).
+
+    With ``alike_once``, trades of a tape alike in ``ts``, price and amount
+    share a row, which has their number ``n`` in place of ``line_no``.
+    """
     arr = F.slice(F.col("tape"), 1, F.col("kept_n")) if todays_only else F.col("tape")
+    if alike_once:
+        unknown = F.array_repeat(F.lit(None).cast("int"), F.size(arr))  # times of a tape without a time of capture
+        secs = F.when(F.col("captured_at").isNotNull(), arr["secs"]).otherwise(unknown)
+        arr = alike_counted(F.arrays_zip(secs.alias("secs"), arr["price"].alias("price"), arr["amount"].alias("amount")))
     e = df.select(*KEY, "captured_at", F.explode(arr).alias("r"))
     day0 = local_day_start_utc(F.col("captured_at"), cfg.offset_seconds)
     return e.select(
         *KEY,
         "captured_at",
-        F.col("r.line_no").alias("line_no"),
+        F.col("r.n" if alike_once else "r.line_no"),
         F.timestamp_micros(F.unix_micros(day0) + F.col("r.secs").cast("long") * 1_000_000).alias("ts"),
         F.col("r.price").alias("price"),
         F.col("r.amount").alias("amount"),

@@ -38,13 +38,8 @@ def tapes_of(captures: DataFrame, tape_reads: DataFrame, cfg: HealthConfig = DEF
         "symbol", F.col("read_at").alias("check_ts"), F.col("read_at").alias("captured_at"), "tape_text"
     )
     kinds = (captured_tapes(captures, cfg), with_tape(reads, cfg))
-    return (
-        tape_rows(kinds[0], todays_only=True, cfg=cfg).withColumn("kind", F.lit(0))
-        .unionByName(tape_rows(kinds[1], todays_only=True, cfg=cfg).withColumn("kind", F.lit(1)))
-        .groupBy("kind", "check_ts", F.col("captured_at").alias("seen_at"), *ALIKE)
-        .agg(F.count("*").alias("n"))
-        .drop("kind", "check_ts")
-    )
+    both = [tape_rows(tapes, todays_only=True, cfg=cfg, alike_once=True) for tapes in kinds]
+    return both[0].unionByName(both[1]).select(F.col("captured_at").alias("seen_at"), *ALIKE, "n")
 
 
 def trade_history_of(tapes: DataFrame) -> DataFrame:
