simhash_groups: find crowded segments from the few that are

Symptom: simhash_groups shuffled 631 MB for 0.51 GB of documents, most of it the codes looked up around every fingerprint.
Evidence: These codes, 33 for each segment, were shuffled twice: once to look them up (236 MB) and once only to find those that meet a crowded segment (349 MB), even where no segment is crowded.
Fix: The codes around the crowded segments are listed instead and joined with the table of fingerprints, which gives the same lookups.
Effect: at 0.6 GB of input CPU 542 -> 449 s, shuffle 1.00 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 3131 -> 2234 s, shuffle 9.82 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 6.65 GB, longest task 45 -> 38 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 0.6 GB of input CPU 495 -> 369 s, shuffle 0.79 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -102,11 +102,15 @@ def near_links(codes: DataFrame, max_bits: int, staging: Staging) -> DataFrame:
 
     # the table goes ``around`` bits towards the lookup, which goes the rest of the way
     around = (max_bits + 1) // 2
-    crowded = listed.where("crowded")
     further = listed.where("crowded").select("segment", "code", "other", "rest", F.explode(ball(around)).alias("step"))
     left = F.lit(max_bits - around) - F.bit_count("change")
+    # crowded codes are few, so the codes around them are listed, not those around every fingerprint
+    crowded = table.where("crowded").select("segment", "code").distinct()
+    beside = crowded.select("*", F.explode(ball(max_bits // 2)).alias("change"))
+    beside = beside.withColumn("own", F.col("code").bitwiseXOR(F.col("change"))).hint("merge")
     onward = (
-        lookups.join(crowded.select("segment", "code").distinct(), ["segment", "code"])
+        table.select("segment", F.col("code").alias("own"), "rest", "fingerprint")
+        .join(beside, ["segment", "own"])
         .select("*", F.explode(ball(max_bits - around)).alias("step"))
         .where(F.bit_count("step") <= F.greatest(left, F.lit(0)))
     )

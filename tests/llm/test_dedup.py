@@ -119,6 +119,13 @@ def test_lookups_of_fingerprints_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_all_codes_around_each_fingerprint_are_listed_once(spark):
+    """They are the largest table; what finds crowded segments starts from these few segments."""
+    links = near_links(spark.range(100).select(F.col("id").alias("fingerprint")), 2, Staging(spark, "test"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"fingerprint#[^\[\]]*\], false, \[change#", plan)) == 1
+
+
 def test_near_duplicates_are_joined_by_merging(docs, capsys):
     drop_near_duplicates(docs).explain()
     assert "Broadcast" not in capsys.readouterr().out
